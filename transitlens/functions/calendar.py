@@ -22,7 +22,7 @@ DateRange = tuple[dt.date, dt.date]
 def as_date(text: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     """ISO date text to a date; text that is not a date gives null."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(col, F.lit(fmt))
+    return F.try_to_date(col, fmt)
 
 
 def _d(text: str) -> dt.date:

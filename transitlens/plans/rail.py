@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from transitlens.functions.calendar import (
     DEFAULT_CALENDAR,
     StudyCalendar,
+    as_date,
     is_peak,
     study_weekdays,
 )
@@ -183,3 +184,12 @@ def run_sort_rail_station_peak(spark: SparkSession, source_dir: str) -> DataFram
 def run_slice_rail_month(spark: SparkSession, source_dir: str, month: int = 201910) -> DataFrame:
     """Every count row of one month, for inspection."""
     return slice_by(Sources(spark, source_dir).rail, "yearmo", month)
+
+
+def run_parse_study_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct count date written as ISO text and parsed back to a date,
+    the form study calendars are given in."""
+    text = F.date_format("dateday", "yyyy-MM-dd")
+    return Sources(spark, source_dir).rail.select(
+        text.alias("text"), as_date(text).alias("parsed")
+    ).distinct()

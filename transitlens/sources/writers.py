@@ -41,40 +41,35 @@ def write_parquet(
     writer.parquet(path)
 
 
-def _csv_text(df: DataFrame) -> DataFrame:
-    """Quote string values and leave numbers bare, the usual form of a CSV export.
-
-    A quote inside a value is doubled. Nulls stay empty fields; an empty string
-    becomes ``""`` so it reads back as an empty string rather than a null.
-    """
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            c = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
-        else:
-            c = c.cast("string")
-        cols.append(c.alias(field.name))
-    return df.select(cols)
+def _csv_field(field: T.StructField) -> F.Column:
+    """One value as CSV text: strings quoted with inner quotes doubled, numbers
+    and dates bare, nulls as an empty field."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        c = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    else:
+        c = c.cast("string")
+    return F.coalesce(c, F.lit(""))
 
 
 def write_csv(df: DataFrame, path: str, *, upper_header: bool = False) -> None:
-    """Deliver ``df`` as a CSV folder with a header line.
+    """Deliver ``df`` as a CSV folder, each file starting with a header line.
 
     Strings are quoted (so commas and apostrophes survive), numbers are bare
-    and nulls are empty fields. The header holds the column names, upper-cased
-    on request.
+    and nulls are empty fields; the header holds the column names, upper-cased
+    on request. Each line is formatted by Spark expressions and written as the
+    single column of a CSV whose separator never occurs, so the writer adds no
+    quoting of its own. One file per partition, written in parallel.
     """
-    text = _csv_text(df)
-    if upper_header:
-        text = text.toDF(*[c.upper() for c in text.columns])
+    names = [c.upper() if upper_header else c for c in df.columns]
+    line = F.concat_ws(",", *[_csv_field(f) for f in df.schema.fields])
     (
-        text.write.mode("overwrite")
+        df.select(line.alias(",".join(names)))
+        .write.mode("overwrite")
         .option("header", True)
-        .option("quote", "")
+        .option("sep", "\u0001")
+        .option("quote", "\u0000")
         .option("escapeQuotes", False)
-        .option("emptyValue", "")
-        .option("nullValue", "")
         .csv(path)
     )
 
