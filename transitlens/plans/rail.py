@@ -186,7 +186,7 @@ def run_slice_rail_month(spark: SparkSession, source_dir: str, month: int = 2019
     return slice_by(Sources(spark, source_dir).rail, "yearmo", month)
 
 
-def run_parse_study_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_parse_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct count date written as ISO text and parsed back to a date,
     the form study calendars are given in."""
     text = F.date_format("dateday", "yyyy-MM-dd")
