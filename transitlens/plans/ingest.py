@@ -35,20 +35,26 @@ from transitlens.sources.writers import (
 
 
 def _load(spark: SparkSession, source_path: str, name: str, target: str,
-          partition_by: str) -> DataFrame:
-    rows = read_table(spark, source_path, SCHEMAS[name])
+          partition_by: str, day: str) -> DataFrame:
+    """Copy a source unchanged into a month-partitioned table.
+
+    Rows are sorted by day within each task (a local sort, no shuffle), so each
+    Parquet row group covers a narrow range of days and later day filters skip
+    most row groups from their min/max statistics.
+    """
+    rows = read_table(spark, source_path, SCHEMAS[name]).sortWithinPartitions(partition_by, day)
     write_parquet(rows, target, partition_by=[partition_by])
     return read_table(spark, target, SCHEMAS[name]).select(*SCHEMAS[name].fieldNames())
 
 
 def load_bus_movement(spark: SparkSession, source_path: str, target: str) -> DataFrame:
     """Ingest stop events unchanged into a table partitioned by month; a rerun overwrites."""
-    return _load(spark, source_path, "bus_movement", target, "date_year_month")
+    return _load(spark, source_path, "bus_movement", target, "date_year_month", "svc_date")
 
 
 def load_rail_ridership(spark: SparkSession, source_path: str, target: str) -> DataFrame:
     """Ingest station counts unchanged into a table partitioned by month; a rerun overwrites."""
-    return _load(spark, source_path, "rail_ridership", target, "yearmo")
+    return _load(spark, source_path, "rail_ridership", target, "yearmo", "dateday")
 
 
 def clean_bus_movement(bus: DataFrame, target: str) -> DataFrame:
@@ -57,7 +63,8 @@ def clean_bus_movement(bus: DataFrame, target: str) -> DataFrame:
     Distinct over every column: copies merge in the map-side partial
     aggregate, so a row repeated many times costs one row of shuffle per task.
     """
-    write_parquet(bus.distinct(), target, partition_by=["date_year_month"])
+    rows = bus.distinct().sortWithinPartitions("date_year_month", "svc_date")
+    write_parquet(rows, target, partition_by=["date_year_month"])
     spark = bus.sparkSession
     return read_table(spark, target, BUS_MOVEMENT).select(*BUS_MOVEMENT.fieldNames())
 
