@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from transitlens.plans.bus import bus_stop_peak
 from transitlens.plans.rail import rail_peak_offpeak
 from transitlens.plans.share import (
-    run_transfer_share,
     run_transfer_share_corrected,
+    transfer_share,
     transfer_share_corrected,
 )
 from transitlens.plans.transfers import transfer_tables
@@ -52,9 +52,11 @@ def test_rail_month_filter_reaches_the_scan(spark, small_dir):
     assert "In(yearmo, [201910,202109,202110])" in text
 
 
-@pytest.mark.parametrize("job", [run_transfer_share, run_transfer_share_corrected])
-def test_reports_have_no_python_and_no_sort(spark, small_dir, job):
-    text = formatted(job(spark, small_dir))
+@pytest.mark.parametrize("report", [transfer_share, transfer_share_corrected])
+def test_reports_have_no_python_and_no_sort(spark, small_dir, report):
+    src = Sources(spark, small_dir)
+    text = formatted(report(src.rail, src.station_dim, src.bus, src.hour_period,
+                            transfer_tables(src)))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                    "MapInPandas", "RangePartitioning", "Sort ["):
         assert marker not in text

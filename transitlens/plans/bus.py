@@ -26,7 +26,7 @@ from transitlens.functions.expressions import clock_hour, hh24, peak_class, rati
 from transitlens.operators.joins import with_period
 from transitlens.operators.ordering import slice_by
 from transitlens.sources.readers import Sources, read_table
-from transitlens.sources.writers import new_output_folder, write_parquet
+from transitlens.sources.writers import new_output_folder, publish, write_parquet
 
 STOP_KEYS = ["date_year_month", "date_holiday", "period", "place_id", "route_id", "route",
              "i_stop_sequence", "place_name"]
@@ -242,9 +242,12 @@ def stops_without_coordinates(bus: DataFrame, stop_geo: DataFrame) -> DataFrame:
 # Jobs over a folder of source tables -----------------------------------------
 
 
-def run_bus_stop_peak(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_bus_stop_peak(spark: SparkSession, source_dir: str,
+                      output_dir: str | None = None) -> DataFrame:
+    """The stop report as written, written as a table and returned as written."""
     src = Sources(spark, source_dir)
-    return bus_stop_peak(src.bus, src.hour_period)
+    report = bus_stop_peak(src.bus, src.hour_period)
+    return publish(report, output_dir or new_output_folder(spark, "bus_stop_peak"))
 
 
 def run_bus_stop_peak_corrected(spark: SparkSession, source_dir: str) -> DataFrame:

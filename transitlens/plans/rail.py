@@ -22,6 +22,7 @@ from transitlens.functions.expressions import peak_class, ratio, rounded_ratio
 from transitlens.operators.joins import with_station_id
 from transitlens.operators.ordering import ordered, slice_by
 from transitlens.sources.readers import Sources
+from transitlens.sources.writers import new_output_folder, publish
 
 RAIL_COLUMNS = [
     "yearmo", "dateday", "servicetype", "holiday", "period", "station",
@@ -148,9 +149,12 @@ def run_rail_study_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return rail_study_rows(Sources(spark, source_dir).rail)
 
 
-def run_rail_station_peak(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_rail_station_peak(spark: SparkSession, source_dir: str,
+                          output_dir: str | None = None) -> DataFrame:
+    """The station report, written as a table and returned as written."""
     src = Sources(spark, source_dir)
-    return rail_station_peak(src.rail, src.station_dim)
+    report = rail_station_peak(src.rail, src.station_dim)
+    return publish(report, output_dir or new_output_folder(spark, "rail_station_peak"))
 
 
 def run_rail_station_all_periods(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,7 +182,8 @@ def run_unmatched_rail_stations(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_sort_rail_station_peak(spark: SparkSession, source_dir: str) -> DataFrame:
     """The station report ordered by its keys, nulls last in every key."""
-    return ordered(run_rail_station_peak(spark, source_dir), STATION_REPORT_KEYS)
+    src = Sources(spark, source_dir)
+    return ordered(rail_station_peak(src.rail, src.station_dim), STATION_REPORT_KEYS)
 
 
 def run_slice_rail_month(spark: SparkSession, source_dir: str, month: int = 201910) -> DataFrame:

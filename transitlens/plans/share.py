@@ -37,7 +37,7 @@ from transitlens.plans.transfers import (
     transfer_tables,
 )
 from transitlens.sources.readers import Sources, read_csv
-from transitlens.sources.writers import new_output_folder, write_csv
+from transitlens.sources.writers import new_output_folder, publish, write_csv
 from transitlens.sources import schemas
 
 BOARDING_COLUMNS = ["yearmo", "peak", "station_route", "avg_boardings"]
@@ -205,8 +205,14 @@ def run_combined_boardings(spark: SparkSession, source_dir: str) -> DataFrame:
     return combined_boardings(src.rail, src.station_dim, src.bus, src.hour_period)
 
 
-def run_transfer_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return transfer_share(*_inputs(spark, source_dir))
+def run_transfer_share(spark: SparkSession, source_dir: str,
+                       output_dir: str | None = None) -> DataFrame:
+    """The share report as written: committed as a table, delivered beside it
+    as a CSV folder with a header, and returned as written."""
+    out = output_dir or new_output_folder(spark, "transfer_share")
+    table = publish(transfer_share(*_inputs(spark, source_dir)), f"{out}/table")
+    write_csv(table, f"{out}/csv")
+    return table
 
 
 def run_transfer_share_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,7 +221,7 @@ def run_transfer_share_corrected(spark: SparkSession, source_dir: str) -> DataFr
 
 def run_sort_transfer_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """The share report by month, then destination (nulls last), Peak before Off Peak."""
-    return ordered(run_transfer_share(spark, source_dir), ["yearmo", "tfr_to", "peak"],
+    return ordered(transfer_share(*_inputs(spark, source_dir)), ["yearmo", "tfr_to", "peak"],
                    descending=("peak",))
 
 
@@ -223,5 +229,5 @@ def run_report_csv_export(spark: SparkSession, source_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Deliver the share report as a CSV folder and return the rows read back from it."""
     path = output_dir or new_output_folder(spark, "transfer_share_csv")
-    write_csv(run_transfer_share(spark, source_dir), path)
+    write_csv(transfer_share(*_inputs(spark, source_dir)), path)
     return read_csv(spark, path, SHARE_SCHEMA)

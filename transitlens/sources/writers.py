@@ -112,3 +112,11 @@ def commit_table(
     fs.mkdirs(jtarget.getParent())
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jtarget):
         raise RuntimeError(f"could not move {staging} to {target}")
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Commit ``df`` whole as a Parquet table at ``path`` and return the table as
+    written, read back with the same schema."""
+    commit_table(df, path, partition_by)
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
