@@ -124,10 +124,6 @@ def calendar_consistency_audit(src_tables: dict[str, DataFrame]) -> DataFrame:
     return agg.where(F.col("label_pairs") > 1)
 
 
-VALIDATION_CHECKS = ("month_mismatch", "null_route", "null_counts", "negative_counts",
-                     "null_sequence", "null_labels")
-
-
 def bus_checks() -> dict[str, F.Column]:
     """One boolean per promise of the bus feed; true means the row fails it."""
     month = F.year("svc_date") * 100 + F.month("svc_date")

@@ -20,7 +20,6 @@ from transitlens.functions.calendar import (
     bus_window,
     is_peak,
     regular_weekday,
-    within,
 )
 from transitlens.functions.expressions import clock_hour, hh24, peak_class, ratio, rounded_ratio
 from transitlens.operators.joins import with_period

@@ -24,10 +24,6 @@ from transitlens.operators.ordering import ordered, slice_by
 from transitlens.sources.readers import Sources
 from transitlens.sources.writers import new_output_folder, publish
 
-RAIL_COLUMNS = [
-    "yearmo", "dateday", "servicetype", "holiday", "period", "station",
-    "entry_cnt", "transfer_cnt", "exit_cnt",
-]
 STATION_REPORT_KEYS = ["yearmo", "servicetype", "period", "station", "id"]
 
 

@@ -41,7 +41,6 @@ from transitlens.sources.writers import new_output_folder, publish, write_csv
 from transitlens.sources import schemas
 
 BOARDING_COLUMNS = ["yearmo", "peak", "station_route", "avg_boardings"]
-SHARE_COLUMNS = AVERAGE_COLUMNS + ["avg_boardings", "tfr_share"]
 SHARE_KEYS = ["tfr_type", "tfr_to", "yearmo", "peak"]
 
 SHARE_SCHEMA = schemas.ddl_schema(
