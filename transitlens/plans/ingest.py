@@ -93,6 +93,10 @@ def month_row_counts(spark: SparkSession, target: str, schema=RAIL_RIDERSHIP,
 
 _PROGRESS_SCHEMA = ddl_schema("cutoff timestamp_ntz")
 
+# Above this many touched service days, the recompute joins to the day list
+# instead of filtering the scan by it.
+TOUCHED_DAYS_LIMIT = 5000
+
 
 def _progress_path(store: str) -> str:
     return f"{store.rstrip('/')}/_progress"
@@ -126,8 +130,14 @@ def upsert_daily_route_totals(bus: DataFrame, hour_period: DataFrame, store: str
     if previous_cutoff is not None:
         batch = batch.where(F.col("loaded_at") > F.lit(previous_cutoff))
     touched = batch.select("svc_date").where(F.col("svc_date").isNotNull()).distinct()
-    # The touched days are at most the calendar's days, a bounded set.
-    recompute = loaded.join(F.broadcast(touched), "svc_date", "left_semi")
+    # The touched days are service days, at most the calendar's days. A short
+    # list becomes an IN filter that reaches the Parquet scan, so only row groups
+    # of those days are read; a long one is applied as a broadcast semi join.
+    days = [r[0] for r in touched.limit(TOUCHED_DAYS_LIMIT + 1).collect()]
+    if len(days) <= TOUCHED_DAYS_LIMIT:
+        recompute = loaded.where(F.col("svc_date").isin(days))
+    else:
+        recompute = loaded.join(F.broadcast(touched), "svc_date", "left_semi")
     totals = daily_route_boardings(recompute, hour_period).select(*DAILY_ROUTE_KEYS, "boardings")
     (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("svc_date").parquet(f"{store.rstrip('/')}/totals"))
