@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from transitlens.plans import audits, bus, geo, ingest, rail, share, steps, transfers
-from transitlens.plans.catalog import reference_sql, reference_sql_names
+from transitlens.plans.catalog import report_sql, report_sql_names
 
 from helpers import multiset
 
@@ -24,15 +24,15 @@ def job(name: str):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", report_sql_names())
 def test_report_matches_sql(spark, small_dir, small_duck, name):
     got = job(name)(spark, small_dir)
     rows = [tuple(r) for r in got.collect()]
-    expected = small_duck.execute(reference_sql(name)).fetchall()
+    expected = small_duck.execute(report_sql(name)).fetchall()
     assert rows, f"{name} returned no rows"
     assert multiset(rows) == multiset(expected)
 
 
 def test_every_sql_has_a_job():
-    for name in reference_sql_names():
+    for name in report_sql_names():
         assert job(name)

@@ -22,7 +22,7 @@ from helpers import ts
 
 
 def half_up(n: int, d: int, places: int) -> float | None:
-    """Exact reference: round n/d half away from zero."""
+    """Exact half-up rounding of n/d, away from zero, by fractions."""
     if d == 0:
         return None
     q = Fraction(n, d) * 10**places

@@ -10,10 +10,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql_names() -> list[str]:
+def report_sql_names() -> list[str]:
     folder = resources.files("transitlens.plans")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     return (resources.files("transitlens.plans") / f"{name}.sql").read_text()
