@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.operators.joins import with_station_geo, with_stop_geo
+from transitlens.functions.calendar import is_peak
+from transitlens.functions.expressions import rounded_ratio
+from transitlens.operators.joins import with_station_geo, with_station_id, with_stop_geo
 from transitlens.plans.bus import bus_stop_peak
-from transitlens.plans.rail import rail_station_peak
+from transitlens.plans.rail import rail_boardings, rail_station_peak, rail_study_rows
 from transitlens.plans.share import SHARE_KEYS, transfer_share_corrected
 from transitlens.plans.transfers import transfer_tables
 from transitlens.sources.readers import Sources, broadcast_if_small, read_csv
@@ -113,3 +115,56 @@ def run_station_names_csv_roundtrip(spark: SparkSession, source_dir: str,
     path = output_dir or new_output_folder(spark, "station_names_csv")
     write_csv(Sources(spark, source_dir).table("station_names"), path, upper_header=True)
     return read_csv(spark, path, STATION_NAMES)
+
+
+# Map layers: one row per stop or station and month, AM and PM side by side ---
+
+
+def _am_pm(col: str, period_col: str = "period") -> list:
+    return [
+        F.sum(F.when(F.col(period_col) == "AM Peak", F.col(col))).alias(f"am_peak_{col[4:]}"),
+        F.sum(F.when(F.col(period_col) == "PM Peak", F.col(col))).alias(f"pm_peak_{col[4:]}"),
+    ]
+
+
+def stop_peak_map(bus: DataFrame, hour_period: DataFrame, stop_geo: DataFrame) -> DataFrame:
+    """Average regular-weekday AM and PM Peak ons and offs per stop and month,
+    added up over the stop's patterns, sequences and name spellings, with the
+    stop's coordinates (null when it has none)."""
+    report = bus_stop_peak(bus, hour_period, corrected=True)
+    per_stop = report.groupBy("date_year_month", "reg_id").agg(
+        *_am_pm("avg_boardings"), *_am_pm("avg_alightings"))
+    return with_stop_geo(per_stop, stop_geo, "reg_id")
+
+
+def station_peak_map(rail: DataFrame, station_dim: DataFrame, directory: DataFrame) -> DataFrame:
+    """Average regular-weekday AM and PM Peak boardings and alightings per station
+    id and month over every name that maps to the id, rounded half up to two
+    places, with the station's names and coordinates."""
+    rows = with_station_id(rail_study_rows(rail.where(is_peak("period"))), station_dim).where(
+        F.col("id").isNotNull())
+    per_period = rows.groupBy("yearmo", "id", "period").agg(
+        F.sum(rail_boardings()).alias("_b"), F.sum("exit_cnt").alias("_a"),
+        F.count_distinct("dateday").alias("_d"),
+    ).select("yearmo", "id", "period",
+             rounded_ratio("_b", "_d").alias("avg_boardings"),
+             rounded_ratio("_a", "_d").alias("avg_alightings"))
+    per_station = per_period.groupBy("yearmo", "id").agg(
+        *_am_pm("avg_boardings"), *_am_pm("avg_alightings"))
+    return with_station_geo(per_station, broadcast_if_small(directory), "id", GEO_COLUMNS)
+
+
+def run_stop_peak_map(spark: SparkSession, source_dir: str,
+                      output_dir: str | None = None) -> DataFrame:
+    """Deliver the stop map layer as CSV with a header; return it read back."""
+    src = Sources(spark, source_dir)
+    layer = stop_peak_map(src.bus, src.hour_period, src.lookup("stop_geo"))
+    return _deliver_csv(spark, layer, "stop_peak_map", output_dir)
+
+
+def run_station_peak_map(spark: SparkSession, source_dir: str,
+                         output_dir: str | None = None) -> DataFrame:
+    """Deliver the station map layer as CSV with a header; return it read back."""
+    src = Sources(spark, source_dir)
+    layer = station_peak_map(src.rail, src.station_dim, _directory(src))
+    return _deliver_csv(spark, layer, "station_peak_map", output_dir)
