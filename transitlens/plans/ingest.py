@@ -17,7 +17,7 @@ from transitlens.plans.bus import DAILY_ROUTE_KEYS, daily_route_boardings, bus_s
 from transitlens.plans.rail import rail_station_peak
 from transitlens.plans.share import transfer_share
 from transitlens.plans.transfers import transfer_tables, transfer_totals
-from transitlens.sources.readers import Sources, read_table
+from transitlens.sources.readers import Sources, broadcast_if_small, read_table
 from transitlens.sources.schemas import (
     BUS_MOVEMENT,
     RAIL_RIDERSHIP,
@@ -132,12 +132,12 @@ def upsert_daily_route_totals(bus: DataFrame, hour_period: DataFrame, store: str
     touched = batch.select("svc_date").where(F.col("svc_date").isNotNull()).distinct()
     # The touched days are service days, at most the calendar's days. A short
     # list becomes an IN filter that reaches the Parquet scan, so only row groups
-    # of those days are read; a long one is applied as a broadcast semi join.
+    # of those days are read; a long one is applied as a semi join.
     days = [r[0] for r in touched.limit(TOUCHED_DAYS_LIMIT + 1).collect()]
     if len(days) <= TOUCHED_DAYS_LIMIT:
         recompute = loaded.where(F.col("svc_date").isin(days))
     else:
-        recompute = loaded.join(F.broadcast(touched), "svc_date", "left_semi")
+        recompute = loaded.join(broadcast_if_small(touched), "svc_date", "left_semi")
     totals = daily_route_boardings(recompute, hour_period).select(*DAILY_ROUTE_KEYS, "boardings")
     (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("svc_date").parquet(f"{store.rstrip('/')}/totals"))
