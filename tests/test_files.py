@@ -59,8 +59,9 @@ def test_csv_write_and_read_back(spark, scratch):
 
 
 def test_csv_keeps_nulls_and_quotes(spark, scratch):
-    # Made-up names with an embedded quote and a missing value.
-    df = spark.createDataFrame([("MSTN_001", 'The "Hub"'), ("MSTN_002", None)], STATION_NAMES)
+    # Made-up names with an embedded quote, a missing value and an empty one.
+    df = spark.createDataFrame([("MSTN_001", 'The "Hub"'), ("MSTN_002", None), ("MSTN_003", ""),
+                                (None, "Alpha")], STATION_NAMES)
     out = os.path.join(scratch, "names")
     write_csv(df, out)
     assert rows_of(read_csv(spark, out, STATION_NAMES)) == rows_of(df)

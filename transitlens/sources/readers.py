@@ -17,6 +17,10 @@ from transitlens.sources.schemas import LOOKUP_TABLES, SCHEMAS, TRANSFER_TABLES
 # The station, period and stop lookups hold at most a few thousand rows.
 BROADCAST_ROW_LIMIT = 200_000
 
+# A text that never occurs in a field. Used as the CSV reader's null marker, it
+# leaves nulls to empty fields only, so a quoted empty string stays a string.
+NO_NULL_TEXT = "\u0002"
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table (a file or a folder) with a declared schema."""
@@ -31,11 +35,13 @@ def read_csv(
     With ``check_header`` the header names must match the schema, compared
     case-insensitively, so a file whose columns moved fails instead of binding
     values to the wrong column. Doubled quotes inside a quoted value are read
-    as one quote; CRLF and LF line ends read the same.
+    as one quote; CRLF and LF line ends read the same. An empty field reads as
+    null and a quoted empty string ``""`` as an empty string.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", NO_NULL_TEXT)
         .option("enforceSchema", not check_header)
         .option("mode", "FAILFAST")
         .option("quote", '"')
