@@ -94,3 +94,22 @@ def test_transfer_share_stream_equals_corrected_report(spark, small_dir, scratch
     expected = transfer_share_corrected(src.rail, src.station_dim, src.bus, src.hour_period,
                                         transfer_tables(src))
     assert rows_of(got) == rows_of(expected)
+
+
+def test_event_sink_is_idempotent_and_handles_a_hot_group_of_copies(spark, small_dir, scratch):
+    bus = Sources(spark, small_dir).bus
+    one = bus.limit(1)
+    # A made-up burst: one event delivered 500 times in one batch, beside the rest.
+    burst = one.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("_copy")
+    batch = bus.unionByName(burst)
+    table = os.path.join(scratch, "events")
+    sink = jobs._append_new_events(spark, table)
+    sink(batch, 0)
+    sink(batch, 0)
+    sink(one, 1)
+    stored = spark.read.schema(jobs.EVENT_TABLE_SCHEMA).parquet(table)
+    assert stored.count() == bus.select("event_id").distinct().count()
+    assert stored.where("batch_id = 1").count() == 0
+    new_event = one.withColumn("event_id", F.lit(-1).cast("long"))
+    sink(new_event, 2)
+    assert spark.read.schema(jobs.EVENT_TABLE_SCHEMA).parquet(table).where("batch_id = 2").count() == 1

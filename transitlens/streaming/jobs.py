@@ -4,8 +4,10 @@ Each job reads a feed folder as a file stream with the table's declared
 schema. Progress (offsets and aggregation state) is checkpointed under the
 job's folder, so a stopped job restarts where it left off without losing or
 double counting rows. No watermark is set: rows may arrive weeks after their
-service day and must still update it; the state is bounded by the number of
-report keys (days x routes x periods), not by the number of events.
+service day and must still update it; aggregation state is bounded by the
+number of report keys (days x routes x periods), not by the number of events.
+Event deduplication keeps no streaming state at all: the stored event table is
+the record of ids already seen.
 
 ``run_available`` processes everything present in the feed and stops
 (``availableNow``), which suits scheduled runs; the same query runs
@@ -28,12 +30,10 @@ from transitlens.plans.share import (
     share_from_days,
 )
 from transitlens.plans.transfers import TOTALS_KEYS, totals_rows
-from transitlens.sources.readers import read_table
 from transitlens.sources.schemas import BUS_MOVEMENT, SCHEMAS, TRANSFER_TABLES, ddl_schema
+from transitlens.sources.writers import path_exists
 from transitlens.streaming.changelog import ChangeLog
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_feed(spark: SparkSession, folder: str, schema: T.StructType,
               max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,18 +44,6 @@ def read_feed(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, off the JVM heap, when nothing else is set.
-
-    Deduplication over all event ids keeps one state entry per event; RocksDB
-    spills it to local disk and checkpoints it incrementally.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def run_available(df: DataFrame, checkpoint: str, *, sink=None, path: str | None = None,
                   output_mode: str = "update") -> None:
     """Run a streaming query over everything the feed holds now, then stop."""
@@ -74,22 +62,54 @@ def _folder(root: str, name: str) -> str:
 
 # Deduplicated event table ------------------------------------------------------
 
+EVENT_TABLE_SCHEMA = T.StructType(
+    BUS_MOVEMENT.fields + [T.StructField("batch_id", T.LongType())]
+)
+
+
+def _append_new_events(spark: SparkSession, table: str):
+    """A micro-batch sink that appends only events whose id is not stored yet.
+
+    Copies inside the batch merge in a map-side partial aggregate, so even a
+    group of copies holding a large share of the feed never lands whole in one
+    task. Stored ids are looked up only in the months the batch touches (copies
+    are exact, so they share their month); the months of one batch are a short,
+    calendar-bounded list. Each batch is written to its own ``batch_id``
+    partitions with dynamic overwrite and compared only with earlier batches,
+    so a batch replayed after a failure replaces itself instead of adding
+    copies.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["event_id"])
+        if path_exists(spark, table):
+            months = [r[0] for r in fresh.select("date_year_month").distinct().collect()]
+            seen = (spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table)
+                    .where(F.col("date_year_month").isin(months)
+                           & (F.col("batch_id") < F.lit(batch_id)))
+                    .select("date_year_month", "event_id"))
+            fresh = fresh.join(seen, ["date_year_month", "event_id"], "left_anti")
+        (fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date_year_month", "batch_id").parquet(table))
+
+    return sink
+
 
 def stream_bus_event_dedup(spark: SparkSession, feed_dir: str, out_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Append stop events to an event table, dropping any event id seen before.
 
     Copies of an event may arrive in different batches any time apart, so the
-    deduplication state holds every event id; it is kept in RocksDB. The
-    Parquet sink commits each batch exactly once through its metadata log.
-    Returns the event table.
+    stored table itself is the record of seen ids: no streaming state grows
+    with the number of events. Progress is the query checkpoint. Returns the
+    event table.
     """
-    use_rocksdb_state(spark)
     events = read_feed(spark, feed_dir, BUS_MOVEMENT, max_files_per_trigger)
     table = _folder(out_dir, "events")
-    run_available(events.dropDuplicates(["event_id"]), _folder(out_dir, "_checkpoint"),
-                  path=table, output_mode="append")
-    return read_table(spark, table, BUS_MOVEMENT)
+    run_available(events, _folder(out_dir, "_checkpoint"),
+                  sink=_append_new_events(spark, table), output_mode="append")
+    return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table).select(*BUS_MOVEMENT.fieldNames())
 
 
 # Daily route boardings -------------------------------------------------------
