@@ -72,9 +72,10 @@ def _append_new_events(spark: SparkSession, table: str):
 
     Copies inside the batch merge in a map-side partial aggregate, so even a
     group of copies holding a large share of the feed never lands whole in one
-    task. Stored ids are looked up only in the months the batch touches (copies
-    are exact, so they share their month); the months of one batch are a short,
-    calendar-bounded list. Each batch is written to its own ``batch_id``
+    task. Stored ids are looked up only in the months and service days the batch
+    touches (copies are exact, so they share both): the months prune partitions
+    and the days, with files written sorted by day, skip row groups. Both lists
+    are bounded by the calendar, not by the events. Each batch is written to its own ``batch_id``
     partitions with dynamic overwrite and compared only with earlier batches,
     so a batch replayed after a failure replaces itself instead of adding
     copies.
@@ -83,13 +84,17 @@ def _append_new_events(spark: SparkSession, table: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["event_id"])
         if path_exists(spark, table):
-            months = [r[0] for r in fresh.select("date_year_month").distinct().collect()]
+            keys = fresh.select("date_year_month", "svc_date").distinct().collect()
+            months = sorted({r[0] for r in keys})
+            days = sorted({r[1] for r in keys if r[1] is not None})
             seen = (spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table)
                     .where(F.col("date_year_month").isin(months)
+                           & F.col("svc_date").isin(days)
                            & (F.col("batch_id") < F.lit(batch_id)))
-                    .select("date_year_month", "event_id"))
-            fresh = fresh.join(seen, ["date_year_month", "event_id"], "left_anti")
+                    .select("date_year_month", "svc_date", "event_id"))
+            fresh = fresh.join(seen, ["date_year_month", "svc_date", "event_id"], "left_anti")
         (fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .sortWithinPartitions("date_year_month", "batch_id", "svc_date", "event_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date_year_month", "batch_id").parquet(table))
 
