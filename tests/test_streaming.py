@@ -39,6 +39,29 @@ def test_change_log_keeps_latest_value_and_replays_idempotently(spark, scratch):
     assert rows_of(log.current(spark)) == rows_of(spark.createDataFrame([("a", 3), (None, 5)], schema))
 
 
+def test_change_log_compacts_into_snapshots(spark, scratch):
+    schema = ddl_schema("k string, v bigint")
+    path = os.path.join(scratch, "log")
+    log = ChangeLog(path, ["k"], schema, compact_every=2)
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2), (None, 7)],    # snapshot after this batch
+        [("b", 3)],
+        [("c", 1)],               # second snapshot
+        [("a", 9)],               # read as snapshot plus one later batch
+    ]
+    for i, rows in enumerate(batches):
+        log.write_batch(spark.createDataFrame(rows, schema), i)
+    log.write_batch(spark.createDataFrame(batches[3], schema), 3)  # a replayed batch
+    assert sorted(os.listdir(os.path.join(path, "snapshots"))) == [
+        "_staging", "through_batch=1", "through_batch=3"]
+    want = spark.createDataFrame([("a", 9), ("b", 3), ("c", 1), (None, 7)], schema)
+    assert rows_of(log.current(spark)) == rows_of(want)
+    snapshot = spark.read.parquet(os.path.join(path, "snapshots", "through_batch=3"))
+    assert rows_of(snapshot) == rows_of(
+        spark.createDataFrame([("a", 2), ("b", 3), ("c", 1), (None, 7)], schema))
+
+
 def test_daily_route_stream_equals_batch_with_late_rows(spark, small_dir, scratch):
     src = Sources(spark, small_dir)
     bus = src.bus

@@ -85,6 +85,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (none when it does not exist); names
+    starting with ``_`` or ``.`` (staging and hidden folders) are left out."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table that finished writing (its ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
