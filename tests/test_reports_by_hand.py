@@ -13,7 +13,13 @@ from transitlens.plans.bus import (
     bus_stop_peak,
 )
 from transitlens.plans.rail import rail_peak_offpeak, rail_station_peak
-from transitlens.plans.share import combined_boardings, transfer_share, transfer_share_corrected
+from transitlens.plans.share import (
+    combined_boardings,
+    share_trend_from_days,
+    transfer_share,
+    transfer_share_corrected,
+)
+from transitlens.sources.schemas import ddl_schema
 from transitlens.plans.transfers import transfer_totals
 
 from helpers import d, multiset, rows_of, table, ts
@@ -171,3 +177,40 @@ def test_zero_boardings_give_null_share_and_keep_row(spark, dim, hours, xfers):
     got = rows_of(transfer_share(rail, dim, empty_bus, hours, xfers).where("tfr_type = 'B2R'"),
                   "avg_boardings", "tfr_share")
     assert got == rows_of_list([(0.0, None)])
+
+
+def test_share_trend_pools_each_year_and_rounds_half_up(spark):
+    days_schema = ddl_schema("tfr_type string, mode string, tfr_to string, yearmo int,"
+                             " peak string, dateday date, day_sum bigint")
+    side_schema = ddl_schema("dest string, yearmo int, peak string, dateday date, day_sum bigint")
+    transfers = spark.createDataFrame([
+        ("B2R", "rail", "S1", 201910, "Peak", d("2019-10-02"), 10),
+        ("B2R", "rail", "S1", 201910, "Peak", d("2019-10-03"), 20),
+        ("B2R", "rail", "S1", 202109, "Peak", d("2021-09-07"), 30),
+        ("B2R", "rail", "S1", 202110, "Peak", d("2021-10-05"), 10),
+        ("R2B", "bus", "A1", 202109, "Off Peak", d("2021-09-08"), 1),
+        ("B2B", "bus", "B7", 201910, "Peak", d("2019-10-02"), 1),
+        ("B2B", "bus", "B7", 202110, "Peak", d("2021-10-04"), 2),
+        ("B2B", "bus", "B7", 202010, "Peak", d("2020-10-06"), 50),   # not a study year
+        ("B2B", "bus", "Z9", 202010, "Peak", d("2020-10-06"), 5),    # only outside the study
+    ], days_schema)
+    rail = spark.createDataFrame([
+        ("S1", 201910, "Peak", d("2019-10-02"), 100),
+        ("S1", 201910, "Peak", d("2019-10-03"), 200),
+        ("S1", 201910, "Peak", d("2019-10-04"), 300),
+        ("S1", 202109, "Peak", d("2021-09-07"), 100),
+        ("S1", 202110, "Peak", d("2021-10-05"), 60),
+        ("A1", 202109, "Off Peak", d("2021-09-08"), 1000),   # a station named like a route
+    ], side_schema)
+    bus = spark.createDataFrame([
+        ("A1", 202109, "Off Peak", d("2021-09-08"), 3),
+        ("A1", 202109, "Off Peak", d("2021-09-09"), 3),
+        ("A1", 202110, "Off Peak", d("2021-10-04"), 3),
+        ("B7", 201910, "Peak", d("2019-10-02"), 32),
+    ], side_schema)
+    got = rows_of(share_trend_from_days(transfers, rail, bus))
+    assert got == rows_of_list([
+        ("B2R", "S1", "Peak", 15.0, 20.0, 0.075, 0.25, 0.175),
+        ("R2B", "A1", "Off Peak", None, 1.0, None, 0.3333, None),
+        ("B2B", "B7", "Peak", 1.0, 2.0, 0.0313, None, None),
+    ])

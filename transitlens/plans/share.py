@@ -15,7 +15,7 @@ Both sides are aggregated before the join; only aggregates are shuffled for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.functions.calendar import DEFAULT_CALENDAR, StudyCalendar
@@ -191,6 +191,84 @@ def transfer_share_corrected(rail: DataFrame, station_dim: DataFrame, bus: DataF
     )
 
 
+# Share trend between two study years -----------------------------------------
+
+TREND_PLACES = 4
+
+
+def share_trend_from_days(transfer_days: DataFrame, rail_days: DataFrame, bus_days: DataFrame,
+                          base_year: int = 2019, compare_year: int = 2021) -> DataFrame:
+    """The corrected share of each destination in two study years, and its change.
+
+    The study months of a year are pooled: a year's average is its total over
+    its number of distinct study days, for transfers and boardings alike, so a
+    year of two study months weighs each day equally. Shares are fractions
+    rounded half up to four places (hundredths of a percent) with one exact
+    integer division; ``share_change`` is the compare-year share minus the
+    base-year share, null unless both exist. One row per transfer type,
+    destination and peak class with transfers in either year.
+    """
+    years = [base_year, compare_year]
+
+    def with_year(days: DataFrame) -> DataFrame:
+        year = F.floor(F.col("yearmo") / 100).cast("int")
+        return days.withColumn("year", year).where(year.isin(years))
+
+    t = with_year(transfer_days).groupBy("tfr_type", "mode", "tfr_to", "year", "peak").agg(
+        F.sum("day_sum").alias("_t_sum"), F.count(F.lit(1)).alias("_t_days")
+    )
+
+    def side(days: DataFrame, mode: str) -> DataFrame:
+        return with_year(days).groupBy("dest", "year", "peak").agg(
+            F.sum("day_sum").alias("_b_sum"), F.count(F.lit(1)).alias("_b_days")
+        ).select(
+            F.lit(mode).alias("_b_mode"), F.col("dest").alias("_b_dest"),
+            F.col("year").alias("_b_year"), F.col("peak").alias("_b_peak"),
+            "_b_sum", "_b_days",
+        )
+
+    b = side(rail_days, "rail").unionByName(side(bus_days, "bus"))
+    cond = (
+        (F.col("mode") == F.col("_b_mode"))
+        & (F.col("tfr_to") == F.col("_b_dest"))
+        & (F.col("year") == F.col("_b_year"))
+        & (F.col("peak") == F.col("_b_peak"))
+    )
+    yearly = t.join(b, cond, "left").select(
+        "tfr_type", "mode", "tfr_to", "peak", "year",
+        ratio("_t_sum", "_t_days").alias("avg_transfers"),
+        rounded_ratio(F.col("_t_sum") * F.col("_b_days"), F.col("_t_days") * F.col("_b_sum"),
+                      TREND_PLACES).alias("share"),
+    )
+
+    def in_year(col: str, year: int) -> Column:
+        return F.max(F.when(F.col("year") == year, F.col(col)))
+
+    wide = yearly.groupBy("tfr_type", "mode", "tfr_to", "peak").agg(
+        in_year("avg_transfers", base_year).alias("base_avg_transfers"),
+        in_year("avg_transfers", compare_year).alias("compare_avg_transfers"),
+        in_year("share", base_year).alias("base_share"),
+        in_year("share", compare_year).alias("compare_share"),
+    )
+    return wide.select(
+        "tfr_type", "tfr_to", "peak", "base_avg_transfers", "compare_avg_transfers",
+        "base_share", "compare_share",
+        F.round(F.col("compare_share") - F.col("base_share"), TREND_PLACES).alias("share_change"),
+    )
+
+
+def transfer_share_trend(rail: DataFrame, station_dim: DataFrame, bus: DataFrame,
+                         hour_period: DataFrame, tables: dict[str, DataFrame],
+                         cal: StudyCalendar = DEFAULT_CALENDAR, base_year: int = 2019,
+                         compare_year: int = 2021) -> DataFrame:
+    return share_trend_from_days(
+        corrected_transfer_days(tables, cal),
+        corrected_rail_days(rail, station_dim, cal),
+        corrected_bus_days(bus, hour_period, cal),
+        base_year, compare_year,
+    )
+
+
 # Jobs over a folder of source tables -----------------------------------------
 
 
@@ -218,6 +296,11 @@ def run_transfer_share_corrected(spark: SparkSession, source_dir: str) -> DataFr
     return transfer_share_corrected(*_inputs(spark, source_dir))
 
 
+def run_transfer_share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The corrected share of each destination in 2019 and 2021, and its change."""
+    return transfer_share_trend(*_inputs(spark, source_dir))
+
+
 def run_sort_transfer_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """The share report by month, then destination (nulls last), Peak before Off Peak."""
     return ordered(transfer_share(*_inputs(spark, source_dir)), ["yearmo", "tfr_to", "peak"],
