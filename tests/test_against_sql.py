@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from transitlens.plans import audits, bus, geo, ingest, rail, share, steps, transfers
+from transitlens.plans import audits, bus, geo, ingest, rail, share, steps, transfers, trends
 from transitlens.plans.catalog import report_sql, report_sql_names
 
 from helpers import multiset
 
-MODULES = (rail, bus, transfers, share, geo, audits, ingest, steps)
+MODULES = (rail, bus, transfers, share, trends, geo, audits, ingest, steps)
 
 
 def job(name: str):

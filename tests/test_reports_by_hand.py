@@ -19,6 +19,7 @@ from transitlens.plans.share import (
     transfer_share,
     transfer_share_corrected,
 )
+from transitlens.plans.trends import boardings_trend_from_days
 from transitlens.sources.schemas import ddl_schema
 from transitlens.plans.transfers import transfer_totals
 
@@ -214,3 +215,28 @@ def test_share_trend_pools_each_year_and_rounds_half_up(spark):
         ("R2B", "A1", "Off Peak", None, 1.0, None, 0.3333, None),
         ("B2B", "B7", "Peak", 1.0, 2.0, 0.0313, None, None),
     ])
+
+
+def test_boardings_trend_keeps_modes_apart_and_counts_null_days(spark):
+    side_schema = ddl_schema("dest string, yearmo int, peak string, dateday date, day_sum bigint")
+    rail = spark.createDataFrame([
+        ("S1", 201910, "Peak", d("2019-10-02"), 100),
+        ("S1", 201910, "Peak", d("2019-10-03"), 200),
+        ("S1", 201910, "Peak", d("2019-10-04"), None),   # counted day, no boardings
+        ("S1", 202109, "Peak", d("2021-09-07"), 50),
+        ("S1", 202110, "Peak", d("2021-10-05"), 100),
+        ("A1", 201910, "Peak", d("2019-10-02"), 10),     # a station named like a route
+        ("Z9", 202010, "Peak", d("2020-10-06"), 10),     # not a study year
+    ], side_schema)
+    bus = spark.createDataFrame([
+        ("A1", 202109, "Off Peak", d("2021-09-08"), 3),
+        ("B7", 201910, "Peak", d("2019-10-02"), 3),
+        ("B7", 202110, "Peak", d("2021-10-04"), 1),
+    ], side_schema)
+    got = rows_of(boardings_trend_from_days(rail, bus))
+    assert got == rows_of_list([
+        ("rail", "S1", "Peak", 100.0, 75.0, 0.75),
+        ("rail", "A1", "Peak", 10.0, None, None),
+        ("bus", "A1", "Off Peak", None, 3.0, None),
+        ("bus", "B7", "Peak", 3.0, 1.0, 0.3333),
+    ])

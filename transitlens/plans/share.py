@@ -196,6 +196,24 @@ def transfer_share_corrected(rail: DataFrame, station_dim: DataFrame, bus: DataF
 TREND_PLACES = 4
 
 
+def study_year_totals(days: DataFrame, keys: list[str], years: list[int]) -> DataFrame:
+    """Daily parts pooled by calendar year: per key and year, the total and the
+    number of days with a row (each part holds one row per key and day).
+
+    Only the given years are kept; the filter is on ``yearmo``, a column of
+    every source table, so it reaches the scans.
+    """
+    year = F.floor(F.col("yearmo") / 100).cast("int")
+    return days.where(year.isin(years)).groupBy(*keys, year.alias("year")).agg(
+        F.sum("day_sum").alias("total"), F.count(F.lit(1)).alias("days")
+    )
+
+
+def in_year(col: str, year: int) -> Column:
+    """The value of ``col`` in the row of ``year`` (one row per key and year)."""
+    return F.max(F.when(F.col("year") == year, F.col(col)))
+
+
 def share_trend_from_days(transfer_days: DataFrame, rail_days: DataFrame, bus_days: DataFrame,
                           base_year: int = 2019, compare_year: int = 2021) -> DataFrame:
     """The corrected share of each destination in two study years, and its change.
@@ -209,22 +227,16 @@ def share_trend_from_days(transfer_days: DataFrame, rail_days: DataFrame, bus_da
     destination and peak class with transfers in either year.
     """
     years = [base_year, compare_year]
-
-    def with_year(days: DataFrame) -> DataFrame:
-        year = F.floor(F.col("yearmo") / 100).cast("int")
-        return days.withColumn("year", year).where(year.isin(years))
-
-    t = with_year(transfer_days).groupBy("tfr_type", "mode", "tfr_to", "year", "peak").agg(
-        F.sum("day_sum").alias("_t_sum"), F.count(F.lit(1)).alias("_t_days")
+    t = study_year_totals(transfer_days, ["tfr_type", "mode", "tfr_to", "peak"], years).select(
+        "tfr_type", "mode", "tfr_to", "peak", "year",
+        F.col("total").alias("_t_sum"), F.col("days").alias("_t_days"),
     )
 
     def side(days: DataFrame, mode: str) -> DataFrame:
-        return with_year(days).groupBy("dest", "year", "peak").agg(
-            F.sum("day_sum").alias("_b_sum"), F.count(F.lit(1)).alias("_b_days")
-        ).select(
+        return study_year_totals(days, ["dest", "peak"], years).select(
             F.lit(mode).alias("_b_mode"), F.col("dest").alias("_b_dest"),
             F.col("year").alias("_b_year"), F.col("peak").alias("_b_peak"),
-            "_b_sum", "_b_days",
+            F.col("total").alias("_b_sum"), F.col("days").alias("_b_days"),
         )
 
     b = side(rail_days, "rail").unionByName(side(bus_days, "bus"))
@@ -241,9 +253,6 @@ def share_trend_from_days(transfer_days: DataFrame, rail_days: DataFrame, bus_da
                       TREND_PLACES).alias("share"),
     )
 
-    def in_year(col: str, year: int) -> Column:
-        return F.max(F.when(F.col("year") == year, F.col(col)))
-
     wide = yearly.groupBy("tfr_type", "mode", "tfr_to", "peak").agg(
         in_year("avg_transfers", base_year).alias("base_avg_transfers"),
         in_year("avg_transfers", compare_year).alias("compare_avg_transfers"),
