@@ -88,6 +88,18 @@ def test_event_dedup_stream_drops_copies_across_batches(spark, small_dir, scratc
     assert rows_of(got) == rows_of(bus.distinct())
 
 
+def test_event_dedup_stream_without_the_day_prefilter(spark, small_dir, scratch, monkeypatch):
+    # A cap of one month-day pair sends every batch down the whole-table anti join.
+    monkeypatch.setattr(jobs, "TOUCHED_DAYS_LIMIT", 1)
+    bus = Sources(spark, small_dir).bus
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    land(bus, feed, 2, [0, 1])
+    jobs.stream_bus_event_dedup(spark, feed, out)
+    land(bus, feed, 1, [0])
+    got = jobs.stream_bus_event_dedup(spark, feed, out)
+    assert rows_of(got) == rows_of(bus.distinct())
+
+
 def test_rail_and_transfer_streams_equal_batch(spark, small_dir, scratch):
     src = Sources(spark, small_dir)
     rail_feed = os.path.join(scratch, "rail")

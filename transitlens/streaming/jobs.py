@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from transitlens.functions.calendar import DEFAULT_CALENDAR, StudyCalendar
 from transitlens.plans.bus import DAILY_ROUTE_KEYS, daily_route_boardings
+from transitlens.plans.ingest import TOUCHED_DAYS_LIMIT
 from transitlens.plans.rail import rail_daily_station_totals
 from transitlens.plans.share import (
     corrected_bus_days,
@@ -75,7 +76,9 @@ def _append_new_events(spark: SparkSession, table: str):
     task. Stored ids are looked up only in the months and service days the batch
     touches (copies are exact, so they share both): the months prune partitions
     and the days, with files written sorted by day, skip row groups. Both lists
-    are bounded by the calendar, not by the events. Each batch is written to its own ``batch_id``
+    are bounded by the calendar, not by the events; a batch spanning more than
+    ``TOUCHED_DAYS_LIMIT`` month-day pairs is compared with the whole stored
+    table by a shuffled anti join instead. Each batch is written to its own ``batch_id``
     partitions with dynamic overwrite and compared only with earlier batches,
     so a batch replayed after a failure replaces itself instead of adding
     copies.
@@ -84,14 +87,16 @@ def _append_new_events(spark: SparkSession, table: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["event_id"])
         if path_exists(spark, table):
-            keys = fresh.select("date_year_month", "svc_date").distinct().collect()
-            months = sorted({r[0] for r in keys})
-            days = sorted({r[1] for r in keys if r[1] is not None})
             seen = (spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table)
-                    .where(F.col("date_year_month").isin(months)
-                           & F.col("svc_date").isin(days)
-                           & (F.col("batch_id") < F.lit(batch_id)))
+                    .where(F.col("batch_id") < F.lit(batch_id))
                     .select("date_year_month", "svc_date", "event_id"))
+            keys = (fresh.select("date_year_month", "svc_date").distinct()
+                    .limit(TOUCHED_DAYS_LIMIT + 1).collect())
+            if len(keys) <= TOUCHED_DAYS_LIMIT:
+                months = sorted({r[0] for r in keys if r[0] is not None})
+                days = sorted({r[1] for r in keys if r[1] is not None})
+                seen = seen.where(F.col("date_year_month").isin(months)
+                                  & F.col("svc_date").isin(days))
             fresh = fresh.join(seen, ["date_year_month", "svc_date", "event_id"], "left_anti")
         (fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .sortWithinPartitions("date_year_month", "batch_id", "svc_date", "event_id")
