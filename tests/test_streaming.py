@@ -75,6 +75,22 @@ def test_daily_route_stream_equals_batch_with_late_rows(spark, small_dir, scratc
     assert rows_of(got) == rows_of(daily_route_boardings(bus, src.hour_period))
 
 
+def test_daily_route_stream_reads_through_snapshots(spark, small_dir, scratch):
+    src = Sources(spark, small_dir)
+    bus = src.bus
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    land(bus, feed, 5, [0, 1, 2])
+    jobs.stream_daily_route_boardings(spark, feed, src.hour_period, out,
+                                      max_files_per_trigger=1, compact_every=2)
+    land(bus, feed, 5, [3, 4])
+    got = jobs.stream_daily_route_boardings(spark, feed, src.hour_period, out,
+                                            max_files_per_trigger=1, compact_every=2)
+    snapshots = [n for n in os.listdir(os.path.join(out, "totals", "snapshots"))
+                 if n.startswith("through_batch=")]
+    assert len(snapshots) >= 2
+    assert rows_of(got) == rows_of(daily_route_boardings(bus, src.hour_period))
+
+
 def test_event_dedup_stream_drops_copies_across_batches(spark, small_dir, scratch):
     bus = Sources(spark, small_dir).bus
     feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")

@@ -33,7 +33,7 @@ from transitlens.plans.share import (
 from transitlens.plans.transfers import TOTALS_KEYS, totals_rows
 from transitlens.sources.schemas import BUS_MOVEMENT, SCHEMAS, TRANSFER_TABLES, ddl_schema
 from transitlens.sources.writers import path_exists
-from transitlens.streaming.changelog import ChangeLog
+from transitlens.streaming.changelog import DEFAULT_COMPACT_EVERY, ChangeLog
 
 
 def read_feed(spark: SparkSession, folder: str, schema: T.StructType,
@@ -132,11 +132,13 @@ DAILY_ROUTE_SCHEMA = ddl_schema(
 
 def stream_daily_route_boardings(spark: SparkSession, feed_dir: str, hour_period: DataFrame,
                                  out_dir: str, cal: StudyCalendar = DEFAULT_CALENDAR,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None,
+                                 compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Daily route boarding totals kept current from the stop-event feed."""
     events = read_feed(spark, feed_dir, BUS_MOVEMENT, max_files_per_trigger)
     totals = daily_route_boardings(events, hour_period, cal)
-    log = ChangeLog(_folder(out_dir, "totals"), DAILY_ROUTE_KEYS, DAILY_ROUTE_SCHEMA)
+    log = ChangeLog(_folder(out_dir, "totals"), DAILY_ROUTE_KEYS, DAILY_ROUTE_SCHEMA,
+                    compact_every)
     run_available(totals, _folder(out_dir, "_checkpoint"), sink=log.write_batch)
     return log.current(spark)
 
@@ -150,11 +152,12 @@ STATION_TOTALS_SCHEMA = ddl_schema(
 
 
 def stream_rail_station_counts(spark: SparkSession, feed_dir: str, out_dir: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Daily station totals kept current from rail count files arriving in any order."""
     rows = read_feed(spark, feed_dir, SCHEMAS["rail_ridership"], max_files_per_trigger)
     log = ChangeLog(_folder(out_dir, "totals"), ["dateday", "station", "period"],
-                    STATION_TOTALS_SCHEMA)
+                    STATION_TOTALS_SCHEMA, compact_every)
     run_available(rail_daily_station_totals(rows), _folder(out_dir, "_checkpoint"),
                   sink=log.write_batch)
     return log.current(spark)
@@ -175,7 +178,8 @@ def _transfer_feeds(spark: SparkSession, feed_root: str, max_files: int | None):
 
 def stream_transfer_totals(spark: SparkSession, feed_root: str, out_dir: str,
                            cal: StudyCalendar = DEFAULT_CALENDAR,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Monthly transfer totals kept current from the three transfer feeds.
 
     ``feed_root`` holds one folder per transfer table. The three streams are
@@ -185,7 +189,8 @@ def stream_transfer_totals(spark: SparkSession, feed_root: str, out_dir: str,
     rows = [totals_rows(feeds[k], k, cal) for k in ("b2r", "r2b", "b2b")]
     union = rows[0].unionByName(rows[1]).unionByName(rows[2])
     totals = union.groupBy(*TOTALS_KEYS).agg(F.sum("trans_count").alias("transfers"))
-    log = ChangeLog(_folder(out_dir, "totals"), TOTALS_KEYS, TRANSFER_TOTALS_SCHEMA)
+    log = ChangeLog(_folder(out_dir, "totals"), TOTALS_KEYS, TRANSFER_TOTALS_SCHEMA,
+                    compact_every)
     run_available(totals, _folder(out_dir, "_checkpoint"), sink=log.write_batch)
     return log.current(spark)
 
@@ -204,7 +209,8 @@ _BOARDING_DAY_KEYS = ["dest", "yearmo", "peak", "dateday"]
 def stream_transfer_share(spark: SparkSession, feed_root: str, station_dim: DataFrame,
                           hour_period: DataFrame, out_dir: str,
                           cal: StudyCalendar = DEFAULT_CALENDAR,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """The corrected transfer share kept current from all five fact feeds.
 
     Three streaming queries keep daily parts current: transfers per type,
@@ -228,7 +234,7 @@ def stream_transfer_share(spark: SparkSession, feed_root: str, station_dim: Data
     }
     current = {}
     for name, (df, keys, schema) in parts.items():
-        log = ChangeLog(_folder(out_dir, name), keys, schema)
+        log = ChangeLog(_folder(out_dir, name), keys, schema, compact_every)
         run_available(df, _folder(out_dir, f"_checkpoint_{name}"), sink=log.write_batch)
         current[name] = log.current(spark)
     return share_from_days(current["transfer_days"], current["rail_days"], current["bus_days"])
