@@ -1,7 +1,8 @@
 """Shared fixtures: one local Spark session and the folders of test tables.
 
 ``TEST_DATA_DIR`` names the folder holding the sf0.001, sf0.01 and sf0.1 table
-sets; it has no default.
+sets (and, optionally, ``odd``: a small set with nulls, repeated rows and
+repeated keys); it has no default.
 """
 
 from __future__ import annotations
@@ -55,6 +56,23 @@ def small_duck(small_dir):
     return con
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """The small table set with nulls, repeated rows and repeated keys, when present."""
+    folder = data_root / "odd"
+    if not folder.is_dir():
+        pytest.skip("no odd table set beside the scale-factor folders")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"create view {t} as select * from read_parquet('{odd_dir}/{t}.parquet')")
+    return con
+
+
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-")

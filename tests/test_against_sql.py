@@ -1,4 +1,4 @@
-"""Every report against its DuckDB SQL on the smallest table set.
+"""Every report against its DuckDB SQL on the smallest table set and the odd one.
 
 The SQL beside each report states what it returns independently of the Spark
 code; both must give the same multiset of rows.
@@ -33,6 +33,12 @@ def test_report_matches_sql(spark, small_dir, small_duck, name):
     assert multiset(rows) == multiset(expected)
 
 
+@pytest.mark.parametrize("name", report_sql_names())
+def test_report_matches_sql_on_odd_rows(spark, odd_dir, odd_duck, name):
+    rows = [tuple(r) for r in job(name)(spark, odd_dir).collect()]
+    assert multiset(rows) == multiset(odd_duck.execute(report_sql(name)).fetchall())
+
+
 def test_every_sql_has_a_job():
     for name in report_sql_names():
         assert job(name)
