@@ -20,6 +20,7 @@ from transitlens.plans.share import (
     transfer_share_corrected,
 )
 from transitlens.plans.transfers import transfer_tables
+from transitlens.sources import readers
 from transitlens.sources.readers import Sources
 
 from helpers import rows_of
@@ -46,6 +47,25 @@ def test_bus_filter_reaches_the_scan_and_lookup_is_broadcast(spark, small_dir):
     assert "In(period_desc, [AM Peak,PM Peak])" in text
 
 
+@pytest.mark.parametrize("stored_bytes_bound, row_bound, broadcast", [
+    (readers.BROADCAST_STORED_BYTES, readers.BROADCAST_ROW_LIMIT, True),  # small on disk
+    (0, readers.BROADCAST_ROW_LIMIT, True),                               # row count decides
+    (0, 1, False),                                                        # beyond both bounds
+])
+def test_lookup_broadcast_follows_its_size_checks(spark, small_dir, monkeypatch,
+                                                  stored_bytes_bound, row_bound, broadcast):
+    monkeypatch.setattr(readers, "BROADCAST_STORED_BYTES", stored_bytes_bound)
+    monkeypatch.setattr(readers, "BROADCAST_ROW_LIMIT", row_bound)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        src = Sources(spark, small_dir)
+        text = formatted(rail_peak_offpeak(src.rail, src.station_dim))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ("BroadcastHashJoin" in text) == broadcast
+    assert ("SortMergeJoin" in text) != broadcast
+
+
 def test_rail_month_filter_reaches_the_scan(spark, small_dir):
     src = Sources(spark, small_dir)
     text = formatted(rail_peak_offpeak(src.rail, src.station_dim))

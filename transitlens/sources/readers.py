@@ -1,8 +1,9 @@
 """Reading the source tables with declared schemas.
 
 Every reader takes a path, so the same code serves a local folder, HDFS or an
-object store. Nothing here triggers a Spark job except the size check of a
-lookup table before it is broadcast.
+object store. Nothing here triggers a Spark job except the row-count check
+before a broadcast (``broadcast_if_small``), which a lookup table small on disk
+skips.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ from transitlens.sources.schemas import LOOKUP_TABLES, SCHEMAS, TRANSFER_TABLES
 # The station, period and stop lookups hold at most a few thousand rows.
 BROADCAST_ROW_LIMIT = 200_000
 
+# A lookup table whose stored files total at most this many bytes is broadcast
+# without counting its rows: the file system's listing proves the bound, so no
+# Spark job runs. Larger tables fall back to the row count.
+BROADCAST_STORED_BYTES = 8 * 1024 * 1024
+
 # A text that never occurs in a field. Used as the CSV reader's null marker, it
 # leaves nulls to empty fields only, so a quoted empty string stays a string.
 NO_NULL_TEXT = "\u0002"
@@ -64,13 +70,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path`` (a file or a folder), from the
+    file system's metadata alone."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 class Sources:
     """The transit tables of one folder, each read with its declared schema.
 
     ``root`` holds one ``<name>.parquet`` file or folder per table. Fact tables
     are plain lazy scans, so Catalyst pushes filters and column pruning into
-    them. Lookup tables come back broadcast when their size check passes; the
-    check runs once per table and session object.
+    them. Lookup tables come back broadcast when their size check passes (their
+    stored bytes, or else their row count); the check runs once per table and
+    ``Sources`` object.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -88,7 +104,12 @@ class Sources:
         if name not in LOOKUP_TABLES:
             raise ValueError(f"{name} is not a lookup table")
         if name not in self._lookups:
-            self._lookups[name] = broadcast_if_small(self.table(name))
+            df = self.table(name)
+            if stored_bytes(self.spark, self.path(name)) <= BROADCAST_STORED_BYTES:
+                df = F.broadcast(df)
+            else:
+                df = broadcast_if_small(df, BROADCAST_ROW_LIMIT)
+            self._lookups[name] = df
         return self._lookups[name]
 
     def transfers(self, kind: str) -> DataFrame:
