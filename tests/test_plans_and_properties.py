@@ -4,7 +4,8 @@ Plans: filters reach the Parquet scan, lookups are broadcast, no Python runs in
 the reports and no report sorts. Properties: results survive repartitioning
 and a session time-zone change, doubling every count doubles unrounded
 averages, the corrected bus report equals the written one for 2019, and the
-corrected share has one row per key.
+corrected share has one row per key, and the trends agree with the corrected share in
+a year of one study month.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from transitlens.plans.share import (
     run_transfer_share_corrected,
     transfer_share,
     transfer_share_corrected,
+    transfer_share_trend,
 )
+from transitlens.plans.trends import boardings_trend
 from transitlens.plans.transfers import transfer_tables
 from transitlens.sources import readers
 from transitlens.sources.readers import Sources
@@ -122,3 +125,20 @@ def test_corrected_share_has_one_row_per_key(spark, small_dir):
     share = run_transfer_share_corrected(spark, small_dir)
     keys = ["tfr_type", "tfr_to", "yearmo", "peak"]
     assert share.count() == share.select(*keys).distinct().count()
+
+
+def test_trends_agree_with_the_corrected_share_in_a_one_month_year(spark, small_dir):
+    src = Sources(spark, small_dir)
+    args = (src.rail, src.station_dim, src.bus, src.hour_period)
+    share = transfer_share_corrected(*args, transfer_tables(src)).where("yearmo = 201910")
+    trend = transfer_share_trend(*args, transfer_tables(src)).where("base_avg_transfers is not null")
+    same_key = [trend[k].eqNullSafe(share[k]) for k in ("tfr_type", "tfr_to", "peak")]
+    joined = trend.join(share, same_key[0] & same_key[1] & same_key[2], "full_outer")
+    assert joined.where("base_avg_transfers is null or avg_transfers is null").count() == 0
+    assert joined.where("abs(base_avg_transfers - avg_transfers) > 1e-9").count() == 0
+    boardings = boardings_trend(*args).where("base_avg_boardings is not null")
+    matched = share.where("avg_boardings is not null").join(
+        boardings, (F.col("tfr_to") == F.col("dest")) & (share.peak == boardings.peak)
+        & (F.when(F.col("tfr_type") == "B2R", "rail").otherwise("bus") == F.col("mode")))
+    assert matched.count() == share.where("avg_boardings is not null").count() > 0
+    assert matched.where("abs(base_avg_boardings - avg_boardings) > 1e-9").count() == 0
