@@ -145,6 +145,13 @@ def test_transfer_share_stream_equals_corrected_report(spark, small_dir, scratch
     expected = transfer_share_corrected(src.rail, src.station_dim, src.bus, src.hour_period,
                                         transfer_tables(src))
     assert rows_of(got) == rows_of(expected)
+    tables = sorted(n for n in os.listdir(os.path.join(out, "share")) if n.startswith("through_"))
+    assert len(tables) == 2
+    # Nothing new landed: the run reads the share already committed.
+    again = jobs.stream_transfer_share(spark, root, src.station_dim, src.hour_period, out)
+    assert rows_of(again) == rows_of(expected)
+    assert sorted(n for n in os.listdir(os.path.join(out, "share"))
+                  if n.startswith("through_")) == tables
 
 
 def test_event_sink_is_idempotent_and_handles_a_hot_group_of_copies(spark, small_dir, scratch):

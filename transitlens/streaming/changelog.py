@@ -94,6 +94,11 @@ class ChangeLog:
             *self.schema.fieldNames()
         )
 
+    def last_batch(self, spark: SparkSession) -> int:
+        """The highest batch id written so far; -1 before the first batch."""
+        ids = self._ids(spark, self.changes, BATCH_COLUMN)
+        return ids[-1] if ids else -1
+
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest value of every key."""
         return self._current(spark)

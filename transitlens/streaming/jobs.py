@@ -25,6 +25,7 @@ from transitlens.plans.bus import DAILY_ROUTE_KEYS, daily_route_boardings
 from transitlens.plans.ingest import TOUCHED_DAYS_LIMIT
 from transitlens.plans.rail import rail_daily_station_totals
 from transitlens.plans.share import (
+    SHARE_SCHEMA,
     corrected_bus_days,
     corrected_rail_days,
     corrected_transfer_days,
@@ -32,7 +33,7 @@ from transitlens.plans.share import (
 )
 from transitlens.plans.transfers import TOTALS_KEYS, totals_rows
 from transitlens.sources.schemas import BUS_MOVEMENT, SCHEMAS, TRANSFER_TABLES, ddl_schema
-from transitlens.sources.writers import path_exists
+from transitlens.sources.writers import commit_table, path_exists
 from transitlens.streaming.changelog import DEFAULT_COMPACT_EVERY, ChangeLog
 
 
@@ -217,7 +218,11 @@ def stream_transfer_share(spark: SparkSession, feed_root: str, station_dim: Data
     destination, month, peak class and day, and rail and bus boardings per
     destination, month, peak class and day. The share is then computed from
     the current parts, which hold one row per key and day: small, and
-    independent of the event volume. ``feed_root`` holds one folder per table.
+    independent of the event volume. It is committed as a table named after
+    the last batch of each part (``share/through_<t>_<r>_<b>``), so readers get
+    a finished table, and a run that brought no new batches reads the one
+    already committed instead of writing it again. ``feed_root`` holds one
+    folder per table.
     """
     feeds = _transfer_feeds(spark, feed_root, max_files_per_trigger)
     rail = read_feed(spark, _folder(feed_root, "rail_ridership"), SCHEMAS["rail_ridership"],
@@ -232,9 +237,14 @@ def stream_transfer_share(spark: SparkSession, feed_root: str, station_dim: Data
         "bus_days": (corrected_bus_days(bus, hour_period, cal), _BOARDING_DAY_KEYS,
                      BOARDING_DAYS_SCHEMA),
     }
-    current = {}
+    current, versions = {}, []
     for name, (df, keys, schema) in parts.items():
         log = ChangeLog(_folder(out_dir, name), keys, schema, compact_every)
         run_available(df, _folder(out_dir, f"_checkpoint_{name}"), sink=log.write_batch)
         current[name] = log.current(spark)
-    return share_from_days(current["transfer_days"], current["rail_days"], current["bus_days"])
+        versions.append(str(log.last_batch(spark)))
+    table = _folder(out_dir, "share/through_" + "_".join(versions))
+    if not path_exists(spark, table):
+        commit_table(share_from_days(current["transfer_days"], current["rail_days"],
+                                     current["bus_days"]), table)
+    return spark.read.schema(SHARE_SCHEMA).parquet(table)
