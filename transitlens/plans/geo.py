@@ -16,6 +16,7 @@ from transitlens.plans.bus import bus_stop_peak
 from transitlens.plans.rail import rail_boardings, rail_station_peak, rail_study_rows
 from transitlens.plans.share import SHARE_KEYS, transfer_share_corrected
 from transitlens.plans.transfers import transfer_tables
+from transitlens.plans.trends import station_boardings_trend
 from transitlens.sources.readers import Sources, broadcast_if_small, read_csv
 from transitlens.sources.schemas import STATION_GEO, STATION_NAMES
 from transitlens.sources.writers import new_output_folder, write_csv
@@ -168,3 +169,21 @@ def run_station_peak_map(spark: SparkSession, source_dir: str,
     src = Sources(spark, source_dir)
     layer = station_peak_map(src.rail, src.station_dim, _directory(src))
     return _deliver_csv(spark, layer, "station_peak_map", output_dir)
+
+
+def station_recovery_map(rail: DataFrame, station_dim: DataFrame,
+                         directory: DataFrame) -> DataFrame:
+    """Per station id and peak class, average regular-weekday boardings in 2019
+    and 2021 and their ratio, with the station's names and coordinates."""
+    trend = station_boardings_trend(rail, station_dim)
+    layer = trend.select(F.col("dest").alias("id"), "peak", "base_avg_boardings",
+                         "compare_avg_boardings", "recovery")
+    return with_station_geo(layer, broadcast_if_small(directory), "id", GEO_COLUMNS)
+
+
+def run_station_recovery_map(spark: SparkSession, source_dir: str,
+                             output_dir: str | None = None) -> DataFrame:
+    """Deliver the station recovery layer as CSV with a header; return it read back."""
+    src = Sources(spark, source_dir)
+    layer = station_recovery_map(src.rail, src.station_dim, _directory(src))
+    return _deliver_csv(spark, layer, "station_recovery_map", output_dir)

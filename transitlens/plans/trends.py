@@ -24,23 +24,11 @@ from transitlens.plans.share import (
 from transitlens.sources.readers import Sources
 
 
-def boardings_trend_from_days(rail_days: DataFrame, bus_days: DataFrame,
-                              base_year: int = 2019, compare_year: int = 2021) -> DataFrame:
-    """Average daily boardings per destination and peak class in two years.
+def _yearly(days: DataFrame, mode: str, years: list[int]) -> DataFrame:
+    return study_year_totals(days, ["dest", "peak"], years).withColumn("mode", F.lit(mode))
 
-    A year's average is its total over its days with a row, the study months
-    of a year pooled. ``recovery`` is the compare-year average over the
-    base-year average, rounded half up to four places with one exact integer
-    division; it is null unless both years have boardings. One row per mode,
-    destination and peak class with boardings in either year.
-    """
-    years = [base_year, compare_year]
-    yearly = (
-        study_year_totals(rail_days, ["dest", "peak"], years).withColumn("mode", F.lit("rail"))
-        .unionByName(
-            study_year_totals(bus_days, ["dest", "peak"], years).withColumn("mode", F.lit("bus"))
-        )
-    )
+
+def _compare_years(yearly: DataFrame, base_year: int, compare_year: int) -> DataFrame:
     wide = yearly.groupBy("mode", "dest", "peak").agg(
         in_year("total", base_year).alias("_b_sum"), in_year("days", base_year).alias("_b_days"),
         in_year("total", compare_year).alias("_c_sum"),
@@ -55,6 +43,30 @@ def boardings_trend_from_days(rail_days: DataFrame, bus_days: DataFrame,
     )
 
 
+def boardings_trend_from_days(rail_days: DataFrame, bus_days: DataFrame,
+                              base_year: int = 2019, compare_year: int = 2021) -> DataFrame:
+    """Average daily boardings per destination and peak class in two years.
+
+    A year's average is its total over its days with a row, the study months
+    of a year pooled. ``recovery`` is the compare-year average over the
+    base-year average, rounded half up to four places with one exact integer
+    division; it is null unless both years have boardings. One row per mode,
+    destination and peak class with boardings in either year.
+    """
+    years = [base_year, compare_year]
+    yearly = _yearly(rail_days, "rail", years).unionByName(_yearly(bus_days, "bus", years))
+    return _compare_years(yearly, base_year, compare_year)
+
+
+def station_boardings_trend(rail: DataFrame, station_dim: DataFrame,
+                            cal: StudyCalendar = DEFAULT_CALENDAR, base_year: int = 2019,
+                            compare_year: int = 2021) -> DataFrame:
+    """The rail rows of ``boardings_trend``, read from the station counts alone."""
+    days = corrected_rail_days(rail, station_dim, cal)
+    return _compare_years(_yearly(days, "rail", [base_year, compare_year]),
+                          base_year, compare_year)
+
+
 def boardings_trend(rail: DataFrame, station_dim: DataFrame, bus: DataFrame,
                     hour_period: DataFrame, cal: StudyCalendar = DEFAULT_CALENDAR,
                     base_year: int = 2019, compare_year: int = 2021) -> DataFrame:
