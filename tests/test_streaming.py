@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from transitlens.plans.bus import daily_route_boardings
 from transitlens.plans.rail import rail_daily_station_totals
-from transitlens.plans.share import transfer_share_corrected
+from transitlens.plans.share import transfer_share_corrected, transfer_share_trend
 from transitlens.plans.transfers import transfer_tables, transfer_totals
+from transitlens.plans.trends import boardings_trend
 from transitlens.sources.readers import Sources
 from transitlens.streaming import jobs
 from transitlens.streaming.changelog import ChangeLog
@@ -152,6 +153,12 @@ def test_transfer_share_stream_equals_corrected_report(spark, small_dir, scratch
     assert rows_of(again) == rows_of(expected)
     assert sorted(n for n in os.listdir(os.path.join(out, "share"))
                   if n.startswith("through_")) == tables
+    # The trends come from the same parts: no part stream counts anything twice.
+    trends = jobs.stream_trends(spark, root, src.station_dim, src.hour_period, out)
+    args = (src.rail, src.station_dim, src.bus, src.hour_period)
+    assert rows_of(trends["share_trend"]) == rows_of(
+        transfer_share_trend(*args, transfer_tables(src)))
+    assert rows_of(trends["boardings_trend"]) == rows_of(boardings_trend(*args))
 
 
 def test_event_sink_is_idempotent_and_handles_a_hot_group_of_copies(spark, small_dir, scratch):

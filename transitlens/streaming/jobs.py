@@ -30,7 +30,9 @@ from transitlens.plans.share import (
     corrected_rail_days,
     corrected_transfer_days,
     share_from_days,
+    share_trend_from_days,
 )
+from transitlens.plans.trends import boardings_trend_from_days
 from transitlens.plans.transfers import TOTALS_KEYS, totals_rows
 from transitlens.sources.schemas import BUS_MOVEMENT, SCHEMAS, TRANSFER_TABLES, ddl_schema
 from transitlens.sources.writers import commit_table, path_exists
@@ -207,22 +209,16 @@ _TRANSFER_DAY_KEYS = ["tfr_type", "mode", "tfr_to", "yearmo", "peak", "dateday"]
 _BOARDING_DAY_KEYS = ["dest", "yearmo", "peak", "dateday"]
 
 
-def stream_transfer_share(spark: SparkSession, feed_root: str, station_dim: DataFrame,
-                          hour_period: DataFrame, out_dir: str,
-                          cal: StudyCalendar = DEFAULT_CALENDAR,
-                          max_files_per_trigger: int | None = None,
-                          compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
-    """The corrected transfer share kept current from all five fact feeds.
+def _stream_share_parts(spark: SparkSession, feed_root: str, station_dim: DataFrame,
+                        hour_period: DataFrame, out_dir: str, cal: StudyCalendar,
+                        max_files_per_trigger: int | None,
+                        compact_every: int) -> tuple[dict[str, DataFrame], str]:
+    """Run the three daily-part streams over what the feeds hold now.
 
-    Three streaming queries keep daily parts current: transfers per type,
-    destination, month, peak class and day, and rail and bus boardings per
-    destination, month, peak class and day. The share is then computed from
-    the current parts, which hold one row per key and day: small, and
-    independent of the event volume. It is committed as a table named after
-    the last batch of each part (``share/through_<t>_<r>_<b>``), so readers get
-    a finished table, and a run that brought no new batches reads the one
-    already committed instead of writing it again. ``feed_root`` holds one
-    folder per table.
+    Returns the current parts (transfers per type, destination, month, peak
+    class and day; rail and bus boardings per destination, month, peak class
+    and day) and a version tag made of the last batch id of each part, which
+    changes exactly when some part received a new batch.
     """
     feeds = _transfer_feeds(spark, feed_root, max_files_per_trigger)
     rail = read_feed(spark, _folder(feed_root, "rail_ridership"), SCHEMAS["rail_ridership"],
@@ -243,8 +239,57 @@ def stream_transfer_share(spark: SparkSession, feed_root: str, station_dim: Data
         run_available(df, _folder(out_dir, f"_checkpoint_{name}"), sink=log.write_batch)
         current[name] = log.current(spark)
         versions.append(str(log.last_batch(spark)))
-    table = _folder(out_dir, "share/through_" + "_".join(versions))
+    return current, "_".join(versions)
+
+
+def _committed_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Commit ``df`` at ``table`` unless that version is committed already; read it back."""
     if not path_exists(spark, table):
-        commit_table(share_from_days(current["transfer_days"], current["rail_days"],
-                                     current["bus_days"]), table)
-    return spark.read.schema(SHARE_SCHEMA).parquet(table)
+        commit_table(df, table)
+    return spark.read.schema(df.schema).parquet(table)
+
+
+def stream_transfer_share(spark: SparkSession, feed_root: str, station_dim: DataFrame,
+                          hour_period: DataFrame, out_dir: str,
+                          cal: StudyCalendar = DEFAULT_CALENDAR,
+                          max_files_per_trigger: int | None = None,
+                          compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
+    """The corrected transfer share kept current from all five fact feeds.
+
+    Three streaming queries keep daily parts current (see
+    ``_stream_share_parts``). The share is then computed from the current
+    parts, which hold one row per key and day: small, and independent of the
+    event volume. It is committed as a table named after the last batch of
+    each part (``share/through_<t>_<r>_<b>``), so readers get a finished table,
+    and a run that brought no new batches reads the one already committed
+    instead of writing it again. ``feed_root`` holds one folder per table.
+    """
+    current, version = _stream_share_parts(spark, feed_root, station_dim, hour_period, out_dir,
+                                           cal, max_files_per_trigger, compact_every)
+    share = share_from_days(current["transfer_days"], current["rail_days"], current["bus_days"])
+    return _committed_version(spark, share.select(*SHARE_SCHEMA.fieldNames()),
+                              _folder(out_dir, f"share/through_{version}"))
+
+
+def stream_trends(spark: SparkSession, feed_root: str, station_dim: DataFrame,
+                  hour_period: DataFrame, out_dir: str, cal: StudyCalendar = DEFAULT_CALENDAR,
+                  base_year: int = 2019, compare_year: int = 2021,
+                  max_files_per_trigger: int | None = None,
+                  compact_every: int = DEFAULT_COMPACT_EVERY) -> dict[str, DataFrame]:
+    """The share and boardings trends kept current from the same daily parts.
+
+    Runs the part streams of ``stream_transfer_share`` (sharing its folders and
+    checkpoints when given the same ``out_dir``, so no part is counted twice)
+    and commits ``share_trend`` and ``boardings_trend`` tables per version of
+    the parts and pair of years. Returns both tables by name.
+    """
+    current, version = _stream_share_parts(spark, feed_root, station_dim, hour_period, out_dir,
+                                           cal, max_files_per_trigger, compact_every)
+    t, r, b = current["transfer_days"], current["rail_days"], current["bus_days"]
+    trends = {
+        "share_trend": share_trend_from_days(t, r, b, base_year, compare_year),
+        "boardings_trend": boardings_trend_from_days(r, b, base_year, compare_year),
+    }
+    tag = f"{base_year}_{compare_year}_through_{version}"
+    return {name: _committed_version(spark, df, _folder(out_dir, f"{name}/{tag}"))
+            for name, df in trends.items()}
