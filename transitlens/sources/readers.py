@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlens.sources.schemas import LOOKUP_TABLES, SCHEMAS, TRANSFER_TABLES
+from transitlens.sources.writers import stored_bytes
 
 # A lookup is broadcast to every task only when it holds at most this many rows.
 # The station, period and stop lookups hold at most a few thousand rows.
@@ -70,15 +71,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files under ``path`` (a file or a folder), from the
-    file system's metadata alone."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(jpath).getLength())
-
-
 class Sources:
     """The transit tables of one folder, each read with its declared schema.
 
