@@ -240,3 +240,15 @@ def test_boardings_trend_keeps_modes_apart_and_counts_null_days(spark):
         ("bus", "A1", "Off Peak", None, 3.0, None),
         ("bus", "B7", "Peak", 3.0, 1.0, 0.3333),
     ])
+
+
+def test_boardings_trend_counts_a_day_once_under_two_month_labels(spark):
+    side_schema = ddl_schema("dest string, yearmo int, peak string, dateday date, day_sum bigint")
+    rail = spark.createDataFrame([
+        ("S1", 201910, "Peak", d("2019-10-02"), 10),
+        ("S1", 201911, "Peak", d("2019-10-02"), 20),   # the same day under another month label
+        ("S1", 202110, "Peak", d("2021-10-05"), 15),
+    ], side_schema)
+    bus = spark.createDataFrame([], side_schema)
+    got = rows_of(boardings_trend_from_days(rail, bus))
+    assert got == rows_of_list([("rail", "S1", "Peak", 30.0, 15.0, 0.5)])

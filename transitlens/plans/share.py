@@ -198,14 +198,16 @@ TREND_PLACES = 4
 
 def study_year_totals(days: DataFrame, keys: list[str], years: list[int]) -> DataFrame:
     """Daily parts pooled by calendar year: per key and year, the total and the
-    number of days with a row (each part holds one row per key and day).
+    number of distinct days with a row.
 
+    A day is counted once even if the feed files it under two month labels.
     Only the given years are kept; the filter is on ``yearmo``, a column of
-    every source table, so it reaches the scans.
+    every source table, so it reaches the scans. The parts hold one row per
+    key and day, so the distinct count runs over small aggregates.
     """
     year = F.floor(F.col("yearmo") / 100).cast("int")
     return days.where(year.isin(years)).groupBy(*keys, year.alias("year")).agg(
-        F.sum("day_sum").alias("total"), F.count(F.lit(1)).alias("days")
+        F.sum("day_sum").alias("total"), F.count_distinct("dateday").alias("days")
     )
 
 
