@@ -16,7 +16,7 @@ from transitlens.plans.bus import bus_stop_peak
 from transitlens.plans.rail import rail_boardings, rail_station_peak, rail_study_rows
 from transitlens.plans.share import SHARE_KEYS, transfer_share_corrected
 from transitlens.plans.transfers import transfer_tables
-from transitlens.plans.trends import station_boardings_trend
+from transitlens.plans.trends import station_boardings_trend, stop_boardings_trend
 from transitlens.sources.readers import Sources, broadcast_if_small, read_csv
 from transitlens.sources.schemas import STATION_GEO, STATION_NAMES
 from transitlens.sources.writers import new_output_folder, write_csv
@@ -187,3 +187,17 @@ def run_station_recovery_map(spark: SparkSession, source_dir: str,
     src = Sources(spark, source_dir)
     layer = station_recovery_map(src.rail, src.station_dim, _directory(src))
     return _deliver_csv(spark, layer, "station_recovery_map", output_dir)
+
+
+def stop_recovery_map(bus: DataFrame, hour_period: DataFrame, stop_geo: DataFrame) -> DataFrame:
+    """Per stop id and peak class, average regular-weekday ons in 2019 and 2021
+    and their ratio, with the stop's coordinates (null when it has none)."""
+    return with_stop_geo(stop_boardings_trend(bus, hour_period), stop_geo, "reg_id")
+
+
+def run_stop_recovery_map(spark: SparkSession, source_dir: str,
+                          output_dir: str | None = None) -> DataFrame:
+    """Deliver the stop recovery layer as CSV with a header; return it read back."""
+    src = Sources(spark, source_dir)
+    layer = stop_recovery_map(src.bus, src.hour_period, src.lookup("stop_geo"))
+    return _deliver_csv(spark, layer, "stop_recovery_map", output_dir)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.functions.calendar import DEFAULT_CALENDAR, StudyCalendar
-from transitlens.functions.expressions import ratio, rounded_ratio
+from transitlens.functions.expressions import peak_class, ratio, rounded_ratio
+from transitlens.operators.joins import with_period
+from transitlens.plans.bus import in_bus_window
 from transitlens.plans.share import (
     TREND_PLACES,
     corrected_bus_days,
@@ -77,6 +79,27 @@ def boardings_trend(rail: DataFrame, station_dim: DataFrame, bus: DataFrame,
     )
 
 
+def stop_boardings_trend(bus: DataFrame, hour_period: DataFrame,
+                         cal: StudyCalendar = DEFAULT_CALENDAR, base_year: int = 2019,
+                         compare_year: int = 2021) -> DataFrame:
+    """Per bus stop and peak class, average regular-weekday ons in two years and
+    their ratio, as ``boardings_trend`` does for routes.
+
+    Ons are first totalled per stop, month, peak class and service day (a
+    map-side combined aggregate, so a busy stop is split by day before any
+    shuffle of its rows), then pooled by year.
+    """
+    rows = with_period(in_bus_window(bus, cal, corrected=True), hour_period)
+    days = rows.groupBy(
+        F.col("place_id").alias("dest"), F.col("date_year_month").alias("yearmo"),
+        peak_class("period").alias("peak"), F.col("svc_date").alias("dateday"),
+    ).agg(F.sum("ons").alias("day_sum"))
+    trend = _compare_years(_yearly(days, "bus", [base_year, compare_year]),
+                           base_year, compare_year)
+    return trend.select(F.col("dest").alias("reg_id"), "peak", "base_avg_boardings",
+                        "compare_avg_boardings", "recovery")
+
+
 def run_boardings_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each station's and route's weekday boardings in 2019 and 2021, and their ratio."""
     src = Sources(spark, source_dir)
