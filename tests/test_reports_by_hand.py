@@ -19,7 +19,7 @@ from transitlens.plans.share import (
     transfer_share,
     transfer_share_corrected,
 )
-from transitlens.plans.trends import boardings_trend_from_days
+from transitlens.plans.trends import boardings_trend_from_days, stop_boardings_trend
 from transitlens.sources.schemas import ddl_schema
 from transitlens.plans.transfers import transfer_totals
 
@@ -252,3 +252,22 @@ def test_boardings_trend_counts_a_day_once_under_two_month_labels(spark):
     bus = spark.createDataFrame([], side_schema)
     got = rows_of(boardings_trend_from_days(rail, bus))
     assert got == rows_of_list([("rail", "S1", "Peak", 30.0, 15.0, 0.5)])
+
+
+def test_stop_trend_keeps_regular_weekdays_of_the_window(spark, hours):
+    rows = [
+        bus_row("2019-10-02", 7, 4),
+        bus_row("2019-10-03", 8, 6),
+        bus_row("2021-09-07", 16, 3),
+        bus_row("2021-09-08", 3, 7),                       # an hour with no period: Off Peak
+        bus_row("2021-09-11", 7, 100, service="Saturday"),
+        bus_row("2021-09-06", 7, 50, holiday="Yes"),
+        {**bus_row("2019-10-02", 12, 9), "place_id": 8},
+        {**bus_row("2019-10-01", 7, 100), "place_id": 8},  # before the 2019 window
+    ]
+    got = rows_of(stop_boardings_trend(table(spark, "bus_movement", rows), hours))
+    assert got == rows_of_list([
+        (7, "Peak", 5.0, 3.0, 0.6),
+        (7, "Off Peak", None, 7.0, None),
+        (8, "Off Peak", 9.0, None, None),
+    ])
