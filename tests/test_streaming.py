@@ -63,6 +63,19 @@ def test_change_log_compacts_into_snapshots(spark, scratch):
         spark.createDataFrame([("a", 2), ("b", 3), ("c", 1), (None, 7)], schema))
 
 
+def test_change_log_ignores_an_interrupted_snapshot(spark, scratch):
+    schema = ddl_schema("k string, v bigint")
+    path = os.path.join(scratch, "log")
+    log = ChangeLog(path, ["k"], schema, compact_every=2)
+    log.write_batch(spark.createDataFrame([("a", 1)], schema), 0)
+    # A stop during a snapshot commit leaves only its staging folder behind.
+    spark.createDataFrame([("a", 999)], schema).write.parquet(
+        os.path.join(path, "snapshots", "_staging", "through_batch=1-left"))
+    assert rows_of(log.current(spark)) == rows_of(spark.createDataFrame([("a", 1)], schema))
+    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    assert rows_of(log.current(spark)) == rows_of(spark.createDataFrame([("a", 2)], schema))
+
+
 def test_daily_route_stream_equals_batch_with_late_rows(spark, small_dir, scratch):
     src = Sources(spark, small_dir)
     bus = src.bus
