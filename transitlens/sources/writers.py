@@ -59,13 +59,14 @@ def write_csv(df: DataFrame, path: str, *, upper_header: bool = False) -> None:
     and nulls are empty fields; the header holds the column names, upper-cased
     on request. Each line is formatted by Spark expressions and written as the
     single column of a CSV whose separator never occurs, so the writer adds no
-    quoting of its own. One file per partition, written in parallel.
+    quoting of its own. One file per partition, written in parallel. ``path``
+    must not exist yet.
     """
     names = [c.upper() if upper_header else c for c in df.columns]
     line = F.concat_ws(",", *[_csv_field(f) for f in df.schema.fields])
     (
         df.select(line.alias(",".join(names)))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("sep", "\u0001")
         .option("quote", "\u0000")
