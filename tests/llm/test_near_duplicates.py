@@ -10,7 +10,8 @@ import xxhash
 
 from transitlens.llm import linking
 from transitlens.llm.linking import components
-from transitlens.llm.simhash import _near_in_group, fingerprint, link_near_duplicates, near_links
+from transitlens.llm.simhash import (
+    _near_in_group, fingerprint, keep_one_of_each_group, link_near_duplicates, near_links)
 
 
 def smallest_reachable(nodes, links):
@@ -107,3 +108,5 @@ def test_documents(documents):
     assert len(got) == len(rows)
     assert set(got) == {(9, 4), (4, 4), (5, 4), (6, 6), (7, 3), (3, 3), (None, 3)}
     assert link_near_duplicates(documents(rows).where("false")).count() == 0
+    kept = keep_one_of_each_group(documents(rows + [(3, ""), (4, " ".join(base))])).collect()
+    assert sorted(r["doc_id"] for r in kept) == [3, 4, 6]

@@ -158,25 +158,42 @@ def near_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def link_near_duplicates(
     docs: DataFrame, *, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (signed) and ``component_id`` of every row.
+    """``doc_id``, ``fingerprint`` (signed), ``component_id``, ``text_hash`` and
+    ``first`` of every row.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     a component is all that links reach, named by its smallest ``doc_id``. Texts
     that are null, empty or blank have fingerprint zero and are linked like any
     other. Repeated rows share a component. Rows with a null ``doc_id`` are
-    linked too; a component of such rows alone has a null id.
+    linked too; a component of such rows alone has a null id. ``first`` marks the
+    document with the smallest id, and among its texts that with the least hash.
     """
-    marked = docs.select("doc_id", fingerprints(F.col("text"), width).alias("fingerprint")).checkpoint()
-    codes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    marked = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"),
+        fingerprints(F.col("text"), width).alias("fingerprint")).checkpoint()
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    codes = marked.groupBy("fingerprint").agg(F.min(row).alias("least")).checkpoint()
     found = components(near_links(codes, max_bits))
     rooted = codes.join(found, codes["fingerprint"] == found["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    by_code = rooted.join(named, "root").select("fingerprint", "component_id")
-    return marked.join(by_code, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    named = rooted.groupBy("root").agg(F.min("least").alias("component"))
+    by_code = rooted.join(named, "root").select("fingerprint", "component")
+    return marked.join(by_code, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("component.doc_id").alias("component_id"), "text_hash",
+        (F.col("doc_id").eqNullSafe(F.col("component.doc_id"))
+         & (F.col("text_hash") == F.col("component.text_hash"))).alias("first"))
+
+
+def keep_one_of_each_group(docs: DataFrame, **options: int) -> DataFrame:
+    """The rows of ``docs`` that come first in their component, each once."""
+    first = link_near_duplicates(docs, **options).where("first").select(
+        F.struct("doc_id", "text_hash").alias("kept_row")).distinct()
+    keyed = docs.withColumn("kept_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return keyed.join(first, "kept_row", "left_semi").dropDuplicates(["kept_row"]).select(*docs.columns)
 
 
 def run_link_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and near-duplicate component."""
     found = link_near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        "component_id")
