@@ -293,12 +293,17 @@ def run_combined_boardings(spark: SparkSession, source_dir: str) -> DataFrame:
     return combined_boardings(src.rail, src.station_dim, src.bus, src.hour_period)
 
 
+def share_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share report as written, computed when read; nothing is stored."""
+    return transfer_share(*_inputs(spark, source_dir))
+
+
 def run_transfer_share(spark: SparkSession, source_dir: str,
                        output_dir: str | None = None) -> DataFrame:
     """The share report as written: committed as a table, delivered beside it
     as a CSV folder with a header, and returned as written."""
     out = output_dir or new_output_folder(spark, "transfer_share")
-    table = publish(transfer_share(*_inputs(spark, source_dir)), f"{out}/table")
+    table = publish(share_report(spark, source_dir), f"{out}/table")
     write_csv(table, f"{out}/csv")
     return table
 
