@@ -16,7 +16,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["bus_movement", "rail_ridership", "xfers_b2r", "xfers_r2b", "xfers_b2b", "pax_load",
-          "sched_stops", "station_dim", "hour_period", "station_geo", "station_names", "stop_geo"]
+          "sched_stops", "station_dim", "hour_period", "station_geo", "station_names", "stop_geo",
+          "xfers_r2r", "station_lines"]
 
 
 @pytest.fixture(scope="session")

@@ -61,7 +61,8 @@ def test_csv_write_and_read_back(spark, scratch):
 def test_csv_keeps_nulls_and_quotes(spark, scratch):
     # Made-up names with an embedded quote, a missing value and an empty one.
     df = spark.createDataFrame([("MSTN_001", 'The "Hub"'), ("MSTN_002", None), ("MSTN_003", ""),
-                                (None, "Alpha")], STATION_NAMES)
+                                (None, "Alpha"), ("MSTN_004", "Two\nlines, \"both\" kept "),
+                                ("MSTN_005", " Old\r\nfeed")], STATION_NAMES)
     out = os.path.join(scratch, "names")
     write_csv(df, out)
     assert rows_of(read_csv(spark, out, STATION_NAMES)) == rows_of(df)
@@ -95,6 +96,25 @@ def test_report_build_resumes(spark, small_dir, scratch):
     assert set(first) == {"rail_station_peak", "bus_stop_peak", "transfer_share", "transfer_totals"}
 
 
+def test_report_build_completes_over_an_unmarked_leftover(spark, small_dir, scratch):
+    first = {r.report: r.row_count for r in build_report_tables(spark, small_dir, scratch).collect()}
+    marker = Path(scratch) / "transfer_totals" / "_SUCCESS"
+    marker.rename(marker.parent / "_gone")  # as a copy that stopped half way leaves it
+    again = {r.report: r.row_count for r in build_report_tables(spark, small_dir, scratch).collect()}
+    assert again == first and marker.exists()
+
+
+def test_an_empty_delivery_empties_its_month_alone(spark, small_dir, scratch):
+    rail = Sources(spark, small_dir).rail
+    target = os.path.join(scratch, "rail")
+    write_parquet(rail, target, partition_by=["yearmo"])
+    before = {r.yearmo: r.row_count for r in month_row_counts(spark, target).collect()}
+    month = min(before)
+    replace_month(rail.where("false"), target, month)
+    after = {r.yearmo: r.row_count for r in month_row_counts(spark, target).collect()}
+    assert after == {m: n for m, n in before.items() if m != month}
+
+
 def test_replace_month_touches_one_month(spark, small_dir, scratch):
     rail = Sources(spark, small_dir).rail
     target = os.path.join(scratch, "rail")

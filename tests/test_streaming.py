@@ -118,16 +118,20 @@ def test_event_dedup_stream_drops_copies_across_batches(spark, small_dir, scratc
     assert rows_of(got) == rows_of(bus.distinct())
 
 
-def test_event_dedup_stream_without_the_day_prefilter(spark, small_dir, scratch, monkeypatch):
-    # A cap of one month-day pair sends every batch down the whole-table anti join.
-    monkeypatch.setattr(jobs, "TOUCHED_DAYS_LIMIT", 1)
-    bus = Sources(spark, small_dir).bus
+def test_event_dedup_hashes_and_never_sorts_for_it(spark, small_dir):
+    plan = Sources(spark, small_dir).bus.distinct()._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_streams_leave_a_finished_table_also_after_a_restart(spark, small_dir, scratch):
+    src = Sources(spark, small_dir)
     feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
-    land(bus, feed, 2, [0, 1])
-    jobs.stream_bus_event_dedup(spark, feed, out)
-    land(bus, feed, 1, [0])
-    got = jobs.stream_bus_event_dedup(spark, feed, out)
-    assert rows_of(got) == rows_of(bus.distinct())
+    for part in (0, 1):
+        land(src.rail, feed, 2, [part])
+        jobs.stream_rail_station_counts(spark, feed, out)
+    through = [int(n[8:]) for n in os.listdir(os.path.join(out, "table")) if n.startswith("through_")]
+    finished = spark.read.parquet(os.path.join(out, "table", f"through_{max(through)}"))
+    assert rows_of(finished) == rows_of(rail_daily_station_totals(src.rail).select(*finished.columns))
 
 
 def test_rail_and_transfer_streams_equal_batch(spark, small_dir, scratch):

@@ -1,60 +1,10 @@
-"""Grouped totals and per-day averages.
-
-The core measure of every report is a *per-day average*: a group's total
-divided by the number of distinct days on which that group has rows. This is
-not ``avg()``: a row with a null count adds nothing to the total but its day
-still counts. Totals and day counts are kept as exact integers so a later
-ratio of two averages is computed with one exact division.
-
-Spark plans ``count_distinct`` as a two-level aggregate on (keys, day), so a
-hot key holding a large share of the rows is split by day before the final
-shuffle; sums are combined map-side.
-"""
+"""Counts of keys, present, missing and distinct."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.functions.expressions import ratio
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def total(df: DataFrame, keys: list, value: str, name: str | None = None) -> DataFrame:
-    """Sum of ``value`` per group; null keys form groups, all-null sums are null."""
-    return df.groupBy(*keys).agg(F.sum(value).alias(name or value))
-
-
-def per_day(
-    df: DataFrame,
-    keys: list,
-    day: str,
-    measures: dict[str, Column],
-    *,
-    days_name: str = "_days",
-    sums_prefix: str = "_sum_",
-) -> DataFrame:
-    """Totals of each measure and the distinct-day count of each group.
-
-    Returns the keys, ``{sums_prefix}{name}`` totals and ``days_name``; use
-    ``averages`` to turn them into per-day averages.
-    """
-    aggs = [F.sum(expr).alias(f"{sums_prefix}{name}") for name, expr in measures.items()]
-    aggs.append(F.count_distinct(_col(day)).alias(days_name))
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def averages(
-    df: DataFrame, names: list[str], *, days_name: str = "_days", sums_prefix: str = "_sum_"
-) -> DataFrame:
-    """Add ``name = total / days`` (unrounded double) for each measure."""
-    return df.withColumns(
-        {n: ratio(F.col(f"{sums_prefix}{n}"), F.col(days_name)) for n in names}
-    )
-
 
 def count_keyed(df: DataFrame, by: str, key: str, name: str = "keyed_rows") -> DataFrame:
     """Rows with a non-null ``key`` per ``by``; groups without one do not appear."""

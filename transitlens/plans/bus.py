@@ -43,6 +43,20 @@ def in_bus_window(bus: DataFrame, cal: StudyCalendar = DEFAULT_CALENDAR, *,
     )
 
 
+def in_window_months(bus: DataFrame, cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Rows labelled with a month of the bus study window.
+
+    For tables partitioned by month whose labels are known to match the service
+    days, such as the clean rows of ``validate_bus_movement``: only the window's
+    partitions are then opened. Raw feeds are filtered by day alone, because their
+    labels may be wrong.
+    """
+    months = [y * 100 + m for first, last in cal.bus_ranges
+              for y in range(first.year, last.year + 1) for m in range(1, 13)
+              if (first.year, first.month) <= (y, m) <= (last.year, last.month)]
+    return bus.where(F.col("date_year_month").isin(sorted(set(months))))
+
+
 def bus_events_with_period(bus: DataFrame, hour_period: DataFrame,
                            cal: StudyCalendar = DEFAULT_CALENDAR, *,
                            corrected: bool = False) -> DataFrame:
@@ -67,6 +81,16 @@ def _stop_averages(rows: DataFrame, keys: list[str]) -> DataFrame:
     })
 
 
+def stop_period_averages(bus: DataFrame, hour_period: DataFrame,
+                         cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Average regular-weekday AM and PM Peak ons and offs per stop and month, over
+    all events of the stop whatever their route, sequence or name: a period's
+    totals over the days on which the stop has events in it."""
+    rows = with_period(in_bus_window(bus, cal, corrected=True), hour_period).where(is_peak("period"))
+    return _stop_averages(rows, ["date_year_month", "period", "place_id"]).select(
+        "date_year_month", "period", "reg_id", "avg_boardings", "avg_alightings")
+
+
 def bus_stop_all_periods(bus: DataFrame, hour_period: DataFrame,
                          cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """Average ons and offs per stop, pattern, sequence and every service period,
@@ -169,7 +193,8 @@ def busiest_stops_top_k(bus: DataFrame, hour_period: DataFrame, k: int = 10,
                         cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """The k busiest stops per month by average regular-weekday peak boardings.
 
-    Ranks with ties (SQL ``RANK``), so ties at the boundary are all kept. The
+    Ranks with ties (SQL ``RANK``), so ties at the boundary are all kept; totals
+    count as equal up to nine places, as sums of fractions differ beyond. The
     window partitions by month over one row per stop, whose count is bounded by
     the stop network, not by the event volume.
     """
@@ -177,10 +202,41 @@ def busiest_stops_top_k(bus: DataFrame, hour_period: DataFrame, k: int = 10,
     per_stop = report.groupBy("date_year_month", "reg_id").agg(
         F.sum("avg_boardings").alias("peak_boardings")
     ).where(F.col("peak_boardings").isNotNull())
-    w = Window.partitionBy("date_year_month").orderBy(F.col("peak_boardings").desc())
+    w = Window.partitionBy("date_year_month").orderBy(
+        F.round("peak_boardings", 9).desc())
     return per_stop.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
 
 
+def route_load_profile(bus: DataFrame, hour_period: DataFrame,
+                       cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Average passengers aboard along each route pattern in the weekday peaks.
+
+    The load on leaving a stop is what has boarded less what has alighted up to
+    it, all trips of a day together. Sequences are reduced to totals before the
+    running sum, so a pattern's window holds one row per stop. ``fullest`` marks
+    the stops after which the load is largest, compared as exact totals.
+    """
+    pattern = ["date_year_month", "period", "route_id"]
+    rows = with_period(in_bus_window(bus, cal, corrected=True), hour_period).where(
+        is_peak("period") & F.col("route_id").isNotNull() & F.col("i_stop_sequence").isNotNull())
+    days = rows.groupBy(*pattern).agg(F.count_distinct("svc_date").alias("days"))
+    stops = rows.groupBy(*pattern, "i_stop_sequence").agg(
+        F.coalesce(F.sum("ons"), F.lit(0)).alias("ons"), F.coalesce(F.sum("offs"), F.lit(0)).alias("offs"),
+        F.mode("place_id", True).alias("reg_id"))
+    along = Window.partitionBy(*pattern).orderBy("i_stop_sequence").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    loads = stops.withColumn("load", F.sum(F.col("ons") - F.col("offs")).over(along))
+    most = F.max("load").over(Window.partitionBy(*pattern))
+    return loads.withColumn("fullest", F.col("load") == most).join(days, pattern).select(
+        *pattern, "i_stop_sequence", "reg_id", ratio("ons", "days").alias("avg_boardings"),
+        ratio("offs", "days").alias("avg_alightings"), ratio("load", "days").alias("avg_load"), "fullest")
+
+
+def run_route_load_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return route_load_profile(src.bus, src.hour_period)
+
+
 def route_null_days(bus: DataFrame) -> DataFrame:
     """Per service day, events missing a route code, to justify excluded days."""
     agg = bus.groupBy("svc_date").agg(

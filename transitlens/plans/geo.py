@@ -6,16 +6,17 @@ never by name: the two station lookups spell many names differently.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.functions.calendar import is_peak
 from transitlens.functions.expressions import rounded_ratio
 from transitlens.operators.joins import with_station_geo, with_station_id, with_stop_geo
-from transitlens.plans.bus import bus_stop_peak
+from transitlens.plans.bus import bus_stop_peak, stop_period_averages
 from transitlens.plans.rail import rail_boardings, rail_station_peak, rail_study_rows
-from transitlens.plans.share import SHARE_KEYS, transfer_share_corrected
-from transitlens.plans.transfers import transfer_tables
+from transitlens.plans.share import SHARE_KEYS, station_transfer_share
 from transitlens.plans.trends import station_boardings_trend, stop_boardings_trend
 from transitlens.sources.readers import Sources, broadcast_if_small, read_csv
 from transitlens.sources.schemas import STATION_GEO, STATION_NAMES
@@ -91,9 +92,7 @@ def run_bus_stop_peak_geo(spark: SparkSession, source_dir: str,
 
 def run_transfer_share_station_geo(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    share = transfer_share_corrected(
-        src.rail, src.station_dim, src.bus, src.hour_period, transfer_tables(src)
-    )
+    share = station_transfer_share(src.rail, src.station_dim, src.transfers("b2r"))
     return transfer_share_station_geo(share, _directory(src)).select(
         *[k for k in SHARE_KEYS if k != "tfr_type"], "avg_transfers", "avg_boardings",
         "tfr_share", *GEO_COLUMNS,
@@ -129,15 +128,49 @@ def _am_pm(col: str, period_col: str = "period") -> list:
 
 
 def stop_peak_map(bus: DataFrame, hour_period: DataFrame, stop_geo: DataFrame) -> DataFrame:
-    """Average regular-weekday AM and PM Peak ons and offs per stop and month,
-    added up over the stop's patterns, sequences and name spellings, with the
-    stop's coordinates (null when it has none)."""
-    report = bus_stop_peak(bus, hour_period, corrected=True)
-    per_stop = report.groupBy("date_year_month", "reg_id").agg(
+    """Average regular-weekday AM and PM Peak ons and offs per stop and month, with
+    the stop's coordinates (null when it has none)."""
+    per_stop = stop_period_averages(bus, hour_period).groupBy("date_year_month", "reg_id").agg(
         *_am_pm("avg_boardings"), *_am_pm("avg_alightings"))
     return with_stop_geo(per_stop, stop_geo, "reg_id")
 
 
+EARTH_RADIUS_M = 6_371_000
+WALKING_DISTANCE_M = 400
+
+
+def stops_near_stations(station_geo: DataFrame, stop_geo: DataFrame,
+                        metres: float = WALKING_DISTANCE_M) -> DataFrame:
+    """Stations and the stops within walking distance, by great circle.
+
+    Both are sorted into bands of latitude as wide as the distance, and a station
+    meets only the stops of its own band and the two beside it.
+    """
+    degrees = math.degrees(metres / EARTH_RADIUS_M)
+    stations = station_geo.select(
+        "mstn_id", F.radians("x_coord").alias("_x1"), F.radians("y_coord").alias("_y1"),
+        F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)),
+                              lambda i: F.floor(F.col("y_coord") / degrees) + i)).alias("_band"))
+    stops = stop_geo.select(
+        "reg_id", F.radians("x_coord").alias("_x2"), F.radians("y_coord").alias("_y2"),
+        F.floor(F.col("y_coord") / degrees).alias("_band"))
+    half = F.pow(F.sin((F.col("_y2") - F.col("_y1")) / 2), 2) + F.cos("_y1") * F.cos("_y2") * F.pow(
+        F.sin((F.col("_x2") - F.col("_x1")) / 2), 2)
+    distance = 2 * EARTH_RADIUS_M * F.asin(F.sqrt(half))
+    return stations.join(stops, "_band").select("mstn_id", "reg_id", distance.alias("distance_m")).where(
+        F.col("distance_m") <= metres)
+
+
+def run_station_feeder_stops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bus stops within walking distance of each rail station, with their average
+    weekday peak boardings per month."""
+    src = Sources(spark, source_dir)
+    near = stops_near_stations(src.table("station_geo"), src.table("stop_geo"))
+    boardings = stop_period_averages(src.bus, src.hour_period).drop("avg_alightings")
+    return boardings.join(broadcast_if_small(near), "reg_id").select(
+        "mstn_id", "reg_id", "date_year_month", "period", "distance_m", "avg_boardings")
+
+
 def station_peak_map(rail: DataFrame, station_dim: DataFrame, directory: DataFrame) -> DataFrame:
     """Average regular-weekday AM and PM Peak boardings and alightings per station
     id and month over every name that maps to the id, rounded half up to two

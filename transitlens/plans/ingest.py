@@ -62,8 +62,11 @@ def clean_bus_movement(bus: DataFrame, target: str) -> DataFrame:
 
     Distinct over every column: copies merge in the map-side partial
     aggregate, so a row repeated many times costs one row of shuffle per task.
+    Rows are then rebalanced by month, so each task writes one month's files and
+    a large month is split over several tasks.
     """
-    rows = bus.distinct().sortWithinPartitions("date_year_month", "svc_date")
+    rows = bus.distinct().hint("rebalance", "date_year_month").sortWithinPartitions(
+        "date_year_month", "svc_date")
     write_parquet(rows, target, partition_by=["date_year_month"])
     spark = bus.sparkSession
     return read_table(spark, target, BUS_MOVEMENT).select(*BUS_MOVEMENT.fieldNames())
@@ -73,13 +76,12 @@ def replace_month(delivery: DataFrame, target: str, month: int,
                   month_col: str = "yearmo") -> None:
     """Replace one month of a month-partitioned table with a fresh delivery.
 
-    Only rows of ``month`` are written, with dynamic partition overwrite: that
-    month's partition is replaced whole and every other month is untouched.
-    Running it again with the same delivery changes nothing.
+    Only that month's partition is written, so it is replaced whole, also by a
+    delivery without rows, and every other month is untouched. Running it again
+    with the same delivery changes nothing.
     """
-    rows = delivery.where(F.col(month_col) == F.lit(month))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(month_col).parquet(target))
+    rows = delivery.where(F.col(month_col) == F.lit(month)).drop(month_col)
+    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{month_col}={month}")
 
 
 def month_row_counts(spark: SparkSession, target: str, schema=RAIL_RIDERSHIP,
@@ -93,10 +95,6 @@ def month_row_counts(spark: SparkSession, target: str, schema=RAIL_RIDERSHIP,
 
 _PROGRESS_SCHEMA = ddl_schema("cutoff timestamp_ntz")
 
-# Above this many touched service days, the recompute joins to the day list
-# instead of filtering the scan by it.
-TOUCHED_DAYS_LIMIT = 5000
-
 
 def _progress_path(store: str) -> str:
     return f"{store.rstrip('/')}/_progress"
@@ -130,16 +128,13 @@ def upsert_daily_route_totals(bus: DataFrame, hour_period: DataFrame, store: str
     if previous_cutoff is not None:
         batch = batch.where(F.col("loaded_at") > F.lit(previous_cutoff))
     touched = batch.select("svc_date").where(F.col("svc_date").isNotNull()).distinct()
-    # The touched days are service days, at most the calendar's days. A short
-    # list becomes an IN filter that reaches the Parquet scan, so only row groups
-    # of those days are read; a long one is applied as a semi join.
-    days = [r[0] for r in touched.limit(TOUCHED_DAYS_LIMIT + 1).collect()]
-    if len(days) <= TOUCHED_DAYS_LIMIT:
-        recompute = loaded.where(F.col("svc_date").isin(days))
-    else:
-        recompute = loaded.join(broadcast_if_small(touched), "svc_date", "left_semi")
+    # The first and last touched day reach the Parquet scan as a range filter; the
+    # semi join then keeps the touched days alone.
+    first, last = touched.agg(F.min("svc_date"), F.max("svc_date")).first()
+    recompute = loaded.where(F.col("svc_date").between(F.lit(first), F.lit(last))).join(
+        broadcast_if_small(touched), "svc_date", "left_semi")
     totals = daily_route_boardings(recompute, hour_period).select(*DAILY_ROUTE_KEYS, "boardings")
-    (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (totals.hint("rebalance", "svc_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("svc_date").parquet(f"{store.rstrip('/')}/totals"))
     (spark.createDataFrame([(cutoff,)], _PROGRESS_SCHEMA).coalesce(1).write.mode("append")
      .json(_progress_path(store)))

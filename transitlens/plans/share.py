@@ -15,6 +15,8 @@ Both sides are aggregated before the join; only aggregates are shuffled for it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ from transitlens.sources import schemas
 
 BOARDING_COLUMNS = ["yearmo", "peak", "station_route", "avg_boardings"]
 SHARE_KEYS = ["tfr_type", "tfr_to", "yearmo", "peak"]
+DESTINATION_KEYS = ["mode", "tfr_to", "yearmo", "peak"]
 
 SHARE_SCHEMA = schemas.ddl_schema(
     "tfr_type string, tfr_to string, yearmo int, peak string, avg_transfers double,"
@@ -107,8 +110,8 @@ def corrected_transfer_days(tables: dict[str, DataFrame],
     recovered from the description, with outer spaces trimmed.
     """
     parts = []
-    for kind in ("b2r", "r2b", "b2b"):
-        rows = study_transfers(tables[kind], kind, cal)
+    for kind, table in tables.items():
+        rows = study_transfers(table, kind, cal)
         if kind == "b2r":
             dest, mode = F.col("to_mstn_id"), "rail"
         else:
@@ -117,7 +120,7 @@ def corrected_transfer_days(tables: dict[str, DataFrame],
             "tfr_type", F.lit(mode).alias("mode"), dest.alias("tfr_to"), "yearmo",
             peak_class("period_desc").alias("peak"), "dateday", "trans_count",
         ))
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    rows = reduce(DataFrame.unionByName, parts)
     return rows.groupBy("tfr_type", "mode", "tfr_to", "yearmo", "peak", "dateday").agg(
         F.sum("trans_count").alias("day_sum")
     )
@@ -142,16 +145,17 @@ def corrected_bus_days(bus: DataFrame, hour_period: DataFrame,
     ).agg(F.sum("ons").alias("day_sum"))
 
 
-def share_from_days(transfer_days: DataFrame, rail_days: DataFrame,
-                    bus_days: DataFrame) -> DataFrame:
-    """The corrected share from daily parts.
+def share_from_days(transfer_days: DataFrame, rail_days: DataFrame | None,
+                    bus_days: DataFrame | None, keys: list[str] = SHARE_KEYS) -> DataFrame:
+    """The corrected share from daily parts, one row per ``keys``.
 
-    Each part holds one row per key and day, so a key's day count is its row
-    count and its total the sum of the daily totals. Streams maintain these
-    parts incrementally; the batch report builds them from the tables.
+    Each part holds one row per key and day; a key's total is the sum of the
+    daily totals over its distinct days. Streams maintain these parts
+    incrementally; the batch report builds them from the tables. Parts that no
+    transfer needs may be left out.
     """
-    t = transfer_days.groupBy("tfr_type", "mode", "tfr_to", "yearmo", "peak").agg(
-        F.sum("day_sum").alias("_t_sum"), F.count(F.lit(1)).alias("_t_days")
+    t = transfer_days.groupBy("mode", *[k for k in keys if k != "mode"]).agg(
+        F.sum("day_sum").alias("_t_sum"), F.count_distinct("dateday").alias("_t_days")
     )
 
     def side(days: DataFrame, mode: str) -> DataFrame:
@@ -163,7 +167,8 @@ def share_from_days(transfer_days: DataFrame, rail_days: DataFrame,
             "_b_sum", "_b_days",
         )
 
-    b = side(rail_days, "rail").unionByName(side(bus_days, "bus"))
+    b = reduce(DataFrame.unionByName, [side(days, mode) for days, mode in (
+        (rail_days, "rail"), (bus_days, "bus")) if days is not None])
     cond = (
         (F.col("mode") == F.col("_b_mode"))
         & (F.col("tfr_to") == F.col("_b_dest"))
@@ -172,7 +177,7 @@ def share_from_days(transfer_days: DataFrame, rail_days: DataFrame,
     )
     joined = t.join(b, cond, "left")
     return joined.select(
-        *SHARE_KEYS,
+        *keys,
         ratio("_t_sum", "_t_days").alias("avg_transfers"),
         ratio("_b_sum", "_b_days").alias("avg_boardings"),
         _share(F.col("_t_sum"), F.col("_t_days"), F.col("_b_sum"), F.col("_b_days")).alias(
@@ -191,6 +196,53 @@ def transfer_share_corrected(rail: DataFrame, station_dim: DataFrame, bus: DataF
     )
 
 
+def destination_transfer_share(rail: DataFrame, station_dim: DataFrame, bus: DataFrame,
+                               hour_period: DataFrame, tables: dict[str, DataFrame],
+                               cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The share of all boardings at each station or route that come from a transfer
+    of any kind: all transfers into it over its boardings, both per day. A day
+    with several kinds of transfer counts once."""
+    return share_from_days(
+        corrected_transfer_days(tables, cal), corrected_rail_days(rail, station_dim, cal),
+        corrected_bus_days(bus, hour_period, cal), DESTINATION_KEYS)
+
+
+def station_transfer_share(rail: DataFrame, station_dim: DataFrame, b2r: DataFrame,
+                           cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The corrected share of bus-to-rail transfers; reads no bus boardings."""
+    return share_from_days(corrected_transfer_days({"b2r": b2r}, cal),
+                           corrected_rail_days(rail, station_dim, cal), None)
+
+
+def grouped_station_share(rail: DataFrame, station_dim: DataFrame, b2r: DataFrame,
+                          groups: DataFrame, name: str,
+                          cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The share of rail boardings that come from a bus, per group of stations.
+
+    ``groups`` has a row (``station``, ``name``) for each group a station is in; the
+    station counts in full in each. Daily station totals are added up by group
+    and day first, so a group's day counts once. Stations in no group are left out.
+    """
+    def pooled(days: DataFrame, station: str, others: list[str]) -> DataFrame:
+        return days.join(groups, F.col(station) == F.col("station")).groupBy(
+            *others, F.col(name).alias(station), "yearmo", "peak", "dateday").agg(
+            F.sum("day_sum").alias("day_sum"))
+
+    share = share_from_days(
+        pooled(corrected_transfer_days({"b2r": b2r}, cal), "tfr_to", ["mode"]),
+        pooled(corrected_rail_days(rail, station_dim, cal), "dest", []), None, DESTINATION_KEYS)
+    return share.drop("mode").withColumnRenamed("tfr_to", name)
+
+
+def track_sections(station_geo: DataFrame) -> DataFrame:
+    """Stations and the track sections they lie on: the letters of the track codes
+    that end the display name, as in ``NAME(A07/D12)``, each once."""
+    codes = F.regexp_extract("display_name", r"\(([A-Z][0-9]{2}(?:/[A-Z][0-9]{2})*)\)$", 1)
+    letters = F.array_distinct(F.transform(F.split(codes, "/"), lambda c: F.left(c, F.lit(1))))
+    return station_geo.where(codes != "").select(
+        F.col("mstn_id").alias("station"), F.explode(letters).alias("section")).distinct()
+
+
 # Share trend between two study years -----------------------------------------
 
 TREND_PLACES = 4
@@ -201,9 +253,8 @@ def study_year_totals(days: DataFrame, keys: list[str], years: list[int]) -> Dat
     number of distinct days with a row.
 
     A day is counted once even if the feed files it under two month labels.
-    Only the given years are kept; the filter is on ``yearmo``, a column of
-    every source table, so it reaches the scans. The parts hold one row per
-    key and day, so the distinct count runs over small aggregates.
+    Only the given years are kept. The parts hold one row per key and day, so
+    the filter and the distinct count run over small aggregates.
     """
     year = F.floor(F.col("yearmo") / 100).cast("int")
     return days.where(year.isin(years)).groupBy(*keys, year.alias("year")).agg(
@@ -312,6 +363,24 @@ def run_transfer_share_corrected(spark: SparkSession, source_dir: str) -> DataFr
     return transfer_share_corrected(*_inputs(spark, source_dir))
 
 
+def run_destination_transfer_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return destination_transfer_share(*_inputs(spark, source_dir))
+
+
+def run_rail_line_transfer_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of boardings that come from a bus, per public rail line."""
+    src = Sources(spark, source_dir)
+    lines = src.lookup("station_lines").select(F.col("mstn_id").alias("station"), "line")
+    return grouped_station_share(src.rail, src.station_dim, src.transfers("b2r"), lines, "line")
+
+
+def run_track_section_transfer_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of boardings that come from a bus, per section of the track."""
+    src = Sources(spark, source_dir)
+    sections = track_sections(src.lookup("station_geo"))
+    return grouped_station_share(src.rail, src.station_dim, src.transfers("b2r"), sections, "section")
+
+
 def run_transfer_share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """The corrected share of each destination in 2019 and 2021, and its change."""
     return transfer_share_trend(*_inputs(spark, source_dir))

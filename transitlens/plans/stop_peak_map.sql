@@ -10,7 +10,7 @@ WITH h AS (
     CAST(sum(ons) AS DOUBLE) / count(DISTINCT svc_date) AS avg_boardings,
     CAST(sum(offs) AS DOUBLE) / count(DISTINCT svc_date) AS avg_alightings
   FROM h
-  GROUP BY date_year_month, period, place_id, route_id, route, i_stop_sequence, place_name
+  GROUP BY date_year_month, period, place_id
   HAVING period IN ('AM Peak', 'PM Peak')
 ), s AS (
   SELECT date_year_month, reg_id,

@@ -29,13 +29,13 @@ from transitlens.functions.expressions import (
 )
 from transitlens.operators.aggregates import count_keyed, null_counts
 from transitlens.operators.setops import distinct_union
-from transitlens.sources.readers import Sources, read_table
+from transitlens.sources.readers import Sources, broadcast_if_small, read_table
 from transitlens.sources.schemas import TRANSFER_COMMON_COLUMNS
-from transitlens.sources.writers import new_output_folder, write_parquet
+from transitlens.sources.writers import new_output_folder, publish, write_parquet
 
 # The operator pair each kind of transfer is expected to carry (from, to):
 # 21 is the bus operator, 22 the rail operator.
-OPERATOR_PAIRS = {"b2r": (21, 22), "r2b": (22, 21), "b2b": (21, 21)}
+OPERATOR_PAIRS = {"b2r": (21, 22), "r2b": (22, 21), "b2b": (21, 21), "r2r": (22, 22)}
 
 # Destination code and destination name columns of each kind.
 DESTINATION = {
@@ -88,6 +88,48 @@ def average_transfers(xfers: DataFrame, kind: str, cal: StudyCalendar = DEFAULT_
     return average_transfers_parts(xfers, kind, cal).drop("_sum", "_days")
 
 
+def attribute_bus_transfers(rows: DataFrame) -> DataFrame:
+    """Bus-bound transfer rows with their destination route and where it was found.
+
+    ``route_code`` is the given code; else the one in the route's description; else
+    the only code that rows with the same route number carry. ``code_source`` says
+    'given', 'description', 'number' or 'none'. Outer spaces do not count. The
+    numbers' codes are aggregated first, so each number is one row of the join.
+    """
+    def code(c: F.Column) -> F.Column:
+        return F.nullif(F.trim(c), F.lit(""))
+
+    given, described = code(F.col("to_route_alpha")), code(route_from_description("to_bus_route_desc"))
+    numbers = rows.select(F.col("to_bus_route_number").alias("_number"), given.alias("_code")).where(
+        "_number is not null and _code is not null").groupBy("_number").agg(
+        F.count_distinct("_code").alias("_codes"), F.min("_code").alias("_by_number")).where("_codes = 1")
+    joined = rows.join(broadcast_if_small(numbers), F.col("to_bus_route_number") == F.col("_number"), "left")
+    source = (F.when(given.isNotNull(), "given").when(described.isNotNull(), "description")
+              .when(F.col("_by_number").isNotNull(), "number").otherwise("none"))
+    return joined.select(*rows.columns, F.coalesce(given, described, F.col("_by_number")).alias("route_code"),
+                         source.alias("code_source"))
+
+
+def run_attribute_bus_transfers(spark: SparkSession, source_dir: str,
+                                output_dir: str | None = None) -> DataFrame:
+    """Write all bus-bound transfer rows with their destination route as a table."""
+    src = Sources(spark, source_dir)
+    rows = src.transfers("r2b").unionByName(src.transfers("b2b"))
+    return publish(attribute_bus_transfers(rows),
+                   f"{output_dir or new_output_folder(spark, 'bus_transfers')}/attributed")
+
+
+def rail_to_rail_transfers(xfers: DataFrame, cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Average daily transfers between trains per station, month and peak class."""
+    rows = study_transfers(xfers, "r2r", cal).withColumn("peak", peak_class("period_desc"))
+    return rows.groupBy("tfr_type", F.col("to_mstn_id").alias("tfr_to"), "yearmo", "peak").agg(
+        ratio(F.sum("trans_count"), F.count_distinct("dateday")).alias("avg_transfers"))
+
+
+def run_rail_to_rail_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rail_to_rail_transfers(Sources(spark, source_dir).table("xfers_r2r"))
+
+
 def combined_transfers_parts(tables: dict[str, DataFrame],
                              cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """The three kinds of averages in one set, rows equal in every visible column merged."""

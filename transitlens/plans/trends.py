@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.functions.calendar import DEFAULT_CALENDAR, StudyCalendar
+from transitlens.functions.calendar import DEFAULT_CALENDAR, StudyCalendar, regular_weekday
 from transitlens.functions.expressions import peak_class, ratio, rounded_ratio
 from transitlens.operators.joins import with_period
 from transitlens.plans.bus import in_bus_window
+from transitlens.plans.rail import rail_boardings
 from transitlens.plans.share import (
     TREND_PLACES,
     corrected_bus_days,
@@ -100,6 +101,29 @@ def stop_boardings_trend(bus: DataFrame, hour_period: DataFrame,
                         "compare_avg_boardings", "recovery")
 
 
+def weekday_ridership_index(rail: DataFrame, bus: DataFrame) -> DataFrame:
+    """Each regular weekday's boardings against the median day of its month, rail and
+    bus apart, to find days that a study should leave out. Covers every date of
+    the feeds; days are totalled before the median."""
+    sides = [
+        rail.where(regular_weekday("servicetype", "holiday")).select(
+            F.lit("rail").alias("mode"), F.col("dateday").alias("service_day"), rail_boardings().alias("n")),
+        bus.where(regular_weekday("date_service_type", "date_holiday")).select(
+            F.lit("bus").alias("mode"), F.col("svc_date").alias("service_day"), F.col("ons").alias("n")),
+    ]
+    days = sides[0].unionByName(sides[1]).where(F.col("service_day").isNotNull()).groupBy(
+        "mode", "service_day").agg(F.sum("n").alias("boardings")).withColumn(
+        "month", F.trunc("service_day", "month"))
+    medians = days.groupBy("mode", "month").agg(F.median("boardings").alias("month_median"))
+    return days.join(medians, ["mode", "month"]).select(
+        "mode", "service_day", "boardings", "month_median", ratio("boardings", "month_median").alias("ratio"))
+
+
+def run_weekday_ridership_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return weekday_ridership_index(src.rail, src.bus)
+
+
 def run_boardings_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each station's and route's weekday boardings in 2019 and 2021, and their ratio."""
     src = Sources(spark, source_dir)

@@ -42,7 +42,8 @@ def read_csv(
     With ``check_header`` the header names must match the schema, compared
     case-insensitively, so a file whose columns moved fails instead of binding
     values to the wrong column. Doubled quotes inside a quoted value are read
-    as one quote; CRLF and LF line ends read the same. An empty field reads as
+    as one quote, and a quoted value may hold line breaks; CRLF and LF line ends
+    read the same. An empty field reads as
     null and a quoted empty string ``""`` as an empty string.
     """
     return (
@@ -53,7 +54,7 @@ def read_csv(
         .option("mode", "FAILFAST")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .csv(path)
     )
 

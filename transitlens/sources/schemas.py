@@ -53,6 +53,10 @@ XFERS_R2B = ddl_schema(
 
 XFERS_B2B = XFERS_R2B
 
+XFERS_R2R = ddl_schema(_TRANSFER_COMMON + ", to_mstn_id string")
+
+STATION_LINES = ddl_schema("mstn_id string, line string")
+
 PAX_LOAD = ddl_schema(
     "svc_date date, route_id string, route_id_substr string, stop_sequence int, ons bigint"
 )
@@ -78,6 +82,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "xfers_b2r": XFERS_B2R,
     "xfers_r2b": XFERS_R2B,
     "xfers_b2b": XFERS_B2B,
+    "xfers_r2r": XFERS_R2R,
     "pax_load": PAX_LOAD,
     "sched_stops": SCHED_STOPS,
     "station_dim": STATION_DIM,
@@ -85,6 +90,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "station_geo": STATION_GEO,
     "station_names": STATION_NAMES,
     "stop_geo": STOP_GEO,
+    "station_lines": STATION_LINES,
 }
 
 # The three transfer tables by kind: bus to rail, rail to bus, bus to bus.
@@ -93,4 +99,5 @@ TRANSFER_TABLES = {"b2r": "xfers_b2r", "r2b": "xfers_r2b", "b2b": "xfers_b2b"}
 TRANSFER_COMMON_COLUMNS = [f.split()[0] for f in _TRANSFER_COMMON.split(",")]
 
 # Lookup tables: fixed size, whatever the volume of the fact tables.
-LOOKUP_TABLES = ("station_dim", "hour_period", "station_geo", "station_names", "stop_geo")
+LOOKUP_TABLES = ("station_dim", "hour_period", "station_geo", "station_names", "stop_geo",
+                 "station_lines")

@@ -9,8 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,36 +39,24 @@ def write_parquet(
     writer.parquet(path)
 
 
-def _csv_field(field: T.StructField) -> F.Column:
-    """One value as CSV text: strings quoted with inner quotes doubled, numbers
-    and dates bare, nulls as an empty field."""
-    c = F.col(field.name)
-    if isinstance(field.dataType, T.StringType):
-        c = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
-    else:
-        c = c.cast("string")
-    return F.coalesce(c, F.lit(""))
-
-
 def write_csv(df: DataFrame, path: str, *, upper_header: bool = False) -> None:
     """Deliver ``df`` as a CSV folder, each file starting with a header line.
 
-    Strings are quoted (so commas and apostrophes survive), numbers are bare
-    and nulls are empty fields; the header holds the column names, upper-cased
-    on request. Each line is formatted by Spark expressions and written as the
-    single column of a CSV whose separator never occurs, so the writer adds no
-    quoting of its own. One file per partition, written in parallel. ``path``
+    Text is quoted where it holds a comma, a quote (doubled) or a line break. Nulls
+    are empty fields and empty strings ``""``. The header holds the column names,
+    upper-cased on request. One file per partition, written in parallel. ``path``
     must not exist yet.
     """
-    names = [c.upper() if upper_header else c for c in df.columns]
-    line = F.concat_ws(",", *[_csv_field(f) for f in df.schema.fields])
+    named = df.toDF(*[c.upper() for c in df.columns]) if upper_header else df
     (
-        df.select(line.alias(",".join(names)))
-        .write.mode("errorifexists")
+        named.write.mode("errorifexists")
         .option("header", True)
-        .option("sep", "\u0001")
-        .option("quote", "\u0000")
-        .option("escapeQuotes", False)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -115,18 +101,22 @@ def commit_table(
 
     The rows go to a unique staging folder beside the target first; only after
     Spark's job commit succeeds is the folder renamed into place. A stop part
-    way leaves the target absent (never half written), and the staging folder
-    of a failed attempt is never read.
+    way leaves the target absent, or, where a rename copies file by file, without
+    its marker; such a leftover is moved to the staging folder, which is never
+    read. A finished table is left as it is.
     """
     spark = df.sparkSession
     target = path.rstrip("/")
     parent, name = target.rsplit("/", 1)
     staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-    write_parquet(df, staging, partition_by)
     fs, jtarget = _hadoop_fs(spark, target)
     jvm = spark.sparkContext._jvm
-    if fs.exists(jtarget):
+    if committed(spark, target):
         raise RuntimeError(f"{target} already exists; it is committed and left as is")
+    write_parquet(df, staging, partition_by)
+    if fs.exists(jtarget) and not fs.rename(
+            jtarget, jvm.org.apache.hadoop.fs.Path(f"{staging}-unfinished")):
+        raise RuntimeError(f"could not move the unfinished {target} aside")
     fs.mkdirs(jtarget.getParent())
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jtarget):
         raise RuntimeError(f"could not move {staging} to {target}")

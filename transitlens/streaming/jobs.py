@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from transitlens.functions.calendar import DEFAULT_CALENDAR, StudyCalendar
 from transitlens.plans.bus import DAILY_ROUTE_KEYS, daily_route_boardings
-from transitlens.plans.ingest import TOUCHED_DAYS_LIMIT
 from transitlens.plans.rail import rail_daily_station_totals
 from transitlens.plans.share import (
     SHARE_SCHEMA,
@@ -35,6 +34,7 @@ from transitlens.plans.share import (
 from transitlens.plans.trends import boardings_trend_from_days
 from transitlens.plans.transfers import TOTALS_KEYS, totals_rows
 from transitlens.sources.schemas import BUS_MOVEMENT, SCHEMAS, TRANSFER_TABLES, ddl_schema
+from transitlens.sources.readers import broadcast_if_small
 from transitlens.sources.writers import commit_table, path_exists
 from transitlens.streaming.changelog import DEFAULT_COMPACT_EVERY, ChangeLog
 
@@ -64,6 +64,20 @@ def _folder(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _committed_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Commit ``df`` at ``table`` unless that version is committed already; read it back."""
+    if not path_exists(spark, table):
+        commit_table(df, table)
+    return spark.read.schema(df.schema).parquet(table)
+
+
+def _finished(spark: SparkSession, log: ChangeLog, out_dir: str) -> DataFrame:
+    """The current totals as a finished table, ``table/through_<last batch>``; a run
+    without a new batch reads the one already committed."""
+    return _committed_version(spark, log.current(spark),
+                              _folder(out_dir, f"table/through_{log.last_batch(spark)}"))
+
+
 # Deduplicated event table ------------------------------------------------------
 
 EVENT_TABLE_SCHEMA = T.StructType(
@@ -76,32 +90,30 @@ def _append_new_events(spark: SparkSession, table: str):
 
     Copies inside the batch merge in a map-side partial aggregate, so even a
     group of copies holding a large share of the feed never lands whole in one
-    task. Stored ids are looked up only in the months and service days the batch
-    touches (copies are exact, so they share both): the months prune partitions
-    and the days, with files written sorted by day, skip row groups. Both lists
-    are bounded by the calendar, not by the events; a batch spanning more than
-    ``TOUCHED_DAYS_LIMIT`` month-day pairs is compared with the whole stored
-    table by a shuffled anti join instead. Each batch is written to its own ``batch_id``
-    partitions with dynamic overwrite and compared only with earlier batches,
-    so a batch replayed after a failure replaces itself instead of adding
-    copies.
+    task. Stored events are read only between the first and last service day of
+    the batch (copies are exact, so they share their day), and reduced to the
+    batch's ids before they are compared. Each batch is written to its own
+    ``batch_id`` partitions with dynamic overwrite and compared only with earlier
+    batches, so a batch replayed after a failure replaces itself instead of
+    adding copies.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["event_id"])
+        fresh = batch.distinct()
         if path_exists(spark, table):
+            days = batch.agg(F.min("svc_date").alias("first"), F.max("svc_date").alias("last"),
+                             F.min("date_year_month").alias("low"),
+                             F.max("date_year_month").alias("high")).first()
+            in_range = F.col("svc_date").between(F.lit(days["first"]), F.lit(days["last"])) & F.col(
+                "date_year_month").between(F.lit(days["low"]), F.lit(days["high"]))
+            undated = F.col("svc_date").isNull() | F.col("date_year_month").isNull()
+            ids = broadcast_if_small(batch.select("event_id").distinct())
             seen = (spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table)
-                    .where(F.col("batch_id") < F.lit(batch_id))
-                    .select("date_year_month", "svc_date", "event_id"))
-            keys = (fresh.select("date_year_month", "svc_date").distinct()
-                    .limit(TOUCHED_DAYS_LIMIT + 1).collect())
-            if len(keys) <= TOUCHED_DAYS_LIMIT:
-                months = sorted({r[0] for r in keys if r[0] is not None})
-                days = sorted({r[1] for r in keys if r[1] is not None})
-                seen = seen.where(F.col("date_year_month").isin(months)
-                                  & F.col("svc_date").isin(days))
-            fresh = fresh.join(seen, ["date_year_month", "svc_date", "event_id"], "left_anti")
+                    .where((F.col("batch_id") < F.lit(batch_id)) & (in_range | undated))
+                    .select("event_id").join(ids, "event_id", "left_semi"))
+            fresh = fresh.join(seen, "event_id", "left_anti")
         (fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .hint("rebalance", "date_year_month")
          .sortWithinPartitions("date_year_month", "batch_id", "svc_date", "event_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date_year_month", "batch_id").parquet(table))
@@ -143,7 +155,7 @@ def stream_daily_route_boardings(spark: SparkSession, feed_dir: str, hour_period
     log = ChangeLog(_folder(out_dir, "totals"), DAILY_ROUTE_KEYS, DAILY_ROUTE_SCHEMA,
                     compact_every)
     run_available(totals, _folder(out_dir, "_checkpoint"), sink=log.write_batch)
-    return log.current(spark)
+    return _finished(spark, log, out_dir)
 
 
 # Daily station totals --------------------------------------------------------
@@ -163,7 +175,7 @@ def stream_rail_station_counts(spark: SparkSession, feed_dir: str, out_dir: str,
                     STATION_TOTALS_SCHEMA, compact_every)
     run_available(rail_daily_station_totals(rows), _folder(out_dir, "_checkpoint"),
                   sink=log.write_batch)
-    return log.current(spark)
+    return _finished(spark, log, out_dir)
 
 
 # Monthly transfer totals -----------------------------------------------------
@@ -195,7 +207,7 @@ def stream_transfer_totals(spark: SparkSession, feed_root: str, out_dir: str,
     log = ChangeLog(_folder(out_dir, "totals"), TOTALS_KEYS, TRANSFER_TOTALS_SCHEMA,
                     compact_every)
     run_available(totals, _folder(out_dir, "_checkpoint"), sink=log.write_batch)
-    return log.current(spark)
+    return _finished(spark, log, out_dir)
 
 
 # Corrected transfer share ----------------------------------------------------
@@ -242,13 +254,6 @@ def _stream_share_parts(spark: SparkSession, feed_root: str, station_dim: DataFr
     return current, "_".join(versions)
 
 
-def _committed_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Commit ``df`` at ``table`` unless that version is committed already; read it back."""
-    if not path_exists(spark, table):
-        commit_table(df, table)
-    return spark.read.schema(df.schema).parquet(table)
-
-
 def stream_transfer_share(spark: SparkSession, feed_root: str, station_dim: DataFrame,
                           hour_period: DataFrame, out_dir: str,
                           cal: StudyCalendar = DEFAULT_CALENDAR,
