@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from transitlens.llm.language import (
-    fit, held_out, identify_languages, label_words, learn_languages, marginals)
+    fit, held_out, identify_languages, label_words, learn_languages, marginals, passes)
 
 EN = "the of and that with this from which have their would there about these other water people".split()
 DE = "der die das und nicht mit eine auf sich auch wird werden nach zwischen straße über können".split()
@@ -33,6 +33,15 @@ def test_forward_backward_equals_the_sum_over_all_sequences():
         at += n
 
 
+def test_pieces_of_long_texts_agree_with_one_pass():
+    rng = np.random.default_rng(2)
+    lengths, steps = np.array([300, 129, 128, 64, 1]), rng.normal(size=(4, 4)) + 3 * np.eye(4)
+    scores = rng.normal(size=(lengths.sum(), 4))
+    _, ahead, back = passes(scores, lengths, steps)
+    want = ahead * back / (ahead * back).sum(axis=1, keepdims=True)
+    np.testing.assert_allclose(marginals(scores, lengths, steps), want, rtol=1e-6)
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(3)

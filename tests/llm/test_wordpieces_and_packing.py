@@ -38,7 +38,7 @@ def test_every_text_as_the_tokenizer_encodes_and_decodes_it(documents, tokenizer
         assert r["decoded"] == plain.decode(ids, skip_special_tokens=False)
 
 
-def test_a_full_word_table_starts_anew(tokenizer, plain):
+def test_a_full_word_table_still_encodes_every_word(tokenizer, plain):
     table = WordTable(tokenizer, most=3)
     for text in TEXTS:
         assert table.encode(text or "").tolist() == plain.encode(text or "", add_special_tokens=False).ids

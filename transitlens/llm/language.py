@@ -31,8 +31,10 @@ TRAINING_WORDS = 24
 TRAINING_TEXTS = 6000
 EPOCHS = 4
 # Words whose scores a worker keeps, and words that it labels at a time.
-KEPT_WORDS = 400_000
-BATCH_WORDS = 1_500_000
+KEPT_WORDS = 200_000
+BATCH_WORDS = 300_000
+# Words that are passed over one by one; longer texts are cut into such pieces.
+PIECE_WORDS = 64
 
 
 def features(word: str) -> list[str]:
@@ -66,10 +68,53 @@ def passes(
 
 
 def marginals(scores: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Each word's probability of each label, given its whole text."""
-    _, ahead, back = passes(scores, lengths, steps)
-    both = ahead * back
-    return both / both.sum(axis=1, keepdims=True)
+    """Each word's probability of each label, given its whole text.
+
+    Texts are cut into pieces of ``PIECE_WORDS`` words. What a piece does to any
+    message that enters it is a small matrix, found for all pieces at once; the
+    messages between a text's pieces follow from these, and then those within.
+    The result is that of passing over each text word by word.
+    """
+    n, size = scores.shape
+    own = np.exp(scores - scores.max(axis=1, keepdims=True))
+    move = np.exp(steps - steps.max()).astype(own.dtype)
+    pieces = -(-lengths // PIECE_WORDS)
+    text = np.repeat(np.arange(len(lengths)), pieces)
+    rank = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begin = (np.cumsum(lengths) - lengths)[text] + rank * PIECE_WORDS
+    words = np.minimum(lengths[text] - rank * PIECE_WORDS, PIECE_WORDS)
+
+    def level(x: np.ndarray) -> np.ndarray:
+        return x / x.sum(axis=-1, keepdims=True)
+
+    whole = np.broadcast_to(np.eye(size, dtype=own.dtype), (len(text), size, size)).copy()
+    for k in range(int(words.max())):
+        on = np.flatnonzero(words > k)
+        came = whole[on]
+        after = came @ move
+        if k == 0:
+            after[rank[on] == 0] = came[rank[on] == 0]  # nothing comes before a text
+        after *= own[begin[on] + k][:, None, :]
+        whole[on] = after / after.max(axis=(1, 2), keepdims=True)
+    entering, leaving = np.ones((2, len(text), size), own.dtype)
+    for r in range(1, int(rank.max()) + 1):
+        at = np.flatnonzero(rank == r)
+        entering[at] = level(np.einsum("pi,pij->pj", entering[at - 1], whole[at - 1]))
+    for r in range(int(rank.max()), 0, -1):
+        at = np.flatnonzero(rank == r)
+        leaving[at - 1] = level(np.einsum("pij,pj->pi", whole[at], leaving[at]))
+    ahead, back = np.empty_like(own), np.empty_like(own)
+    for k in range(int(words.max())):
+        on = np.flatnonzero(words > k)
+        after = entering[on] @ move
+        if k == 0:
+            after[rank[on] == 0] = 1
+        entering[on] = ahead[begin[on] + k] = level(after * own[begin[on] + k])
+    for k in range(int(words.max()) - 1, -1, -1):
+        on = np.flatnonzero(words > k)
+        back[begin[on] + k] = leaving[on]
+        leaving[on] = level((own[begin[on] + k] * leaving[on]) @ move.T)
+    return level(ahead * back)
 
 
 @dataclass
@@ -113,9 +158,8 @@ class Tagger:
     def word_probabilities(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text, its words' probabilities (words x labels)."""
         words = [LETTERS.findall((t or "").lower()) for t in texts]
-        order = sorted(range(len(words)), key=lambda i: -len(words[i]))
         out = [np.zeros((0, len(self.labels)), np.float32)] * len(texts)
-        some = [i for i in order if words[i] and self.labels]
+        some = [i for i, w in enumerate(words) if w and self.labels]
         if some:
             lengths = np.array([len(words[i]) for i in some])
             found = marginals(self.word_scores([w for i in some for w in words[i]]), lengths, self.steps)

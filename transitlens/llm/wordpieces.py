@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Distinct words that a worker keeps with their ids (about 250 bytes each).
-TABLE_WORDS = 700_000
+# Distinct words that a worker keeps with their ids (about 250 bytes each). Frequent
+# words are met early and stay; once the table is full, others are encoded per text.
+TABLE_WORDS = 200_000
 
 
 def default_tokenizer() -> str:
@@ -51,17 +52,19 @@ class WordTable:
     def encode(self, text: str) -> np.ndarray:
         """All ids of ``text``; the same as encoding it in one piece."""
         words = text.encode().split()
-        new = {w for w in set(words) if w not in self.ids}
-        if len(self.ids) + len(new) > self.most:
-            self.ids, new = {}, set(words)
-        for w in new:
-            self.ids[w] = self._word(w)
-        return np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4")
+        new = [w for w in set(words) if w not in self.ids]
+        full = len(self.ids) >= self.most
+        self.ids.update([(w, self._word(w)) for w in new])
+        ids = np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4")
+        if full:
+            for w in new:
+                del self.ids[w]
+        return ids
 
     def _word(self, word: bytes) -> bytes:
         if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
             # A mark behind a letter is a word of its own.
-            return self._known(word[:-1]) + self._known(word[-1:])
+            return b"".join(self.ids.get(w) or self._word(w) for w in (word[:-1], word[-1:]))
         text = word.decode()
         lower = text.lower()
         if text.isalpha() and lower.isalpha() and max(text) < "ɐ":
@@ -72,11 +75,6 @@ class WordTable:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
-    def _known(self, word: bytes) -> bytes:
-        if word not in self.ids:
-            self.ids[word] = self._word(word)
-        return self.ids[word]
-
 
 @functools.lru_cache(maxsize=1)
 def word_table(path: str) -> WordTable:
