@@ -17,6 +17,7 @@ TEXTS = [
     "<|endoftext|> and <|ENDOFTEXT|>, <|startoftext|>.", "a\x1fb c\x85d e", "ẖ H̱ é",
     "日本語 テキスト 🙂🙂 ok", "x." * 50, "word " * 6000, "word,word.word ,. '. it's, they'll.",
     "ΟΔΥΣΣΕΥΣ Σ", "ǅ ɐ ﬁ ² ½ Ⅷ", "long" * 3000,
+    "a_b x__y ab12cd--É9, ª² rend### *** (it) [x]^2 `q` {z} ~ é. 'll x'll. A\u0301, <| |> <|x|>",
 ]
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ TRAINING_TEXTS = 6000
 EPOCHS = 4
 # Words whose scores a worker keeps, and words that it labels at a time.
 KEPT_WORDS = 200_000
-BATCH_WORDS = 300_000
+BATCH_WORDS = 600_000
 # Words that are passed over one by one; longer texts are cut into such pieces.
 PIECE_WORDS = 64
 
@@ -137,23 +138,24 @@ class Tagger:
         self.__init__(**state)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Scores (words x labels), computed once for each distinct word."""
+        """Scores (words x labels). Distinct words are scored once and kept; frequent
+        ones are met early, and once enough are kept, others serve one batch."""
         new = [w for w in set(words) if w not in self.place]
-        if len(self.place) + len(new) > KEPT_WORDS:
-            self.place, self.used, new = {}, 0, list(set(words))
         if new:
-            ids = [[self.number[f] for f in features(w) if f in self.number] or [len(self.weights) - 1] for w in new]
-            sizes = np.array([len(x) for x in ids])
-            flat = np.concatenate([np.array(x) for x in ids]) if len(ids) < 1000 else np.array([i for x in ids for i in x])
+            known, spare = self.number.get, [len(self.weights) - 1]
+            ids = [[i for f in features(w) if (i := known(f)) is not None] or spare for w in new]
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            flat = np.fromiter(chain.from_iterable(ids), np.int64, int(sizes.sum()))
             rows = np.add.reduceat(self.weights[flat], np.cumsum(sizes) - sizes, axis=0)
-            if self.used + len(new) > len(self.scores) or self.scores.shape[1] != len(self.labels):
-                grown = np.zeros((2 * (self.used + len(new)), len(self.labels)), np.float32)
-                grown[:self.used] = self.scores[:self.used] if self.used else 0
-                self.scores = grown
-            self.scores[self.used:self.used + len(new)] = rows
+            self.scores = np.concatenate([self.scores[:self.used].reshape(-1, len(self.labels)), rows])
             self.place.update(zip(new, range(self.used, self.used + len(new))))
+        found = self.scores[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))]
+        if self.used < KEPT_WORDS:
             self.used += len(new)
-        return self.scores[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))]
+        else:
+            for w in new:
+                del self.place[w]
+        return found
 
     def word_probabilities(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text, its words' probabilities (words x labels)."""

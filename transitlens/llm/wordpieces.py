@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+import string
+import struct
 
 import numpy as np
 import pandas as pd
@@ -19,7 +22,13 @@ from pyspark.sql import types as T
 
 # Distinct words that a worker keeps with their ids (about 250 bytes each). Frequent
 # words are met early and stay; once the table is full, others are encoded per text.
-TABLE_WORDS = 200_000
+TABLE_WORDS = 150_000
+
+
+# ASCII digits and punctuation, and the units into which the tokenizer cuts Latin
+# text that has no apostrophe.
+MARKS = dict.fromkeys(map(ord, string.digits + string.punctuation))
+UNITS = re.compile(r"[^\W\d_]+|[0-9]|[!-/:-@\[-`{-~]+")
 
 
 def default_tokenizer() -> str:
@@ -48,6 +57,7 @@ class WordTable:
         self.most = most
         self.ids: dict[bytes, bytes] = {}
         self.letters = _byte_letters()
+        self.unit = functools.lru_cache(most // 2)(self._unit)
 
     def encode(self, text: str) -> np.ndarray:
         """All ids of ``text``; the same as encoding it in one piece."""
@@ -62,18 +72,24 @@ class WordTable:
         return ids
 
     def _word(self, word: bytes) -> bytes:
-        if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
-            # A mark behind a letter is a word of its own.
-            return b"".join(self.ids.get(w) or self._word(w) for w in (word[:-1], word[-1:]))
+        if word.isalpha():  # ASCII letters alone are one unit
+            return self.unit(word.lower().decode())
+        if word[-1:] in (b",", b".") and word[:-1].isalpha():
+            return self.unit(word[:-1].lower().decode()) + self.unit(word[-1:].decode())
         text = word.decode()
-        lower = text.lower()
-        if text.isalpha() and lower.isalpha() and max(text) < "ɐ":
-            # Latin letters alone are one unit: no need to normalise or split.
-            units = lower.encode().decode("latin-1").translate(self.letters)
-            ids = [t.id for t in self.tokenizer.model.tokenize(units)]
-        else:
+        letters = text.translate(MARKS)
+        if "'" in text or "<|" in text or max(text) >= "ɐ" or letters and not (
+                letters.isalpha() and letters.lower().isalpha()):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            return np.array(ids, "<u4").tobytes()
+        # Plain Latin text: runs of letters, single digits and runs of marks.
+        return b"".join(map(self.unit, UNITS.findall(text.lower())))
+
+    def _unit(self, unit: str) -> bytes:
+        if not unit.isascii():
+            unit = unit.encode().decode("latin-1").translate(self.letters)
+        ids = [t.id for t in self.tokenizer.model.tokenize(unit)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @functools.lru_cache(maxsize=1)
