@@ -8,11 +8,13 @@ which the word stands. Decoding joins each id to its piece.
 
 from __future__ import annotations
 
+import codecs
 import functools
 import os
 import re
 import string
 import struct
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Distinct words that a worker keeps with their ids (about 250 bytes each). Frequent
-# words are met early and stay; once the table is full, others are encoded per text.
+# words are met early and stay; once the table is full, others are encoded anew.
 TABLE_WORDS = 150_000
 
 
@@ -29,6 +31,8 @@ TABLE_WORDS = 150_000
 # text that has no apostrophe.
 MARKS = dict.fromkeys(map(ord, string.digits + string.punctuation))
 UNITS = re.compile(r"[^\W\d_]+|[0-9]|[!-/:-@\[-`{-~]+")
+# The commonest words: Latin letters whose lower case is one letter, then marks.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
 
 
 def default_tokenizer() -> str:
@@ -36,12 +40,25 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _byte_letters() -> dict[int, int]:
-    """Byte-level vocabularies write printable bytes as themselves and number the
-    others from 256 on."""
+def _byte_letters() -> str:
+    """The letter for each byte: byte-level vocabularies write printable bytes as
+    themselves and number the others from 256 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in shown]
-    return {b: 256 + i for i, b in enumerate(hidden)}
+    return "".join(chr(b if b in shown else 256 + hidden.index(b)) for b in range(256))
+
+
+class Kept(dict):
+    """Results of ``find`` by key. The first ``most`` are kept, others found anew."""
+
+    def __init__(self, find: Callable[[bytes], bytes], most: int):
+        self.find, self.most = find, most
+
+    def __missing__(self, key: bytes) -> bytes:
+        value = self.find(key)
+        if len(self) < self.most:
+            self[key] = value
+        return value
 
 
 class WordTable:
@@ -54,41 +71,33 @@ class WordTable:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.most = most
-        self.ids: dict[bytes, bytes] = {}
         self.letters = _byte_letters()
-        self.unit = functools.lru_cache(most // 2)(self._unit)
+        self.words = Kept(self._word, most)
+        self.unit = Kept(self._unit, most).__getitem__
 
     def encode(self, text: str) -> np.ndarray:
         """All ids of ``text``; the same as encoding it in one piece."""
-        words = text.encode().split()
-        new = [w for w in set(words) if w not in self.ids]
-        full = len(self.ids) >= self.most
-        self.ids.update([(w, self._word(w)) for w in new])
-        ids = np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4")
-        if full:
-            for w in new:
-                del self.ids[w]
-        return ids
+        return np.frombuffer(b"".join(map(self.words.__getitem__, text.encode().split())), "<u4")
 
     def _word(self, word: bytes) -> bytes:
         if word.isalpha():  # ASCII letters alone are one unit
-            return self.unit(word.lower().decode())
-        if word[-1:] in (b",", b".") and word[:-1].isalpha():
-            return self.unit(word[:-1].lower().decode()) + self.unit(word[-1:].decode())
+            return self.unit(word.lower())
         text = word.decode()
+        plain = PLAIN.fullmatch(text)
+        if plain:
+            letters, marks = plain.groups()
+            return self.unit(letters.lower().encode()) + self.unit(marks.encode())
         letters = text.translate(MARKS)
         if "'" in text or "<|" in text or max(text) >= "ɐ" or letters and not (
                 letters.isalpha() and letters.lower().isalpha()):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes()
-        # Plain Latin text: runs of letters, single digits and runs of marks.
-        return b"".join(map(self.unit, UNITS.findall(text.lower())))
+        # Latin text: runs of letters, single digits and runs of marks.
+        return b"".join([self.unit(u.encode()) for u in UNITS.findall(text.lower())])
 
-    def _unit(self, unit: str) -> bytes:
-        if not unit.isascii():
-            unit = unit.encode().decode("latin-1").translate(self.letters)
-        ids = [t.id for t in self.tokenizer.model.tokenize(unit)]
+    def _unit(self, unit: bytes) -> bytes:
+        text = codecs.charmap_decode(unit, "strict", self.letters)[0]
+        ids = [t.id for t in self.tokenizer.model.tokenize(text)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
