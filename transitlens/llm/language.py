@@ -279,8 +279,9 @@ def identify_languages(docs: DataFrame, tagger: Tagger) -> DataFrame:
         return pd.DataFrame(rows, columns=["lang", "share"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    # A filter on a deterministic result would be moved below it and name each text twice.
     return (
-        docs.withColumn("_named", named("text"))
+        docs.withColumn("_named", named.asNondeterministic()("text"))
         .withColumns({"lang_pred": F.when(lettered, F.col("_named.lang")).otherwise(UNKNOWN),
                       "score": F.when(lettered, F.col("_named.share")).otherwise(0.0)})
         .drop("_named"))
