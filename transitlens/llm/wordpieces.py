@@ -122,7 +122,8 @@ def encoded(text: Column, tokenizer: str) -> Column:
         table = word_table(tokenizer)
         return pd.Series([table.encode(t or "").astype(np.int32) for t in texts], dtype=object)
 
-    return encode(text)
+    # Deterministic functions are chained: decoding would encode each text again.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column, tokenizer: str) -> Column:
