@@ -16,12 +16,24 @@ from transitlens.sources.writers import new_output_folder, write_parquet
 
 # Texts in which less than this share of the words is in one known language go.
 MIN_LANGUAGE_SHARE = 0.5
+# Whole texts are long: so many at most go to a Python worker in one batch.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+MAX_BATCH_ROWS = 1000
+
+
+def hold_small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size, unless it is lower already. Zero and negative
+    sizes mean no limit."""
+    rows = int(spark.conf.get(BATCH_ROWS))
+    if not 0 < rows <= MAX_BATCH_ROWS:
+        spark.conf.set(BATCH_ROWS, str(MAX_BATCH_ROWS))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach. Texts without letters,
     null texts and mixtures without a main language go; a missing language is
     filled in."""
+    hold_small_batches(spark)
     found = language.identify_languages(docs, language.learn_languages(docs))
     known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
@@ -30,6 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; those of which
     nothing is left go."""
+    hold_small_batches(spark)
     out = lines.remove_repeated_lines(docs)
     left = (F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
     return out.where(left).select(*docs.columns)
@@ -37,6 +50,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
+    hold_small_batches(spark)
     return simhash.keep_one_of_each_group(docs)
 
 
@@ -47,6 +61,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' word pieces, packed into training sequences."""
+    hold_small_batches(spark)
     return packing.pack_documents(docs, default_tokenizer())
 
 

@@ -33,7 +33,7 @@ TRAINING_TEXTS = 6000
 EPOCHS = 4
 # Words whose scores a worker keeps, and words that it labels at a time.
 KEPT_WORDS = 200_000
-BATCH_WORDS = 600_000
+BATCH_WORDS = 150_000
 # Words that are passed over one by one; longer texts are cut into such pieces.
 PIECE_WORDS = 64
 
