@@ -48,3 +48,19 @@ def test_thresholds_follow_language_and_source(documents):
     assert got[902]["kept"]
     assert [i for i in (900, 901, 903, 904, 905, 906) if got[i]["base_failed"]] == [903, 904, 905]
     assert judge_documents(documents(rows).where("false")).count() == 0
+
+
+@pytest.mark.parametrize("changed", [False, True])
+def test_copies_of_a_bad_text_do_not_set_the_limits(documents, changed):
+    """A third of all rows are one text full of symbols, made up for the test: as it
+    is, or with a word of its own in each row."""
+    rng = random.Random(3)
+
+    def prose(n=60):
+        return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 6))) for _ in range(n))
+
+    bad = " ".join(f"{w} ##$$" for w in prose().split())
+    rows = [(i, prose()) for i in range(300)]
+    rows += [(1000 + i, f"{bad} {prose(1) if changed else ''}") for i in range(150)]
+    kept = {r["doc_id"] for r in judge_documents(documents(rows)).where("kept").collect()}
+    assert kept == set(range(300))

@@ -2,7 +2,8 @@
 
 Fixed cutoffs reject good texts of one language or source and keep bad ones of
 another. Here mergeable quantile sketches describe how each measure is spread in
-every group, and a document fails where it lies far outside its own group.
+every group, and a document fails where it lies far outside its own group. A text
+counts once in each group, however many copies it has.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ MIN_GROUP = 100
 # How many interquartile ranges beyond the quartiles a measure may lie, and the
 # least range assumed, so that groups of near-equal documents stay tolerant.
 FENCE = 4.0
+# No group's limits lie further out than so many ranges beyond the inner quantiles of
+# its language. Bad texts that differ a little each, up to a third of a language,
+# move its quartiles but not these.
+OUTER_FENCE = 10.0
+INNER = (0.35, 0.65)
 MEASURES = {"word_length": 0.25, "symbol_share": 0.01, "dup_line_share": 0.05,
             "repeat_share": 0.05}
 
@@ -71,11 +77,11 @@ def _counts(texts: pd.Series) -> pd.DataFrame:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source``, the counts of each whole text, and the
-    measures that the thresholds hold for (null without words)."""
-    counts = docs.select("doc_id", "lang", "source", _counts("text").alias("c"))
+    """``doc_id``, ``lang``, ``source``, ``text_hash``, the counts of each whole text,
+    and the measures that the thresholds hold for (null without words)."""
+    counts = docs.select("doc_id", "lang", "source", F.xxhash64("text").alias("text_hash"), _counts("text").alias("c"))
     n_words = F.nullif("n_words", F.lit(0))
-    return counts.select("doc_id", "lang", "source", "c.*").withColumns({
+    return counts.select("doc_id", "lang", "source", "text_hash", "c.*").withColumns({
         "word_length": F.col("word_chars") / n_words,
         "symbol_share": F.col("n_symbols") / F.nullif("word_chars", F.lit(0)),
         "dup_line_share": F.col("n_dup_lines") / F.nullif("n_lines", F.lit(0)),
@@ -86,10 +92,11 @@ def measured(docs: DataFrame) -> DataFrame:
 def thresholds(measures: DataFrame) -> DataFrame:
     """Lowest and highest value of each measure per ``lang`` and ``source``.
 
-    One pass sketches every group; the sketches of a language, and of all, are
-    merged from them. Nulls in ``lang`` or ``source`` form groups of their own.
+    One pass sketches the distinct texts of every group; the sketches of a language,
+    and of all, are merged from them. Nulls in ``lang`` or ``source`` form groups of
+    their own.
     """
-    sketches = measures.groupBy("lang", "source").agg(
+    sketches = measures.dropDuplicates(["lang", "source", "text_hash"]).groupBy("lang", "source").agg(
         F.count("n_words").alias("n"),
         *[F.kll_sketch_agg_double(F.coalesce(m, F.lit(0.0))).alias(m) for m in MEASURES]
     ).checkpoint()
@@ -105,13 +112,17 @@ def thresholds(measures: DataFrame) -> DataFrame:
         named(merged("lang"), "_1"), F.col("lang_0").eqNullSafe(F.col("lang_1")))
     overall = merged().first()
 
+    def limits(sketch: F.Column, quantiles: tuple[float, float], least: float, ranges: float) -> list[F.Column]:
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in quantiles)
+        spread = F.greatest(high - low, F.lit(least)) * ranges
+        return [low - spread, high + spread]
+
     def fence(m: str, least: float) -> list[F.Column]:
-        chosen = (F.when(F.col("n_0") >= MIN_GROUP, F.col(m + "_0"))
-                  .when(F.col("n_1") >= MIN_GROUP, F.col(m + "_1"))
-                  .otherwise(F.lit(overall[m])))
-        low, high = (F.kll_sketch_get_quantile_double(chosen, F.lit(q)) for q in (0.25, 0.75))
-        spread = F.greatest(high - low, F.lit(least)) * FENCE
-        return [(low - spread).alias(m + "_min"), (high + spread).alias(m + "_max")]
+        wider = F.when(F.col("n_1") >= MIN_GROUP, F.col(m + "_1")).otherwise(F.lit(overall[m]))
+        chosen = F.when(F.col("n_0") >= MIN_GROUP, F.col(m + "_0")).otherwise(wider)
+        low, high = limits(chosen, (0.25, 0.75), least, FENCE)
+        lowest, highest = limits(wider, INNER, least, OUTER_FENCE)
+        return [F.greatest(low, lowest).alias(m + "_min"), F.least(high, highest).alias(m + "_max")]
 
     return levels.select(
         F.col("lang_0").alias("group_lang"), F.col("source_0").alias("group_source"),
