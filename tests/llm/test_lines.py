@@ -24,6 +24,7 @@ def test_blocks_of_two_documents():
     assert blocks([1, 2, 3, 4], [3, 4, 1, 2]) == [0, 1, 2, 3]      # blocks that moved
     assert blocks([1, 2, 7, 3], [1, 2, 3], 2) == [0, 1]            # too short once cut
     assert blocks([5, 5, 5], [5, 5, 5, 5]) == [0, 1, 2]            # repeated lines pair up
+    assert blocks([1, 2, 3], [1, 9, 1, 2, 3], 3) == [2, 3, 4]      # its first line also stands alone
     assert blocks([], [1]) == blocks([1], []) == blocks([0], [0]) == []
 
 
@@ -59,3 +60,17 @@ def test_passages_stay_in_the_earliest_document(cleaned):
 def test_a_line_of_many_documents_stays_once(cleaned):
     _, got, _, common = cleaned
     assert [i for i in range(100, 400) if common in got[i]["text"]] == [100]
+
+
+def test_short_lines_that_stand_alone_in_older_documents(documents):
+    """Documents 10 and 11 share a list; each of its lines is also in an older one.
+    The list's last line is too short to begin a run of its own."""
+    rng = random.Random(4)
+    shared = [line(rng, n) for n in (4, 4, 4, 1)]
+    rows = [(i, "\n".join([line(rng), x, line(rng)])) for i, x in enumerate(shared)]
+    rows += [(9, "\n".join([line(rng), *shared[:3], line(rng)])),
+             (10, "\n".join([line(rng), *shared])), (11, "\n".join([*shared, "its own last line"]))]
+    got = {r["doc_id"]: r for r in remove_repeated_lines(documents(rows)).collect()}
+    assert all(got[i]["lines_removed"] == 0 for i in (0, 1, 2, 3, 9))
+    assert got[10]["lines_removed"] == 3
+    assert got[11]["text"] == "its own last line"

@@ -1,10 +1,10 @@
 """Passages that a document repeats from an earlier one, removed line by line.
 
-Documents overlap where they share lines. Every line is looked up in the
-earliest document that holds it, so a document meets each earlier one from which
-it repeats something, and a line in thousands of documents makes thousands of
-pairs, not millions. Each pair is aligned by patience diff, and common blocks
-are deleted from the later document.
+Documents overlap where they share runs of lines. Every shortest run with enough
+words for a block is looked up in the earliest document that holds it, so each
+line of a repeated block leads to a document that has it in such a block too, and
+a run in thousands of documents makes thousands of pairs, not millions. Each pair
+is aligned by patience diff, and common blocks are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -41,6 +41,29 @@ def _lines(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"hashes": hashes, "words": words})
 
 
+def shortest_runs(hashes: np.ndarray, words: np.ndarray, least: int = MIN_BLOCK_WORDS) -> np.ndarray:
+    """Hashes of the distinct shortest runs of at least ``least`` words that begin or
+    end at some line. Blank lines do not count.
+
+    Runs that begin at a line may all end before a block's last short lines; those
+    that end at a line reach these."""
+    some = np.flatnonzero(hashes)
+    line = hashes[some].view(np.uint64)
+    until = np.concatenate([[0], np.cumsum(words[some], dtype=np.int64)])
+    ends = np.searchsorted(until, until[:-1] + least)
+    starts = np.searchsorted(until, until[1:] - least, side="right") - 1
+    begin = np.concatenate([np.arange(len(line)), starts])
+    end = np.concatenate([ends, np.arange(1, len(line) + 1)])
+    whole = (begin >= 0) & (end <= len(line))
+    begin, end = begin[whole], end[whole]
+    keys = np.zeros(len(begin), np.uint64)
+    for k in range(int((end - begin).max(initial=0))):
+        on = np.flatnonzero(begin + k < end)
+        mixed = (keys[on] ^ line[begin[on] + k]) * np.uint64(0x9E3779B97F4A7C15)
+        keys[on] = mixed ^ (mixed >> np.uint64(32))
+    return np.unique(keys).view(np.int64)
+
+
 def _numbered(lines: np.ndarray) -> dict[tuple[int, int], int]:
     """Lines with words by hash and occurrence, in their order."""
     seen: dict[int, int] = defaultdict(int)
@@ -75,24 +98,63 @@ def common_blocks(
 ) -> list[int]:
     """Lines of ``later`` in blocks of at least ``least`` words that ``earlier`` has
     too. The longest alignment comes first; blocks that moved are taken from what
-    it leaves. Blank lines never divide a block."""
+    it leaves, and then those whose lines also stand elsewhere, which pairs them
+    wrongly. Blank lines never divide a block."""
     old, new = _numbered(earlier), _numbered(later)
     line = np.flatnonzero(later)
     matches = [(b, old[key]) for key, b in new.items() if key in old]
     aligned = set(_rising([a for _, a in matches]))
-    out: list[int] = []
+    free_old, free_new = np.ones(len(old), bool), np.ones(len(new), bool)
     for chosen in ([m for i, m in enumerate(matches) if i in aligned],
                    [m for i, m in enumerate(matches) if i not in aligned]):
-        block: list[int] = []
+        block: list[tuple[int, int]] = []
         last = None
         for b, a in [*chosen, (-1, -1)]:
             if last != (b - 1, a - 1):
-                if sum(int(words[line[x]]) for x in block) >= least:
-                    out += [int(line[x]) for x in block]
+                if sum(int(words[line[x]]) for x, _ in block) >= least:
+                    for x, y in block:
+                        free_new[x] = free_old[y] = False
                 block = []
-            block.append(b)
+            block.append((b, a))
             last = (b, a)
-    return sorted(out)
+    if len(matches) > free_new.size - free_new.sum():
+        _pair_again(earlier[earlier != 0], later[line], words[line], free_old, free_new, least)
+    return line[~free_new].tolist()
+
+
+def _pair_again(old: np.ndarray, new: np.ndarray, words: np.ndarray,
+                free_old: np.ndarray, free_new: np.ndarray, least: int) -> None:
+    """Pair blocks of free lines wherever they stand, and mark them as not free."""
+    a_lines, b_lines = old.tolist(), new.tolist()
+    size = dict(zip(b_lines, words.tolist()))
+
+    def run(lines: list[int], free: np.ndarray, at: int) -> tuple[int, ...] | None:
+        """The shortest run from a line on that has enough words."""
+        n, end = 0, at
+        while n < least:
+            if end == len(lines) or not free[end] or lines[end] not in size:
+                return None
+            n += size[lines[end]]
+            end += 1
+        return tuple(lines[at:end])
+
+    places = defaultdict(list)
+    for a in range(len(a_lines) - 1, -1, -1):
+        if (key := run(a_lines, free_old, a)) is not None:
+            places[key].append(a)
+    b = 0
+    while places and b < len(b_lines):
+        key = run(b_lines, free_new, b)
+        at = places.get(key, [])
+        while at and not free_old[at[-1]:at[-1] + len(key)].all():
+            at.pop()
+        if not at:
+            b += 1
+            continue
+        a = at.pop()
+        while (a < len(a_lines) and b < len(b_lines) and free_old[a] and free_new[b] and a_lines[a] == b_lines[b]):
+            free_old[a] = free_new[b] = False
+            a, b = a + 1, b + 1
 
 
 def repeated_lines(docs: DataFrame, *, least: int = MIN_BLOCK_WORDS) -> DataFrame:
@@ -105,9 +167,16 @@ def repeated_lines(docs: DataFrame, *, least: int = MIN_BLOCK_WORDS) -> DataFram
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
     lined = docs.where("text is not null").select(key, _lines("text").alias("x")).select(
         "doc", "x.*").dropDuplicates(["doc"]).checkpoint()
-    held = lined.select("doc", F.explode(F.array_distinct("hashes")).alias("line")).where("line != 0")
-    first = held.groupBy("line").agg(F.min("doc").alias("earlier"), F.count("*").alias("n")).where("n > 1")
-    pairs = held.join(first, "line").where(F.col("doc") != F.col("earlier")).select(
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def runs(hashes: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([shortest_runs(h, w, least) for h, w in zip(hashes, words)], dtype=object)
+
+    held = lined.select("doc", F.explode(runs("hashes", "words")).alias("run"))
+    # Dealt out anew, so that the join can split a run that very many documents hold.
+    first = held.groupBy("run").agg(F.min("doc").alias("earlier"), F.count("*").alias("n")).where(
+        "n > 1").repartition("run", "earlier")
+    pairs = held.join(first, "run").where(F.col("doc") != F.col("earlier")).select(
         "earlier", "doc").distinct()
     both = (
         pairs.join(lined, "doc")
