@@ -14,8 +14,8 @@ from transitlens.llm import credentials, language, lines, packing, simhash
 from transitlens.llm.wordpieces import default_tokenizer
 from transitlens.sources.writers import new_output_folder, write_parquet
 
-# Texts in which less than this share of the words is in one known language go.
-MIN_LANGUAGE_SHARE = 0.5
+# Texts in which less than this share of the words fits any known language go.
+MIN_FITTING_SHARE = 0.1
 # Whole texts are long: so many at most go to a Python worker in one batch.
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 MAX_BATCH_ROWS = 1000
@@ -30,12 +30,16 @@ def hold_small_batches(spark: SparkSession) -> None:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach. Texts without letters,
-    null texts and mixtures without a main language go; a missing language is
-    filled in."""
+    """Documents in languages that the labelled ones teach, also in several at once.
+    Null texts, and those without letters or whose words fit no known language, go.
+    A missing language is filled in with the likeliest. Where no document is
+    labelled, all texts with letters stay."""
     hold_small_batches(spark)
-    found = language.identify_languages(docs, language.learn_languages(docs))
-    known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE))
+    tagger = language.learn_languages(docs)
+    if not tagger.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, tagger)
+    known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("fitting") >= MIN_FITTING_SHARE))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

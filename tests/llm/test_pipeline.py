@@ -40,3 +40,25 @@ def test_stages(spark, documents, tokenizer, tmp_path):
         ids = np.frombuffer(b"".join(p["ids"] for p in own), "<u4").tolist()
         assert ids == [*plain.encode(row["text"], add_special_tokens=False).ids, 1]
     assert {p["doc_id"] for p in pieces} == set(kept)
+
+
+def test_mixtures_and_unlabelled_documents_stay(spark, documents, tmp_path):
+    rng = random.Random(5)
+    fr = "le la les des est une dans pour que qui sur avec pas plus sont cette mais nous vous leur".split()
+    words = {"en": EN, "de": DE, "fr": fr}
+
+    def prose(lang):
+        return " ".join(rng.choices(words[lang], k=40))
+
+    rows = [(100 * k + i, prose(lang), lang, "web") for k, lang in enumerate(words) for i in range(30)]
+    mixed = [(900, " ".join(map(prose, words)), None, "web"), (901, f"{prose('en')} {prose('fr')}", None, "web")]
+    other = [(902, "это текст на другом языке " * 9, None, "web"), (903, "123 ***", None, "web")]
+
+    def kept(some):
+        return {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_known_languages(
+            spark, documents(some), str(tmp_path)).collect()}
+
+    got = kept(rows + mixed + other)
+    assert set(got) == {r[0] for r in rows + mixed}
+    assert got[900] in words and got[901] in ("en", "fr")
+    assert set(kept(mixed + other)) == {900, 901, 902}

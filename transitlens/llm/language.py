@@ -36,6 +36,8 @@ KEPT_WORDS = 200_000
 BATCH_WORDS = 150_000
 # Words that are passed over one by one; longer texts are cut into such pieces.
 PIECE_WORDS = 64
+# A word fits a language that has more than this share of its probability.
+SURE = 0.6
 
 
 def features(word: str) -> list[str]:
@@ -263,27 +265,30 @@ def learn_languages(labelled: DataFrame) -> Tagger:
 
 
 def identify_languages(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``: the language most words are in, by
-    their probabilities, and its share of them. A null text, or one without a
-    letter, is ``und`` with score 0. Every row stays; columns of these names are
-    replaced."""
+    """``docs`` with ``lang_pred``, ``score`` and ``fitting``: the language most words
+    are in, by their probabilities, its share of them, and the share of words that
+    fit any one language. A null text, or one without a letter, is ``und`` with
+    zeros. Every row stays; columns of these names are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
-    @F.pandas_udf(T.StructType([T.StructField("lang", T.StringType()), T.StructField("share", T.DoubleType())]))
+    @F.pandas_udf(T.StructType([T.StructField("lang", T.StringType()), T.StructField("share", T.DoubleType()),
+                                T.StructField("fitting", T.DoubleType())]))
     def named(texts: pd.Series) -> pd.DataFrame:
         field_ = shared.value
         rows = []
         for words in field_.batches(texts):
             share = words.mean(axis=0, dtype=np.float64) if words.size else np.zeros(0)
-            rows.append((field_.labels[int(share.argmax())], min(1.0, float(share.max()))) if share.size else (UNKNOWN, 0.0))
-        return pd.DataFrame(rows, columns=["lang", "share"])
+            rows.append((field_.labels[int(share.argmax())], min(1.0, float(share.max())),
+                         float((words.max(axis=1) > SURE).mean())) if share.size else (UNKNOWN, 0.0, 0.0))
+        return pd.DataFrame(rows, columns=["lang", "share", "fitting"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     # A filter on a deterministic result would be moved below it and name each text twice.
     return (
         docs.withColumn("_named", named.asNondeterministic()("text"))
         .withColumns({"lang_pred": F.when(lettered, F.col("_named.lang")).otherwise(UNKNOWN),
-                      "score": F.when(lettered, F.col("_named.share")).otherwise(0.0)})
+                      "score": F.when(lettered, F.col("_named.share")).otherwise(0.0),
+                      "fitting": F.when(lettered, F.col("_named.fitting")).otherwise(0.0)})
         .drop("_named"))
 
 
