@@ -39,3 +39,15 @@ def test_documents(documents, model):
     assert sorted(got) == [(1, [(1, "mit"), (3, "creative-commons")]), (2, []), (3, []), (3, []), (4, [])]
     assert sample_passages(docs.where("false")) == [] and len(sample_passages(docs)) >= 2
     assert find_licenses(docs.where("false"), fit([])).count() == 0
+
+
+@pytest.mark.parametrize("line, families", [
+    ("All rights reserved.", ["reserved"]), ("Copyright 2020 Some Name. All rights reserved.", ["reserved"]),
+    ("MIT License", ["mit"]), ("Apache License", ["apache"]), ("GNU Lesser General Public License", ["lgpl"]),
+    ("# SPDX-License-Identifier: MIT", ["mit"]), ("SPDX-License-Identifier: (MIT OR Apache-2.0)", ["mit", "apache"]),
+    ("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0", ["gpl"]),
+    ("SPDX-License-Identifier: Ruby", ["unknown"]), ("Released under the Artistic License.", ["unknown"]),
+    ("All rights of way are reserved for trams.", []), ("The MIT license plate was on the blue car.", []),
+])
+def test_short_reserved_and_unknown_notices(model, line, families):
+    assert [n[1] for n in model.notices(line)] == families

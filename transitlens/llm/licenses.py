@@ -3,7 +3,8 @@
 A logistic regression over single words and word pairs tells licence families
 from each other and from ordinary text. It learns from known notices, varied as
 people vary them, and from paragraphs of the documents at hand. A paragraph
-counts only if its words also match one of the family's notices.
+counts only if its words also match one of the family's notices; one that grants
+a licence of no known family is reported as unknown. SPDX tags are read as such.
 """
 
 from __future__ import annotations
@@ -48,7 +49,50 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
+    "agpl": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+    ],
+    "boost": ["Distributed under the Boost Software License, Version 1.0."],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License 2.0.",
+    ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted.",
+    ],
+    "lgpl": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+    ],
+    "public-domain": [
+        "This is free and unencumbered software released into the public domain.",
+        "To the extent possible under law, the author has waived all copyright and related rights to this work.",
+    ],
+    "reserved": ["All rights reserved."],
+    "zlib": [
+        "This software is provided as-is, without any express or implied warranty. Permission is granted to "
+        "anyone to use this software for any purpose, including commercial applications.",
+    ],
+}
+# Names that are a notice where they stand on a line of their own.
+TITLES = {
+    "agpl": ["GNU Affero General Public License"], "apache": ["Apache License", "Apache License, Version 2.0"],
+    "boost": ["Boost Software License"], "bsd": ["BSD License", "BSD 3-Clause License", "BSD 2-Clause License"],
+    "creative-commons": ["Creative Commons License", "CC BY 4.0", "CC BY-SA 4.0"],
+    "epl": ["Eclipse Public License"], "gpl": ["GNU General Public License"], "isc": ["ISC License"],
+    "lgpl": ["GNU Lesser General Public License"], "mit": ["MIT License", "The MIT License"],
+    "mpl": ["Mozilla Public License"], "zlib": ["zlib License"],
 }
+# Families by the beginnings of SPDX licence names, in lower case.
+SPDX = {"agpl": "agpl", "apache": "apache", "bsd": "bsd", "0bsd": "bsd", "bsl": "boost", "cc0": "public-domain",
+        "cc-by": "creative-commons", "epl": "epl", "gpl": "gpl", "isc": "isc", "lgpl": "lgpl", "mit": "mit",
+        "mpl": "mpl", "unlicense": "public-domain", "zlib": "zlib"}
+SPDX_TAG = re.compile(r"spdx-license-identifier:\s*(\(*[\w.+-]+\)*(?:\s+(?:and|or|with)\s+\(*[\w.+-]+\)*)*)")
+UNKNOWN = "unknown"
+GRANT = re.compile(r"\b(?:licen[sc]ed|released|distributed|published|(?:made )?available) under (?:\S+ ){0,8}?licen[sc]e\b")
 # Sentences about licences that grant nothing; made up as examples.
 MENTIONS = [
     "A driving license must be renewed every ten years.", "The license plate was found under the car.",
@@ -73,11 +117,29 @@ def terms(paragraph: str) -> set[str]:
     return {*words, *map(" ".join, zip(words, words[1:]))}
 
 
+def pairs(found: set[str]) -> set[str]:
+    return {t for t in found if " " in t}
+
+
 def match(found: set[str], notice: set[str]) -> float:
     """The share of word pairs that a paragraph and a notice have in common, of the
-    shorter one's pairs, so that wrapped and embedded notices match too."""
-    a, b = ({t for t in x if " " in t} for x in (found, notice))
-    return len(a & b) / max(4, min(len(a), len(b)))
+    shorter one's pairs, so that wrapped and embedded notices match too. A few
+    words do not match a longer notice."""
+    a, b = pairs(found), pairs(notice)
+    return len(a & b) / max(1, min(4, len(b)), min(len(a), len(b)))
+
+
+def match_title(found: set[str], title: set[str]) -> float:
+    """The share of word pairs in common, of the longer one's pairs."""
+    a, b = pairs(found), pairs(title)
+    return len(a & b) / max(1, len(a), len(b))
+
+
+def tagged(line: str) -> list[str]:
+    """The families that the SPDX tags of a line in lower case name."""
+    names = [n for tag in SPDX_TAG.findall(line) for n in re.sub(r"\bwith\s+\S+", "", tag).split() if n not in ("and", "or")]
+    return list(dict.fromkeys(
+        next((f for start, f in SPDX.items() if n.strip("()").startswith(start)), UNKNOWN) for n in names))
 
 
 @dataclass
@@ -101,17 +163,25 @@ class Classifier:
     def notices(self, text: str | None) -> list[tuple[int, str, float, float]]:
         """(line, family, probability, match) of each licence notice in a text."""
         out = []
-        for i, line in enumerate((text or "").split("\n")):
-            words = set(WORD.findall(line.lower()))
+        for i, line in enumerate((text or "").lower().split("\n")):
+            if "spdx-license" in line and (named := tagged(line)):
+                out += [(i, family, 1.0, 1.0) for family in named]
+                continue
+            words = set(WORD.findall(line))
             if len(words & self.number.keys()) < 2:
                 continue
             found = terms(line)
             p = self.probabilities([self.ids(found)])[0]
             family = self.families[int(p.argmax())]
             if family != OTHER and p.max() >= MIN_PROBABILITY:
-                alike = max(match(found, terms(n)) for n in NOTICES[family])
+                alike = max([match(found, terms(n)) for n in NOTICES[family]]
+                            + [match_title(found, terms(n)) for n in TITLES.get(family, [])])
                 if alike >= MIN_MATCH:
                     out.append((i, family, float(p.max()), min(1.0, alike)))
+                    continue
+            sure = 1 - float(p[self.families.index(OTHER)])
+            if sure >= MIN_PROBABILITY and "licen" in line and GRANT.search(line):
+                out.append((i, UNKNOWN, sure, 0.0))
         return out
 
 
@@ -132,6 +202,7 @@ def fit(ordinary: list[str], seed: int = 5) -> Classifier:
                 around = rng.choice(surround, int(rng.integers(0, 8))).tolist()
                 cut = int(rng.integers(0, len(around) + 1))
                 examples.append((terms(" ".join(around[:cut] + words + around[cut:])), label))
+        examples += [(terms(t), label) for t in TITLES.get(families[label], []) for _ in range(VARIANTS // 2)]
     # Terms of ordinary text alone tell nothing about families.
     counts = Counter(t for found, label in examples if label < len(families) - 1 for t in found)
     number = {t: i for i, t in enumerate(sorted(t for t, n in counts.items() if n >= VARIANTS // 4))}
