@@ -51,3 +51,17 @@ def test_documents(documents, model):
 ])
 def test_short_reserved_and_unknown_notices(model, line, families):
     assert [n[1] for n in model.notices(line)] == families
+
+
+def test_several_licences_in_one_line(model):
+    def families(text):
+        return sorted(n[1] for n in model.notices(text))
+
+    assert families("Dual licensed under the MIT License and the Apache License, Version 2.0.") == ["apache", "mit"]
+    assert families("Licensed under either of Apache License, Version 2.0 or MIT License.") == ["apache", "mit"]
+    rng = random.Random(2)
+    for gap in range(60, 80, 3):
+        text = [" ".join(rng.choices(WORDS, k=gap)) for _ in range(4)]
+        long = f"{text[0]} Released under the MIT License. {text[1]} Licensed under CC BY 4.0. {text[2]} " \
+               f"Released under the MIT License. {text[3]}"
+        assert families(long) == ["creative-commons", "mit", "mit"], gap

@@ -9,6 +9,7 @@ a licence of no known family is reported as unknown. SPDX tags are read as such.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -109,6 +110,8 @@ PASSAGE_CHARS = 300
 VARIANTS = 60
 MIN_PROBABILITY = 0.5
 MIN_MATCH = 0.6
+# Longer lines are read in stretches of so many words, each half over the one before.
+STRETCH_WORDS = 40
 
 
 def terms(paragraph: str) -> set[str]:
@@ -135,6 +138,41 @@ def match_title(found: set[str], title: set[str]) -> float:
     return len(a & b) / max(1, len(a), len(b))
 
 
+@functools.cache
+def templates() -> dict[str, tuple[list[set[str]], list[set[str]]]]:
+    """The terms of each family's notices and titles."""
+    return {f: ([terms(n) for n in notices], [terms(t) for t in TITLES.get(f, [])]) for f, notices in NOTICES.items()}
+
+
+def confirmed(found: set[str], likely: list[str]) -> list[tuple[str, float]]:
+    """Families with a notice that matches, and the match. The likeliest come first;
+    a further one needs a title of its own, or a notice that those before it do
+    not explain."""
+    out: list[tuple[str, float]] = []
+    told: set[str] = set()
+    for family in likely:
+        notices, titles = templates()[family]
+        alike = max([match(found, n) for n in notices] + [match_title(found, t) for t in titles])
+        if out:
+            new = max((len(pairs(found & n) - told) / max(1, len(pairs(found & n)))
+                       for n in notices if match(found, n) >= MIN_MATCH), default=0.0)
+            named = any(pairs(t) <= found and not pairs(t) <= told for t in titles)
+            alike = 1.0 if named else alike if new >= 0.5 else 0.0
+        if alike >= MIN_MATCH:
+            out.append((family, min(1.0, alike)))
+            told = told.union(*notices, *titles)
+    return out
+
+
+def stretches(line: str) -> list[str]:
+    """A line, or overlapping parts of a long one."""
+    words = line.split()
+    if len(words) <= STRETCH_WORDS:
+        return [line]
+    half = STRETCH_WORDS // 2
+    return [" ".join(words[at:at + STRETCH_WORDS]) for at in range(0, len(words) - half, half)]
+
+
 def tagged(line: str) -> list[str]:
     """The families that the SPDX tags of a line in lower case name."""
     names = [n for tag in SPDX_TAG.findall(line) for n in re.sub(r"\bwith\s+\S+", "", tag).split() if n not in ("and", "or")]
@@ -161,29 +199,40 @@ class Classifier:
         return sorted(self.number[t] for t in found & self.number.keys())
 
     def notices(self, text: str | None) -> list[tuple[int, str, float, float]]:
-        """(line, family, probability, match) of each licence notice in a text."""
+        """(line, family, probability, match) of each licence notice in a text. Where
+        a stretch names several licences, the further ones have the probability that
+        it is a notice at all."""
         out = []
         for i, line in enumerate((text or "").lower().split("\n")):
-            if "spdx-license" in line and (named := tagged(line)):
-                out += [(i, family, 1.0, 1.0) for family in named]
+            if "spdx-license" in line:
+                out += [(i, family, 1.0, 1.0) for family in tagged(line)]
+                line = SPDX_TAG.sub(" ", line)
+            if len(set(WORD.findall(line)) & self.number.keys()) < 2:
                 continue
-            words = set(WORD.findall(line))
-            if len(words & self.number.keys()) < 2:
-                continue
-            found = terms(line)
-            p = self.probabilities([self.ids(found)])[0]
-            family = self.families[int(p.argmax())]
-            if family != OTHER and p.max() >= MIN_PROBABILITY:
-                alike = max([match(found, terms(n)) for n in NOTICES[family]]
-                            + [match_title(found, terms(n)) for n in TITLES.get(family, [])])
-                if alike >= MIN_MATCH:
-                    out.append((i, family, float(p.max()), min(1.0, alike)))
-                    continue
-            sure = 1 - float(p[self.families.index(OTHER)])
-            if sure >= MIN_PROBABILITY and "licen" in line and GRANT.search(line):
-                out.append((i, UNKNOWN, sure, 0.0))
+            before: set[str] = set()
+            for part in stretches(line):
+                here = self.read(part)
+                # What two neighbours share is found in both.
+                out += [(i, *n) for n in here if n[0] not in before]
+                before = {n[0] for n in here} - before
         return out
 
+    def read(self, part: str) -> list[tuple[str, float, float]]:
+        """(family, probability, match) of each licence that a stretch names."""
+        found = terms(part)
+        ids = self.ids(found)
+        if len(ids) < 2:
+            return []
+        p = self.probabilities([ids])[0]
+        sure = 1 - float(p[self.families.index(OTHER)])
+        if sure < MIN_PROBABILITY:
+            return []
+        likely = [self.families[k] for k in np.argsort(-p, kind="stable") if self.families[k] != OTHER]
+        named = confirmed(found, likely)
+        if not named and "licen" in part and GRANT.search(part):
+            return [(UNKNOWN, sure, 0.0)]
+        return [(f, float(p[self.families.index(f)]) if k == 0 else sure, alike) for k, (f, alike) in enumerate(named)]
+
 
 def fit(ordinary: list[str], seed: int = 5) -> Classifier:
     """A classifier learned from varied notices and ``ordinary`` paragraphs; those
@@ -199,7 +248,8 @@ def fit(ordinary: list[str], seed: int = 5) -> Classifier:
         for notice in notices:
             for _ in range(VARIANTS):
                 words = [w for w in notice.split() if rng.random() > 0.08]
-                around = rng.choice(surround, int(rng.integers(0, 8))).tolist()
+                most = 8 if rng.random() < 0.5 else STRETCH_WORDS  # alone, or within a long line
+                around = rng.choice(surround, int(rng.integers(0, most))).tolist()
                 cut = int(rng.integers(0, len(around) + 1))
                 examples.append((terms(" ".join(around[:cut] + words + around[cut:])), label))
         examples += [(terms(t), label) for t in TITLES.get(families[label], []) for _ in range(VARIANTS // 2)]
