@@ -14,6 +14,9 @@ Each module holds one operator with a general interface on DataFrames, and a
 ``wordpieces``     word-piece ids of texts, and texts of ids
 ``caps``           near-duplicate vectors by spherical-cap filters
 ``quality``        quality rules whose thresholds follow each language and source
+``shards``         documents dealt into even shards that keep linked ones together
+``filters``        what a chain of filters removes in every order
+``conversations``  the trie of conversations that begin alike
 =================  ==========================================================
 
 Documents are rows with ``doc_id``, ``text``, ``lang``, ``source`` and
