@@ -47,7 +47,7 @@ def test_trie_of_random_conversations(spark):
     assert got[50, 690][1:5] == (2, 2, 2, 1) and got[51, 691][1:3] == (1, 0)
     root = got[0, 0]
     assert root[1] == 42 and root[3] == expected[0, 0][3] + 2
-    assert root[4] == expected[0, 0][4] + 689 + ((50, 1) not in got)
+    assert root[4] == expected[0, 0][4] + 690
 
 
 def test_plain_rows(spark):
