@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import pytest
 
-from transitlens.plans import audits, bus, geo, ingest, rail, share, steps, transfers, trends
+from transitlens.plans import (
+    audits, bus, geo, ingest, names, rail, rollups, share, steps, stops, transfers, trends)
 from transitlens.plans.catalog import report_sql, report_sql_names
 
 from helpers import multiset
 
-MODULES = (rail, bus, transfers, share, trends, geo, audits, ingest, steps)
+MODULES = (rail, bus, transfers, share, trends, geo, audits, ingest, steps,
+           stops, names, rollups)
 
 
 def job(name: str):
@@ -24,19 +26,25 @@ def job(name: str):
     raise LookupError(name)
 
 
+def plain(rows):
+    """Rows as tuples, with their lists as tuples too."""
+    rows = rows if isinstance(rows, list) else rows.collect()
+    return [tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows]
+
+
 @pytest.mark.parametrize("name", report_sql_names())
 def test_report_matches_sql(spark, small_dir, small_duck, name):
     got = job(name)(spark, small_dir)
-    rows = [tuple(r) for r in got.collect()]
+    rows = plain(got)
     expected = small_duck.execute(report_sql(name)).fetchall()
     assert rows, f"{name} returned no rows"
-    assert multiset(rows) == multiset(expected)
+    assert multiset(rows) == multiset(plain(expected))
 
 
 @pytest.mark.parametrize("name", report_sql_names())
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, odd_duck, name):
-    rows = [tuple(r) for r in job(name)(spark, odd_dir).collect()]
-    assert multiset(rows) == multiset(odd_duck.execute(report_sql(name)).fetchall())
+    rows = plain(job(name)(spark, odd_dir))
+    assert multiset(rows) == multiset(plain(odd_duck.execute(report_sql(name)).fetchall()))
 
 
 def test_every_sql_has_a_job():
