@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
 
-from transitlens.llm.credentials import find_credentials, redact_credentials, run_find_credentials
+from transitlens.llm.credentials import (
+    BASE, BLANK_LINE, KINDS, NEEDS, REACH, ROLES, find_credentials, redact_credentials, run_find_credentials)
 
 KEY = "AKIA" + "MADEUP7EXAMPLE22"
 OPAQUE = "wJalrXUtnFEMIK7MDENGbPxRfi"
@@ -55,6 +57,50 @@ def test_weak_parts_need_company(spark, table):
     assert spans[14] == ["account", "endpoint"]
 
 
+def added_spans(text):
+    """Weak parts by comparing every two parts of a text."""
+    parts = []
+    for kind, (pattern, group, least) in KINDS.items():
+        parts += [(m.start(), m.end(), kind) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    breaks = [m.start() for m in re.finditer(BLANK_LINE, text)]
+
+    def overlap(a, kinds):
+        return any(k in kinds and s < a[1] and a[0] < e for s, e, k in parts)
+
+    parts = [p for p in parts if not (p[2] == "opaque" and overlap(p, ("account", "endpoint")))]
+    parts = [p for p in parts if not (p[2] == "account" and overlap(p, ("assign", "hex")))]
+    for a in parts:
+        near = {ROLES[k] for s, e, k in parts if max(s - a[1], a[0] - e) <= REACH
+                and sum(b < s for b in breaks) == sum(b < a[0] for b in breaks)}
+        if a[2] in NEEDS and near >= set(NEEDS[a[2]]) and not overlap(a, BASE):
+            yield f"{a[2]}:{a[0]}:{a[1]}"
+
+
+def test_added_spans_of_mixed_parts(spark, documents, scratch):
+    rng = random.Random(9)
+    parts = ["user: someone", f"login={OPAQUE}", OPAQUE, KEY, "https://db.example/x", "token=abcdefgh", "b0" * 13,
+             f"https://x.example/?user={OPAQUE}", "\n\n", "far " * 30, "far " * 60, "\n", "account=0123456789abcdef01234567"]
+    texts = [" ".join(rng.choice(parts) for _ in range(rng.randint(1, 9))) for _ in range(250)]
+    documents(list(enumerate(texts))).write.parquet(f"{scratch}/documents.parquet")
+    for r in run_find_credentials(spark, scratch).collect():
+        added = [s for s in r.spans.split(",") if s.split(":")[0] in NEEDS]
+        assert sorted(added) == sorted(added_spans(texts[r.doc_id])), texts[r.doc_id]
+
+
+def test_one_string_is_not_two_parts(documents):
+    alone = ["login=JohnSmith1234567", "user: JohnSmith1234567", "account=MyShopAccount2024",
+             "see https://x.example/?user=AnnaMuster2024abc", "user=0123456789abcdefABCDEF01"]
+    pair = f"user: someone {OPAQUE}"
+    found = {r.doc_id: len(r.spans) for r in find_credentials(documents(list(enumerate([*alone, pair])))).collect()}
+    assert found == {**dict.fromkeys(range(5), 0), 5: 2}
+
+
+def test_columns_named_like_those_inside(spark):
+    columns = ["spans", "found_key", "row_key", "doc", "clean", "base"]
+    docs = spark.createDataFrame([(1, f"{KEY} x", *columns)], "doc_id long, text string, " + ", ".join(f"{c} string" for c in columns))
+    assert tuple(redact_credentials(docs).first()) == (1, "[credential] x", *columns)
+
+
 def test_redacted_texts_hold_no_credential(documents):
     docs = documents([(i, t) for i, t in enumerate(TEXTS)] + [(None, TEXTS[8])])
     clean = redact_credentials(docs)

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlens.llm.scans import broadcast_short_lists
+
 # Kind: pattern, the group that holds the value, and the value's least length.
 # The first three count on their own; the others need company.
-OPAQUE = "A-Za-z0-9+/_=-"
+OPAQUE = "A-Za-z0-9+/_-"
 KINDS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
                r"""([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -24,7 +26,7 @@ KINDS = {
     "endpoint": (r"""(?:https?|s?ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)"""
                  r"""://[^\s"'<>]+""", 0, 8),
     "opaque": (rf"(?<![{OPAQUE}])(?=[{OPAQUE}]*[a-z])(?=[{OPAQUE}]*[A-Z])(?=[{OPAQUE}]*[0-9])"
-               rf"[{OPAQUE}]{{16,}}", 0, 16),
+               rf"[{OPAQUE}]{{16,}}={{0,2}}", 0, 16),
 }
 BASE = ["assign", "access", "hex"]
 ROLES = {"access": "identifier", "account": "identifier", "assign": "secret", "hex": "secret",
@@ -82,8 +84,17 @@ def _parts(docs: DataFrame) -> DataFrame:
     blank = F.when(weak, F.regexp_extract_all("text", F.lit(BLANK_LINE), F.lit(0))).otherwise(none)
     spans = [_spans(F.col("text"), F.col(f"f_{kind}"), *what, i).alias(kind)
              for i, (kind, what) in enumerate(KINDS.items())]
-    return matches.withColumn("f_breaks", blank).select(
+    found = matches.withColumn("f_breaks", blank).select(
         "doc_id", "row_key", *spans, _spans(F.col("text"), F.col("f_breaks"), BLANK_LINE, 0, 0, 0).alias("breaks"))
+    # One string is one part: what an account or an address holds completes neither.
+    return found.withColumn("opaque", _apart("opaque", "account", "endpoint")).withColumn(
+        "account", _apart("account", "assign", "hex"))
+
+
+def _apart(spans: str, *others: str) -> Column:
+    """The ``spans`` that overlap none of ``others``."""
+    return F.filter(spans, lambda w: ~F.exists(
+        F.concat(*others), lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
 
 
 def row_key(doc_id: str, text: str) -> Column:
@@ -155,21 +166,21 @@ def find_credentials(docs: DataFrame, *, reach: int = REACH) -> DataFrame:
     linked = _linked(parts, reach).withColumnRenamed("row_key", "linked_key")
     out = parts.join(linked, F.col("row_key") == F.col("linked_key"), "left")
     base = F.concat(*BASE)
-    free = F.filter(F.coalesce("linked", F.expr(f"cast(array() as {SPANS})")), lambda w: ~F.exists(
-        F.concat(*BASE), lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    out = out.withColumn("linked", F.coalesce("linked", F.expr(f"cast(array() as {SPANS})")))
     return out.select("doc_id", "row_key", _ordered(base).alias("base"),
-                      _ordered(F.concat(base, free)).alias("spans"))
+                      _ordered(F.concat(base, _apart("linked", *BASE))).alias("spans"))
 
 
 def redact_credentials(docs: DataFrame, *, mark: str = "[credential]") -> DataFrame:
-    """``docs`` with every reported span replaced by ``mark``; no row goes.
+    """``docs`` with every reported span replaced by ``mark``; no row goes, and other
+    columns stay whatever their names.
 
     Overlapping spans are replaced once. ``n_chars``, where there is one, follows
     the new text.
     """
-    found = find_credentials(docs).where(F.size("spans") > 0).select(
-        F.col("row_key").alias("found_key"), "spans").dropDuplicates(["found_key"])
-    keyed = docs.withColumn("row_key", row_key("doc_id", "text"))
+    found = broadcast_short_lists(find_credentials(docs).where(F.size("spans") > 0).select(
+        "row_key", "spans").dropDuplicates(["row_key"]), "spans")
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), row_key("doc_id", "text"), "text")
     start = F.struct(F.lit(1).alias("at"), F.lit("").alias("text"))
 
     def cut(so_far: Column, s: Column) -> Column:
@@ -180,12 +191,9 @@ def redact_credentials(docs: DataFrame, *, mark: str = "[credential]") -> DataFr
 
     clean = F.aggregate("spans", start, cut, lambda x: F.concat(
         x["text"], F.substring(F.col("text"), x["at"], F.length("text"))))
-    out = keyed.join(found, F.col("row_key") == F.col("found_key"), "left").withColumn(
-        "text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(
-            F.col("n_chars")))
-    return out.select(*docs.columns)
+    out = keyed.join(found, "row_key", "left").withColumn("clean", F.when(F.size("spans") > 0, clean))
+    changed = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return out.select(*[F.coalesce(changed.get(c, F.lit(None)), F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def run_find_credentials(spark: SparkSession, source_dir: str) -> DataFrame:

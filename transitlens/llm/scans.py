@@ -1,4 +1,4 @@
-"""Running totals along large keys, and intermediate tables."""
+"""Running totals along large keys, intermediate tables, and lists small enough to broadcast."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from transitlens.sources.writers import new_output_folder, write_parquet
 
+# Rows and elements of lists, together, that are broadcast at most.
+BROADCAST_ELEMENTS = 500_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read again, so that what is built on it
@@ -37,3 +40,11 @@ def running(
         *keys, chunk, *[F.coalesce(total(F.col(n)).over(before), F.lit(0)).alias(a) for n, a in names.items()])
     return rows.join(ahead, [*keys, chunk]).withColumns(
         {n: add(F.col(names[n]), total(v).over(inside)) for n, v in values.items()}).drop(*names.values())
+
+
+def broadcast_short_lists(df: DataFrame, column: str) -> DataFrame:
+    """``df`` kept in the shared folder, and marked for broadcast if its rows and the
+    elements of the lists in ``column`` are few."""
+    df = df.checkpoint()
+    elements = df.agg(F.sum(F.size(column) + 1)).first()[0] or 0
+    return F.broadcast(df) if elements <= BROADCAST_ELEMENTS else df
