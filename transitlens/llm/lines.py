@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitlens.sources.readers import broadcast_if_small
+from transitlens.llm.scans import broadcast_short_lists
 
 # Common blocks of fewer words stay: headings, greetings and stock phrases.
 MIN_BLOCK_WORDS = 10
@@ -197,19 +197,21 @@ def remove_repeated_lines(docs: DataFrame, *, least: int = MIN_BLOCK_WORDS) -> D
     with ``lines_removed``, the number of lines that went.
 
     A document keeps its row even if no line is left. Null texts stay null. Equal
-    rows get equal results. ``n_chars``, where there is one, follows the new text.
+    rows get equal results. ``n_chars``, where there is one, follows the new text. A column
+    named ``lines_removed`` is replaced; others stay whatever their names.
     """
-    found = broadcast_if_small(repeated_lines(docs, least=least).select(
-        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "repeated"))
-    out = docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id"))
+    found = broadcast_short_lists(repeated_lines(docs, least=least).select(
+        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "repeated"), "repeated")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text")
+    out = rows.join(found, F.col("doc_id").eqNullSafe(F.col("found_id"))
                     & (F.xxhash64("text") == F.col("found_hash")), "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("repeated", i)), "\n")
+    new = {"text": kept, "n_chars": F.length(kept).cast("long")}
     removed = F.col("repeated").isNotNull()
-    new = {"text": F.when(removed, kept).otherwise(F.col("text"))}
-    if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(removed, F.length(kept).cast("long")).otherwise(F.col("n_chars"))
-    return out.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns if c != "lines_removed"],
-                      F.coalesce(F.size("repeated"), F.lit(0)).alias("lines_removed"))
+    return out.select(
+        *[(F.when(removed, new[c]).otherwise(F.col("doc")[c]) if c in new else F.col("doc")[c]).alias(c)
+          for c in docs.columns if c != "lines_removed"],
+        F.coalesce(F.size("repeated"), F.lit(0)).alias("lines_removed"))
 
 
 def run_remove_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
