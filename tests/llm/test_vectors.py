@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from transitlens.llm.caps import link_near_vectors
+from transitlens.llm.caps import filters, link_near_vectors
 
 
 def smallest_reachable(nodes, links):
@@ -54,3 +54,15 @@ def test_links(spark, vectors):
     wrong = [i for i in want if got[i] != want[i]]
     assert len(got) == len(want) and len(wrong) <= 0.01 * len(want), wrong
     assert link_near_vectors(df.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("size", [2, 8, 16, 32, 64, 200])
+def test_near_vectors_of_every_length_share_a_filter(size):
+    rng = np.random.default_rng(size)
+    a = rng.normal(size=(400, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    side = rng.normal(size=(400, size))
+    side -= (side * a).sum(axis=1, keepdims=True) * a
+    b = 0.985 * a + np.sqrt(1 - 0.985**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    shared = set(zip(*filters(a))) & set(zip(*filters(b)))
+    assert len({row for row, _ in shared}) >= 0.98 * 400

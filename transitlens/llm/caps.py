@@ -35,9 +35,11 @@ SEED = 11
 @functools.lru_cache(maxsize=4)
 def code_words(dimensions: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each code a random rotation, which spreads vectors evenly over the blocks,
-    and the unit code words of each block (blocks x words x coordinates)."""
+    and the unit code words of each block (blocks x words x coordinates). Short vectors
+    are turned into a space of ``CAP_DIMENSIONS``, in which they keep their cosines and
+    meet as many filters as longer ones."""
     rng = np.random.default_rng([SEED, dimensions])
-    width = -(-dimensions // BLOCKS)
+    width = -(-max(dimensions, CAP_DIMENSIONS) // BLOCKS)
     out = []
     for _ in range(CODES):
         turn = np.linalg.qr(rng.normal(size=(width * BLOCKS, width * BLOCKS)))[0][:dimensions]
@@ -53,7 +55,7 @@ def filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     remaining words cannot lift over the threshold is dropped.
     """
     # Cosines with random directions shrink with the root of the dimensions.
-    least = CAP * np.sqrt(BLOCKS * CAP_DIMENSIONS / vectors.shape[1])
+    least = CAP * np.sqrt(BLOCKS * CAP_DIMENSIONS / max(vectors.shape[1], CAP_DIMENSIONS))
     rows, names = [], []
     for number, (turn, words) in enumerate(code_words(vectors.shape[1])):
         blocks = (vectors @ turn).reshape(len(vectors), BLOCKS, -1)
@@ -142,7 +144,8 @@ def link_near_vectors(vectors: DataFrame, *, min_cosine: float = MIN_COSINE) ->
     found = components(pairs)
     rooted = distinct.select("node", "first_id", "copies").join(others, "node", "left").join(
         found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Dealt out anew, so that the join can split the root of a very large component.
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id")).repartition("root", "component_id")
     by_node = rooted.join(least, "root").select(
         "node", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "component_id")
     linked = rows.select("vec_id", F.when(usable, key).alias("node")).join(by_node, "node", "left")
