@@ -283,13 +283,14 @@ def identify_languages(docs: DataFrame, tagger: Tagger) -> DataFrame:
         return pd.DataFrame(rows, columns=["lang", "share", "fitting"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    result = max(docs.columns, key=len) + "_named"  # longer than any column, so none is lost
     # A filter on a deterministic result would be moved below it and name each text twice.
     return (
-        docs.withColumn("_named", named.asNondeterministic()("text"))
-        .withColumns({"lang_pred": F.when(lettered, F.col("_named.lang")).otherwise(UNKNOWN),
-                      "score": F.when(lettered, F.col("_named.share")).otherwise(0.0),
-                      "fitting": F.when(lettered, F.col("_named.fitting")).otherwise(0.0)})
-        .drop("_named"))
+        docs.withColumn(result, named.asNondeterministic()("text"))
+        .withColumns({"lang_pred": F.when(lettered, F.col(result)["lang"]).otherwise(UNKNOWN),
+                      "score": F.when(lettered, F.col(result)["share"]).otherwise(0.0),
+                      "fitting": F.when(lettered, F.col(result)["fitting"]).otherwise(0.0)})
+        .drop(result))
 
 
 def label_words(docs: DataFrame, tagger: Tagger) -> DataFrame:

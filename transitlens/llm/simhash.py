@@ -176,7 +176,8 @@ def link_near_duplicates(
     found = components(near_links(codes, max_bits))
     rooted = codes.join(found, codes["fingerprint"] == found["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("least").alias("component"))
+    # Dealt out anew, so that the join can split the root of a very large component.
+    named = rooted.groupBy("root").agg(F.min("least").alias("component")).repartition("root", "component")
     by_code = rooted.join(named, "root").select("fingerprint", "component")
     return marked.join(by_code, "fingerprint").select(
         "doc_id", "fingerprint", F.col("component.doc_id").alias("component_id"), "text_hash",
@@ -185,11 +186,13 @@ def link_near_duplicates(
 
 
 def keep_one_of_each_group(docs: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``docs`` that come first in their component, each once."""
+    """The rows of ``docs`` that come first in their component, each once. Columns stay
+    whatever their names."""
     first = link_near_duplicates(docs, **options).where("first").select(
         F.struct("doc_id", "text_hash").alias("kept_row")).distinct()
-    keyed = docs.withColumn("kept_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    return keyed.join(first, "kept_row", "left_semi").dropDuplicates(["kept_row"]).select(*docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"),
+                        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("kept_row"))
+    return keyed.join(first, "kept_row", "left_semi").dropDuplicates(["kept_row"]).select("doc.*")
 
 
 def run_link_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
