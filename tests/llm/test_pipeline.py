@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tokenizers import Tokenizer
@@ -62,3 +63,25 @@ def test_mixtures_and_unlabelled_documents_stay(spark, documents, tmp_path):
     assert set(got) == {r[0] for r in rows + mixed}
     assert got[900] in words and got[901] in ("en", "fr")
     assert set(kept(mixed + other)) == {900, 901, 902}
+
+
+def test_a_stopped_run_goes_on_after_its_last_stage(spark, documents, scratch, monkeypatch):
+    documents([(i, " ".join(EN[i % 9:]), "en", "web") for i in range(20)]).write.parquet(f"{scratch}/documents.parquet")
+    ran = []
+
+    def stage(name, fails=False):
+        def work(spark, docs, sf_dir):
+            ran.append(name)
+            corpus_pipeline.hold_small_batches(spark)
+            if fails and ran.count(name) == 1:
+                raise RuntimeError("stopped")
+            return docs.where(f"doc_id <> {len(name)}")
+        return name, work
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("one"), stage("three", True), stage("last")])
+    before = spark.conf.get(corpus_pipeline.BATCH_ROWS)
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, scratch, f"{scratch}/out")
+    assert corpus_pipeline.run(spark, scratch, f"{scratch}/out").count() == 17
+    assert ran == ["one", "three", "three", "last"]
+    assert spark.conf.get(corpus_pipeline.BATCH_ROWS) == before
