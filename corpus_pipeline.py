@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage takes the documents that the one before it kept. Its result is
-written to the shared folder and read again, so a stage that fails can be run
-anew from what is there.
+written to a shared folder and read again. A run that is given the folder of one
+that stopped goes on after the last stage finished there.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from transitlens.llm import credentials, language, lines, packing, simhash
 from transitlens.llm.wordpieces import default_tokenizer
-from transitlens.sources.writers import new_output_folder, write_parquet
+from transitlens.sources.writers import committed, new_output_folder, write_parquet
 
 # Texts in which less than this share of the words fits any known language go.
 MIN_FITTING_SHARE = 0.1
@@ -23,7 +23,8 @@ MAX_BATCH_ROWS = 1000
 
 def hold_small_batches(spark: SparkSession) -> None:
     """Lower the session's batch size, unless it is lower already. Zero and negative
-    sizes mean no limit."""
+    sizes mean no limit. It holds when a stage's result is computed, so stages leave it
+    lowered; ``run`` puts it back."""
     rows = int(spark.conf.get(BATCH_ROWS))
     if not 0 < rows <= MAX_BATCH_ROWS:
         spark.conf.set(BATCH_ROWS, str(MAX_BATCH_ROWS))
@@ -78,11 +79,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the documents of ``sf_dir``, each written below ``folder``. Stages
+    that are finished there are read instead, so a folder belongs to one input."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = new_output_folder(spark, "corpus")
-    for name, stage in STAGES:
-        write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    folder = folder or new_output_folder(spark, "corpus")
+    batch_rows = spark.conf.get(BATCH_ROWS)
+    try:
+        for name, stage in STAGES:
+            if not committed(spark, f"{folder}/{name}"):
+                write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
+    finally:
+        spark.conf.set(BATCH_ROWS, batch_rows)
     return docs
