@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from transitlens.llm.packing import pack, pack_documents
-from transitlens.llm.wordpieces import WordTable, encode_documents
+from transitlens.llm import wordpieces
+from transitlens.llm.packing import pack, pack_documents, run_pack_documents
+from transitlens.llm.wordpieces import WordTable, encode_documents, run_encode_documents
 
 TEXTS = [
     None, "", "   \n", "Hello, world. It's 12 o'clock...", "ÉCOLE Straße naïve İstanbul Ünïcode",
@@ -89,7 +92,38 @@ def test_pieces_carry_the_ids_and_the_closing_id(documents, tokenizer, plain):
         parts = sorted(by_doc[i], key=lambda r: r["start"])
         assert b"".join(r["ids"] for r in parts) == np.array(ids, "<u4").tobytes()
         assert {r["doc_tokens"] for r in parts} == {len(ids)}
-    assert zlib.crc32(rows[0]["ids"]) >= 0
+
+
+def test_digests_of_whole_documents(spark, documents, tokenizer, plain, scratch):
+    documents(list(enumerate(TEXTS))).write.parquet(f"{scratch}/documents.parquet")
+    pieces = defaultdict(list)
+    for r in run_pack_documents(spark, scratch).collect():
+        pieces[r.doc_id].append(r)
+    for r in run_encode_documents(spark, scratch).collect():
+        ids = plain.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids
+        decoded = plain.decode(ids, skip_special_tokens=False)
+        assert r.n_tokens == len(ids)
+        assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+        closed = np.array([*ids, 1], "<u4")
+        for p in pieces[r.doc_id]:
+            assert p.ids_crc32 == zlib.crc32(closed[p.start:p.start + p.length].tobytes())
+
+
+def test_other_columns_stay(spark, tokenizer):
+    rows = spark.createDataFrame([(i, "x", [t or ""], t) for i, t in enumerate(TEXTS)],
+                                 "ids int, decoded string, part array<string>, text string")
+    out = encode_documents(rows, tokenizer)
+    assert out.columns == ["part", "text", "ids", "decoded"] and out.count() == len(TEXTS)
+    assert all(r.part == [r.text or ""] for r in out.collect())
+
+
+def test_portions_hold_every_row_once(monkeypatch):
+    monkeypatch.setattr(wordpieces, "PORTION_BYTES", 10)
+    texts = ["a" * n if n else None for n in (0, 4, 6, 1, 30, 0, 0, 10, 2)]
+    parts = [p.column(0).to_pylist() for p in wordpieces._portions(pa.RecordBatch.from_pydict({"text": texts}), 0)]
+    assert sum(parts, []) == texts
+    assert all(len(p) == 1 or sum(len(t or "") for t in p) <= 10 for p in parts)
 
 
 def test_empty_tables(documents, tokenizer):

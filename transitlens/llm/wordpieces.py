@@ -14,17 +14,20 @@ import os
 import re
 import string
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Distinct words that a worker keeps with their ids (about 250 bytes each). Frequent
 # words are met early and stay; once the table is full, others are encoded anew.
 TABLE_WORDS = 150_000
+# Text that is encoded and handed back to Spark at a time.
+PORTION_BYTES = 4 << 20
 
 
 # ASCII digits and punctuation, and the units into which the tokenizer cuts Latin
@@ -114,37 +117,40 @@ def _pieces(path: str) -> np.ndarray:
     return np.array([tokenizer.id_to_token(i) for i in range(size)], dtype=object)
 
 
-def encoded(text: Column, tokenizer: str) -> Column:
-    """The ids of ``text`` as array<int>; none for a null or empty text."""
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        table = word_table(tokenizer)
-        return pd.Series([table.encode(t or "").astype(np.int32) for t in texts], dtype=object)
-
-    # Deterministic functions are chained: decoding would encode each text again.
-    return encode.asNondeterministic()(text)
-
-
-def decoded(ids: Column, tokenizer: str) -> Column:
-    """The pieces of ``ids``, joined by spaces as the vocabulary has no decoder of
-    its own; null for null ids."""
-
-    @F.pandas_udf(T.StringType())
-    def decode(rows: pd.Series) -> pd.Series:
-        pieces = _pieces(tokenizer)
-        return pd.Series([None if r is None else " ".join(pieces[r]) for r in rows], dtype=object)
-
-    return decode(ids)
+def _portions(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts of about ``PORTION_BYTES`` of text, a row at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + PORTION_BYTES, "right")))
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with ``ids``, the word pieces of each whole text, and ``decoded``,
-    the text that those ids spell. Columns of these names are replaced. Every
-    row stays, also repeated ones; a null or empty text has no ids and spells
-    an empty text."""
-    with_ids = docs.withColumn("ids", encoded(F.col("text"), tokenizer))
-    return with_ids.withColumn("decoded", decoded(F.col("ids"), tokenizer))
+    the text that those ids spell: their pieces joined by spaces, as the vocabulary has
+    no decoder of its own. Columns of these names are replaced. Every row stays, also
+    repeated ones; a null or empty text has no ids and spells an empty text.
+    """
+    rows = docs.drop("ids", "decoded")
+    text = rows.columns.index("text")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, pieces = word_table(tokenizer), _pieces(tokenizer)
+        for batch in batches:
+            for part in _portions(batch, text):
+                ids = [table.encode(t.as_py() or "") for t in part.column(text)]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
+                spelled = pa.array([" ".join(pieces[i]) for i in ids], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, lists, spelled], names=[*part.schema.names, "ids", "decoded"])
+
+    return rows.mapInArrow(encode, T.StructType([
+        *rows.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())),
+        T.StructField("decoded", T.StringType())]))
 
 
 def run_encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
