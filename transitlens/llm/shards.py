@@ -20,18 +20,23 @@ from transitlens.llm.scans import running, stored
 # Rows are numbered in about as many chunks as CHUNKS.
 TURNS = 64
 CHUNKS = 4096
+# A key that more than this share of all documents carry is looked up by broadcast, as
+# its documents would overfill a task. There are few such keys.
+COMMON = 1 / 1000
 
 
-def _requests(state: DataFrame, shards: int) -> DataFrame:
+def _requests(state: DataFrame, shards: int, common: float) -> DataFrame:
     """The documents that share a key with others, each with ``best``, the shard it
     prefers among its own and those that have not refused it, and its ``chunk`` in
     the queue, larger gains first."""
     seen = state.withColumn("key", F.explode("keys"))
     # A fraction that depends on the key alone lets all its documents settle ties alike.
-    tallies = seen.groupBy("key").agg(F.count("*").alias("n"), F.array(*[
+    tallies = stored(seen.groupBy("key").agg(F.count("*").alias("n"), F.array(*[
         F.count_if(F.col("shard") == s) + F.pmod(F.xxhash64("key", F.lit(s)), F.lit(1000)) / 2000
-        for s in range(shards)]).alias("near")).where("n > 1")
-    votes = seen.join(tallies, "key").groupBy("row").agg(
+        for s in range(shards)]).alias("near")).where("n > 1"), "shards")
+    few = F.broadcast(tallies.where(F.col("n") > common))
+    rest = seen.join(few.select("key"), "key", "left_anti").join(tallies, "key")
+    votes = seen.join(few, "key").unionByName(rest).groupBy("row").agg(
         *[F.first(c).alias(c) for c in ("keys", "shard", "refused")],
         F.array(*[F.sum(F.col("near")[s]) for s in range(shards)]).alias("near"))
     ranked = F.transform("near", lambda n, s: F.struct(
@@ -78,7 +83,7 @@ def assign_shards(docs: DataFrame, keys: Column, *, shards: int = 8, rounds: int
                         F.array().cast("array<int>").alias("refused"))
     again = False
     for _ in range(rounds):
-        asked = stored(_requests(state, shards), "shards")
+        asked = stored(_requests(state, shards, total * COMMON), "shards")
         flows = {(r.shard, r.best): r["count"] for r in asked.groupBy("shard", "best").count().collect()}
         allowed = quotas(flows, capacity)
         if again and not any(allowed.values()):
