@@ -23,7 +23,8 @@ def test_blocks_of_two_documents():
     assert blocks([1, 0, 2, 3], [1, 2, 0, 0, 3]) == [0, 1, 4]      # blank lines do not count
     assert blocks([1, 2, 3, 4], [3, 4, 1, 2]) == [0, 1, 2, 3]      # blocks that moved
     assert blocks([1, 2, 7, 3], [1, 2, 3], 2) == [0, 1]            # too short once cut
-    assert blocks([5, 5, 5], [5, 5, 5, 5]) == [0, 1, 2]            # repeated lines pair up
+    assert blocks([5, 5, 5], [5, 5, 5, 5]) == [0, 1, 2, 3]         # every copy goes
+    assert blocks([1, 2, 3], [1, 2, 9, 1, 2, 3, 1, 2], 2) == [0, 1, 3, 4, 5, 6, 7]
     assert blocks([1, 2, 3], [1, 9, 1, 2, 3], 3) == [2, 3, 4]      # its first line also stands alone
     assert blocks([], [1]) == blocks([1], []) == blocks([0], [0]) == []
 
@@ -74,3 +75,33 @@ def test_short_lines_that_stand_alone_in_older_documents(documents):
     assert all(got[i]["lines_removed"] == 0 for i in (0, 1, 2, 3, 9))
     assert got[10]["lines_removed"] == 3
     assert got[11]["text"] == "its own last line"
+
+
+def held_before(texts, least=10):
+    """Lines in runs of at least ``least`` words that an earlier text has too, by trying every run."""
+    seen, out = set(), []
+    for text in texts:
+        lines = [(i, tuple(x.split())) for i, x in enumerate(text.split("\n")) if x.split()]
+        runs = [lines[a:b] for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)
+                if sum(len(x) for _, x in lines[a:b]) >= least]
+        out.append({i for r in runs if tuple(x for _, x in r) in seen for i, _ in r})
+        seen |= {tuple(x for _, x in r) for r in runs}
+    return out
+
+
+def test_as_by_trying_every_run(documents):
+    """Few different lines, so that passages move, overlap and repeat within documents."""
+    rng = random.Random(7)
+    stock = [line(rng, n) for n in (1, 2, 3, 4, 5, 6, 7, 11)] + [""]
+    texts = ["\n".join(rng.choices(stock, k=rng.randint(1, 14))) for _ in range(120)]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(list(enumerate(texts)))).collect()}
+    for i, (text, gone) in enumerate(zip(texts, held_before(texts))):
+        assert got[i] == "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone), i
+
+
+def test_a_very_long_text(documents):
+    rng = random.Random(9)
+    passage = [line(rng, 12) for _ in range(20_000)]
+    got = {r["doc_id"]: r for r in remove_repeated_lines(documents(
+        [(1, "\n".join(passage)), (2, "\n".join([*passage[5_000:], "its own last line", *passage[:5_000]]))])).collect()}
+    assert got[1]["lines_removed"] == 0 and got[2]["text"] == "its own last line"

@@ -41,15 +41,14 @@ def _lines(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"hashes": hashes, "words": words})
 
 
-def shortest_runs(hashes: np.ndarray, words: np.ndarray, least: int = MIN_BLOCK_WORDS) -> np.ndarray:
-    """Hashes of the distinct shortest runs of at least ``least`` words that begin or
-    end at some line. Blank lines do not count.
+def _runs(hashes: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end (exclusive) and hash of the shortest runs of at least ``least`` words
+    that begin or end at each line. Lines without words are left out beforehand.
 
     Runs that begin at a line may all end before a block's last short lines; those
     that end at a line reach these."""
-    some = np.flatnonzero(hashes)
-    line = hashes[some].view(np.uint64)
-    until = np.concatenate([[0], np.cumsum(words[some], dtype=np.int64)])
+    line = hashes.view(np.uint64)
+    until = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
     ends = np.searchsorted(until, until[:-1] + least)
     starts = np.searchsorted(until, until[1:] - least, side="right") - 1
     begin = np.concatenate([np.arange(len(line)), starts])
@@ -61,7 +60,14 @@ def shortest_runs(hashes: np.ndarray, words: np.ndarray, least: int = MIN_BLOCK_
         on = np.flatnonzero(begin + k < end)
         mixed = (keys[on] ^ line[begin[on] + k]) * np.uint64(0x9E3779B97F4A7C15)
         keys[on] = mixed ^ (mixed >> np.uint64(32))
-    return np.unique(keys).view(np.int64)
+    return begin, end, keys.view(np.int64)
+
+
+def shortest_runs(hashes: np.ndarray, words: np.ndarray, least: int = MIN_BLOCK_WORDS) -> np.ndarray:
+    """Hashes of a document's distinct shortest runs of at least ``least`` words. Blank
+    lines do not count."""
+    some = np.flatnonzero(hashes)
+    return np.unique(_runs(hashes[some], words[some], least)[2])
 
 
 def _numbered(lines: np.ndarray) -> dict[tuple[int, int], int]:
@@ -97,64 +103,34 @@ def common_blocks(
     earlier: np.ndarray, later: np.ndarray, words: np.ndarray, least: int = MIN_BLOCK_WORDS
 ) -> list[int]:
     """Lines of ``later`` in blocks of at least ``least`` words that ``earlier`` has
-    too. The longest alignment comes first; blocks that moved are taken from what
-    it leaves, and then those whose lines also stand elsewhere, which pairs them
-    wrongly. Blank lines never divide a block."""
+    too. The longest alignment comes first. If it leaves lines that also stand in
+    ``earlier``, blocks that moved or that ``later`` repeats are sought by their
+    shortest runs. Blank lines never divide a block."""
     old, new = _numbered(earlier), _numbered(later)
     line = np.flatnonzero(later)
     matches = [(b, old[key]) for key, b in new.items() if key in old]
-    aligned = set(_rising([a for _, a in matches]))
-    free_old, free_new = np.ones(len(old), bool), np.ones(len(new), bool)
-    for chosen in ([m for i, m in enumerate(matches) if i in aligned],
-                   [m for i, m in enumerate(matches) if i not in aligned]):
-        block: list[tuple[int, int]] = []
-        last = None
-        for b, a in [*chosen, (-1, -1)]:
-            if last != (b - 1, a - 1):
-                if sum(int(words[line[x]]) for x, _ in block) >= least:
-                    for x, y in block:
-                        free_new[x] = free_old[y] = False
-                block = []
-            block.append((b, a))
-            last = (b, a)
-    if len(matches) > free_new.size - free_new.sum():
-        _pair_again(earlier[earlier != 0], later[line], words[line], free_old, free_new, least)
-    return line[~free_new].tolist()
-
-
-def _pair_again(old: np.ndarray, new: np.ndarray, words: np.ndarray,
-                free_old: np.ndarray, free_new: np.ndarray, least: int) -> None:
-    """Pair blocks of free lines wherever they stand, and mark them as not free."""
-    a_lines, b_lines = old.tolist(), new.tolist()
-    size = dict(zip(b_lines, words.tolist()))
-
-    def run(lines: list[int], free: np.ndarray, at: int) -> tuple[int, ...] | None:
-        """The shortest run from a line on that has enough words."""
-        n, end = 0, at
-        while n < least:
-            if end == len(lines) or not free[end] or lines[end] not in size:
-                return None
-            n += size[lines[end]]
-            end += 1
-        return tuple(lines[at:end])
-
-    places = defaultdict(list)
-    for a in range(len(a_lines) - 1, -1, -1):
-        if (key := run(a_lines, free_old, a)) is not None:
-            places[key].append(a)
-    b = 0
-    while places and b < len(b_lines):
-        key = run(b_lines, free_new, b)
-        at = places.get(key, [])
-        while at and not free_old[at[-1]:at[-1] + len(key)].all():
-            at.pop()
-        if not at:
-            b += 1
-            continue
-        a = at.pop()
-        while (a < len(a_lines) and b < len(b_lines) and free_old[a] and free_new[b] and a_lines[a] == b_lines[b]):
-            free_old[a] = free_new[b] = False
-            a, b = a + 1, b + 1
+    common = np.zeros(len(line), bool)
+    block: list[int] = []
+    last = None
+    for i in [*_rising([a for _, a in matches]), None]:
+        b, a = (-1, -1) if i is None else matches[i]
+        if last != (b - 1, a - 1):
+            if words[line[block]].sum() >= least:
+                common[block] = True
+            block = []
+        block.append(b)
+        last = (b, a)
+    held = earlier[earlier != 0]
+    if np.isin(later[line[~common]], held).any():
+        size = dict(zip(later[line].tolist(), words[line].tolist()))  # equal lines have equal words
+        known = _runs(held, np.array([size.get(h, least) for h in held.tolist()], np.int64), least)[2]
+        begin, end, keys = _runs(later[line], words[line], least)
+        found = np.isin(keys, known)
+        depth = np.zeros(len(line) + 1, np.int64)
+        np.add.at(depth, begin[found], 1)
+        np.add.at(depth, end[found], -1)
+        common |= np.cumsum(depth)[:-1] > 0
+    return line[common].tolist()
 
 
 def repeated_lines(docs: DataFrame, *, least: int = MIN_BLOCK_WORDS) -> DataFrame:
