@@ -3,8 +3,10 @@
 A logistic regression over single words and word pairs tells licence families
 from each other and from ordinary text. It learns from known notices, varied as
 people vary them, and from paragraphs of the documents at hand. A paragraph
-counts only if its words also match one of the family's notices; one that grants
-a licence of no known family is reported as unknown. SPDX tags are read as such.
+counts only if its words also match one of the family's notices. Grants of licences
+without a family of their own are a class of their own, learned from the same
+sentences with other names. SPDX tags are read as such. Lines that were wrapped are
+read as one.
 """
 
 from __future__ import annotations
@@ -93,13 +95,32 @@ SPDX = {"agpl": "agpl", "apache": "apache", "bsd": "bsd", "0bsd": "bsd", "bsl":
         "mpl": "mpl", "unlicense": "public-domain", "zlib": "zlib"}
 SPDX_TAG = re.compile(r"spdx-license-identifier:\s*(\(*[\w.+-]+\)*(?:\s+(?:and|or|with)\s+\(*[\w.+-]+\)*)*)")
 UNKNOWN = "unknown"
-GRANT = re.compile(r"\b(?:licen[sc]ed|released|distributed|published|(?:made )?available) under (?:\S+ ){0,8}?licen[sc]e\b")
+# How people grant a licence by its name, and licences that have no family above.
+GRANTS = [
+    "Licensed under the {}.", "Licensed under {}.", "Released under the {}.", "Distributed under the terms of the {}.",
+    "This software is licensed under the {}.", "This file may be used under the terms of the {}.",
+    "You may use, copy and change this work under the terms of the {}.", "Published under the {}.",
+    "This package is made available under the {}.", "Use of this source code is governed by the {}.",
+]
+OTHER_NAMES = [
+    "Artistic License", "Ruby License", "PHP License", "Open Software License", "Academic Free License",
+    "Microsoft Public License", "Python Software Foundation License", "PostgreSQL License", "Common Public License",
+    "European Union Public Licence", "CeCILL", "CDDL", "EUPL", "OFL", "WTFPL", "Vim License", "SIL Open Font License",
+]
+VERSIONS = ["", "", " v1.2", ", version 2", " 1.0", " v3 or later", ", version 1.1 or any later version"]
+# What an unknown licence must show to be reported: that something is granted, and a licence's
+# name or version. References to a licence named before ("under the License") grant nothing new.
+GRANTING = re.compile(r"\b(?:under|governed by)\b(?! (?:the|this|that|such) licen[sc]e\b)")
+NAMING = re.compile(r"\blicen[sc]e\b|\bv(?:ersion)? ?\d|\b\d+\.\d+\b|\b(?:cecill|cddl|eupl|ofl|wtfpl)\b")
 # Sentences about licences that grant nothing; made up as examples.
 MENTIONS = [
     "A driving license must be renewed every ten years.", "The license plate was found under the car.",
     "The city released a new version of the general plan to the public.",
     "He is licensed to work under the terms of the state.", "Free software was the topic of the public talk.",
     "The foundation published a work on version 3 of the engine.",
+    "The money was passed under the table.", "Sold under the name of his father.",
+    "You may use the garden under the terms of the lease.", "The album was released under a new label in version 2.",
+    "Distributed under the bridge to all who came.", "Her license to drive was taken under the old law.",
 ]
 OTHER = "other"
 WORD = re.compile(r"\w[\w.+-]*\w|\w")
@@ -164,6 +185,31 @@ def confirmed(found: set[str], likely: list[str]) -> list[tuple[str, float]]:
     return out
 
 
+def paragraphs(text: str) -> list[tuple[int, list[str]]]:
+    """The first line's number, and the lines, of each passage of a text. A line that
+    ends no sentence goes on in the next if the next one's first word did not fit into
+    the width of the widest line around, up to blank lines."""
+    lines = text.split("\n")
+    out: list[tuple[int, list[str]]] = []
+    at = 0
+    while at < len(lines):
+        end = at
+        while end < len(lines) and lines[end].strip():
+            end += 1
+        width = max((len(x.rstrip()) for x in lines[at:end]), default=0)
+        wrapped = False
+        for i in range(at, end):
+            if wrapped:
+                out[-1][1].append(lines[i])
+            else:
+                out.append((i, [lines[i]]))
+            here = lines[i].rstrip()
+            after = re.sub(r"^\W+", "", lines[i + 1]).split(maxsplit=1) if i + 1 < end else []
+            wrapped = bool(after) and here[-1] not in ".!?:" and len(here) + 1 + len(after[0]) > width
+        at = end + 1
+    return out
+
+
 def stretches(line: str) -> list[str]:
     """A line, or overlapping parts of a long one."""
     words = line.split()
@@ -199,22 +245,27 @@ class Classifier:
         return sorted(self.number[t] for t in found & self.number.keys())
 
     def notices(self, text: str | None) -> list[tuple[int, str, float, float]]:
-        """(line, family, probability, match) of each licence notice in a text. Where
-        a stretch names several licences, the further ones have the probability that
-        it is a notice at all."""
+        """(line, family, probability, match) of each licence notice in a text; a
+        notice over several lines has the number of its first. Where a stretch names
+        several licences, the further ones have the probability that it is a notice
+        at all."""
         out = []
-        for i, line in enumerate((text or "").lower().split("\n")):
-            if "spdx-license" in line:
-                out += [(i, family, 1.0, 1.0) for family in tagged(line)]
-                line = SPDX_TAG.sub(" ", line)
-            if len(set(WORD.findall(line)) & self.number.keys()) < 2:
+        for i, lines in paragraphs((text or "").lower()):
+            for k, line in enumerate(lines):
+                if "spdx-license" in line:
+                    out += [(i + k, family, 1.0, 1.0) for family in tagged(line)]
+                    lines[k] = SPDX_TAG.sub(" ", line)
+            whole = " ".join(lines)
+            if len(set(WORD.findall(whole)) & self.number.keys()) < 2:
                 continue
+            starts = np.cumsum([0, *[len(x.split()) for x in lines[:-1]]])
             before: set[str] = set()
-            for part in stretches(line):
+            for n, part in enumerate(stretches(whole)):
                 here = self.read(part)
+                first = i + int(np.searchsorted(starts, n * STRETCH_WORDS // 2, side="right")) - 1
                 # What two neighbours share is found in both.
-                out += [(i, *n) for n in here if n[0] not in before]
-                before = {n[0] for n in here} - before
+                out += [(first, *x) for x in here if x[0] not in before]
+                before = {x[0] for x in here} - (before if len(lines) == 1 else set())
         return out
 
     def read(self, part: str) -> list[tuple[str, float, float]]:
@@ -227,10 +278,11 @@ class Classifier:
         sure = 1 - float(p[self.families.index(OTHER)])
         if sure < MIN_PROBABILITY:
             return []
-        likely = [self.families[k] for k in np.argsort(-p, kind="stable") if self.families[k] != OTHER]
+        likely = [self.families[k] for k in np.argsort(-p, kind="stable") if self.families[k] in NOTICES]
         named = confirmed(found, likely)
-        if not named and "licen" in part and GRANT.search(part):
-            return [(UNKNOWN, sure, 0.0)]
+        unknown = float(p[self.families.index(UNKNOWN)])
+        if not named and unknown >= MIN_PROBABILITY and GRANTING.search(part) and NAMING.search(part):
+            return [(UNKNOWN, unknown, 0.0)]
         return [(f, float(p[self.families.index(f)]) if k == 0 else sure, alike) for k, (f, alike) in enumerate(named)]
 
 
@@ -239,14 +291,16 @@ def fit(ordinary: list[str], seed: int = 5) -> Classifier:
     that match a notice are left out. A fifth of the examples only serves to
     calibrate how sure its probabilities are."""
     rng = np.random.default_rng(seed)
-    families = [*NOTICES, OTHER]
+    families = [*NOTICES, UNKNOWN, OTHER]
     known = [terms(n) for notices in NOTICES.values() for n in notices]
     plain = [p for p in sorted(ordinary) if max(match(terms(p), n) for n in known) < MIN_MATCH / 2]
     surround = [w for p in plain[:200] for w in p.split()] or ["text"]
     examples = [(terms(p), len(families) - 1) for p in [*plain, *MENTIONS * 10]]
-    for label, notices in enumerate(NOTICES.values()):
+    unknown = [g.format(name + v) for g in GRANTS for name, v in zip(
+        rng.choice(OTHER_NAMES, 8), rng.choice(VERSIONS, 8))]
+    for label, (notices, variants) in enumerate([*[(n, VARIANTS) for n in NOTICES.values()], (unknown, VARIANTS // 10)]):
         for notice in notices:
-            for _ in range(VARIANTS):
+            for _ in range(variants):
                 words = [w for w in notice.split() if rng.random() > 0.08]
                 most = 8 if rng.random() < 0.5 else STRETCH_WORDS  # alone, or within a long line
                 around = rng.choice(surround, int(rng.integers(0, most))).tolist()
