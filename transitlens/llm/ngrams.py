@@ -1,8 +1,9 @@
 """Log-probabilities of texts under an n-gram model kept in a compact trie.
 
-Counts come from every training text. They are merged by shard, and each shard
-becomes a part of the trie: sorted contexts and the monotone pointers to their
-successors in Elias-Fano code, the successors' ids, and their quantised counts.
+Words, pairs and triples are counted in every training text. Counts are merged by
+shard, and each shard becomes a part of the trie: sorted contexts and the monotone
+pointers to their successors in Elias-Fano code, the successors' ids, and their
+quantised counts.
 The parts are files in the shared folder, which scoring tasks map into memory, so
 the model may outgrow any task's memory and is never sent around.
 """
@@ -18,25 +19,29 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.sources.writers import shared_folder
 
-# Words are known by 48 bits of their hash; a pair by 36 bits of the first word
-# and 28 of the second, which misjudges about one unseen pair in a million.
-WORD_BITS, CONTEXT_BITS, NEXT_BITS = 48, 36, 28
+# Words are known by their whole hash; a pair or triple by half a hash of what comes
+# before and half of the last word's, so that even after a word with a million
+# successors few unseen ones pass for known.
+WORD_BITS, CONTEXT_BITS, NEXT_BITS = 64, 32, 32
 END = 0  # the id of a text's end, which is also what comes before its first word
 
 # Added to every word's count, so that unseen words have a probability.
 ADDED = 0.1
-# How many observations the word's own probability weighs against those after its
-# context.
+# How many observations the probability after a shorter context weighs against those
+# after a longer one.
 PRIOR = 3.0
 # Steps of the quantised logarithm: counts are kept within 2%.
 STEP = 0.04 * np.log10(np.e)
 CHUNK_TOKENS = 2_000_000
+# Bytes of text whose counts make one shard, which one task sorts.
+SHARD_BYTES = 32 << 20
 
 
 def token_ids(text: str | None) -> np.ndarray:
@@ -44,20 +49,47 @@ def token_ids(text: str | None) -> np.ndarray:
     words = (text or "").encode().lower().split()
     ids = np.zeros(len(words) + 1, np.uint64)
     ids[:-1] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    return ids >> np.uint64(64 - WORD_BITS)
+    return ids
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """An even spread, also of keys that begin alike."""
+    return (keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _after(context: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return ((context >> np.uint64(64 - CONTEXT_BITS)) << np.uint64(NEXT_BITS)) | (ids >> np.uint64(64 - NEXT_BITS))
 
 
 def pair_keys(ids: np.ndarray) -> np.ndarray:
     """Each token after the one before it, the first after an end."""
-    before = np.concatenate([np.array([END], np.uint64), ids[:-1]])
-    return ((before >> np.uint64(WORD_BITS - CONTEXT_BITS)) << np.uint64(NEXT_BITS)) | (
-        ids >> np.uint64(WORD_BITS - NEXT_BITS))
+    return _after(np.concatenate([np.array([END], np.uint64), ids[:-1]]), ids)
+
+
+def triple_keys(ids: np.ndarray) -> np.ndarray:
+    """Each token but the first after the pair that ends before it."""
+    return _after(mixed(pair_keys(ids)[:-1]), ids[1:])
+
+
+KEYS = {"words": lambda ids: ids, "pairs": pair_keys, "triples": triple_keys}
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """An even spread, also of the many successors of one frequent word."""
-    mixed = (keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+    return ((mixed(keys) >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+
+
+def pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted keys and their counts, small: as differences, with bytes of equal weight together."""
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    planes = np.concatenate([x.view(np.uint8).reshape(len(keys), -1).T for x in (gaps, counts.astype(np.uint32))])
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(packed, 12 * n, codec="zstd"), np.uint8).reshape(12, n)
+    gaps, counts = (np.ascontiguousarray(x.T).view(kind).ravel() for x, kind in (
+        (planes[:8], np.uint64), (planes[8:], np.uint32)))
+    return np.cumsum(gaps, dtype=np.uint64), counts
 
 
 class Monotone:
@@ -76,21 +108,21 @@ class Monotone:
 
     @classmethod
     def parts(cls, values: np.ndarray, universe: int) -> dict[str, np.ndarray]:
-        shift = next(s for s in (0, 8, 16, 32) if s == 32 or universe >> s <= 8 * len(values) + 64)
+        shift = next(s for s in (0, 8, 16, 32, 48) if s == 48 or universe >> s <= 8 * len(values) + 64)
         high = (values >> np.uint64(shift)).astype(np.int64)
         flags = np.zeros(-(-(len(values) + (universe >> shift) + 2) // 64) * 64, np.uint8)
         flags[high + np.arange(len(values))] = 1
         bits = np.packbits(flags, bitorder="little").view("<u8")
         ones = np.concatenate([[0], np.cumsum(np.bitwise_count(bits), dtype=np.int64)])
-        kind = {0: np.uint8, 8: np.uint8, 16: np.uint16, 32: np.uint32}[shift]
+        kind = {0: np.uint8, 8: np.uint8, 16: np.uint16, 32: np.uint32, 48: np.uint64}[shift]
         low = (values & np.uint64((1 << shift) - 1)).astype(kind) if shift else np.zeros(0, kind)
-        return {"shift": np.array([shift], np.uint8), "low": low, "bits": bits, "ones": ones,
-                "zeros": 64 * np.arange(len(ones)) - ones}
+        return {"shift": np.array([shift], np.uint8), "low": low, "bits": bits, "ones": ones.astype(np.uint32),
+                "zeros": (64 * np.arange(len(ones)) - ones).astype(np.uint32)}
 
     def _place(self, k: np.ndarray, ones: bool) -> np.ndarray:
         """Where the k-th one or zero stands."""
         before = self.ones if ones else self.zeros
-        word = np.searchsorted(before, k, side="right") - 1
+        word = np.searchsorted(before, k.astype(before.dtype), side="right") - 1
         left = k - before[word]
         bits = self.bits[word] if ones else ~self.bits[word]
         at = np.zeros(len(k), np.uint64)
@@ -133,7 +165,7 @@ def _word_level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     return {"counts": counts.astype(np.uint64)} | {f"words-{n}": x for n, x in words.items()}
 
 
-def _pair_level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+def _successor_level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     context = keys >> np.uint64(NEXT_BITS)
     contexts, first = np.unique(context, return_index=True)
     pointers = Monotone.parts(np.append(first, len(keys)).astype(np.uint64), len(keys))
@@ -144,7 +176,7 @@ def _pair_level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
             | {f"pointers-{n}": x for n, x in pointers.items()})
 
 
-LEVELS = {"words": _word_level, "pairs": _pair_level}
+LEVELS = {"words": _word_level, "pairs": _successor_level, "triples": _successor_level}
 
 
 def _save(folder: str, arrays: dict[str, np.ndarray]) -> None:
@@ -166,8 +198,6 @@ class Trie:
 
     def _open(self, level: str, shard: int) -> dict:
         folder = f"{self.folder}/{level}-{shard}"
-        if not os.path.isdir(folder):
-            return {}
         parts = {f[:-4]: np.load(f"{folder}/{f}", mmap_mode="r") for f in os.listdir(folder) if f[0] != "."}
         lists = {n.split("-")[0] for n in parts if "-" in n}
         return {n: x for n, x in parts.items() if "-" not in n} | {
@@ -178,10 +208,10 @@ class Trie:
         out = np.zeros(len(keys))
         shard = shard_of(keys, self.shards)
         order = np.argsort(shard, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
-            part = self.open(level, int(shard[own[0]])) if len(own) else {}
-            if part:
-                out[own] = (self._words if level == "words" else self._pairs)(part, keys[own])
+        for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(keys) else []:
+            part = self.open(level, int(shard[own[0]]))
+            if len(part["counts" if level == "words" else "next"]):
+                out[own] = (self._words if level == "words" else self._successors)(part, keys[own])
         return out
 
     @staticmethod
@@ -190,7 +220,7 @@ class Trie:
         return np.where(at >= 0, part["counts"][np.maximum(at, 0)], 0)
 
     @staticmethod
-    def _pairs(part: dict, keys: np.ndarray) -> np.ndarray:
+    def _successors(part: dict, keys: np.ndarray) -> np.ndarray:
         contexts, of = np.unique(keys >> np.uint64(NEXT_BITS), return_inverse=True)
         at = part["contexts"].find(contexts)
         known = np.maximum(at, 0)
@@ -230,26 +260,28 @@ def learn(texts: DataFrame, folder: str | None = None) -> Model:
     ``folder`` must be a mounted folder that every machine shares; a new one
     under the session's shared folder by default. Each task merges its own counts
     before they are shuffled, packed by shard, and one task per shard writes that
-    part of the trie.
+    part of the trie, also where it stays empty: a part that scoring does not find is
+    an error.
     """
     spark = texts.sparkSession
     folder = local_path(folder or f"{shared_folder(spark)}/ngrams-{uuid.uuid4().hex[:12]}")
-    shards = texts.select("text").rdd.getNumPartitions() or 1
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = 1 + size // SHARD_BYTES
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
 
         def packed() -> pd.DataFrame:
             rows = []
-            for level, of in (("words", lambda x: x), ("pairs", pair_keys)):
+            for level, of in KEYS.items():
                 keys, counts = np.unique(np.concatenate([of(x) for x in held]), return_counts=True)
                 shard = shard_of(keys, shards)
                 order = np.argsort(shard, kind="stable")
-                keys, counts, shard = keys[order], counts[order].astype(np.uint32), shard[order]
+                keys, counts, shard = keys[order], counts[order], shard[order]
                 cuts = np.flatnonzero(np.diff(shard)) + 1
-                rows += [(level, int(s[0]), k.tobytes(), c.tobytes()) for s, k, c in zip(
-                    np.split(shard, cuts), np.split(keys, cuts), np.split(counts, cuts))]
-            return pd.DataFrame(rows, columns=["level", "shard", "keys", "counts"])
+                rows += [(level, int(s[0]), len(k), pack(k, c)) for s, k, c in zip(
+                    np.split(shard, cuts), np.split(keys, cuts), np.split(counts, cuts)) if len(k)]
+            return pd.DataFrame(rows, columns=["level", "shard", "n", "packed"])
 
         for frame in frames:
             for text in frame["text"]:
@@ -263,20 +295,24 @@ def learn(texts: DataFrame, folder: str | None = None) -> Model:
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         level, shard = group["level"].iloc[0], int(group["shard"].iloc[0])
-        keys = np.concatenate([np.frombuffer(x, np.uint64) for x in group["keys"]])
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in group["counts"]])
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        keys, counts = keys[first], np.add.reduceat(counts, first)
+        parts = [unpack(x, n) for x, n in zip(group["packed"], group["n"]) if n]
+        keys, counts = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.uint32))
+        if parts:
+            order = np.argsort(keys)
+            keys, counts = keys[order], counts[order].astype(np.int64)
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            keys, counts = keys[first], np.add.reduceat(counts, first)
         _save(f"{folder}/{level}-{shard}", LEVELS[level](keys, counts))
         return pd.DataFrame({"level": [level], "tokens": [int(counts.sum())], "distinct": [len(keys)]})
 
-    counted = texts.select("text").mapInPandas(count, "level string, shard int, keys binary, counts binary")
-    built = counted.groupBy("level", "shard").applyInPandas(build, "level string, tokens long, distinct long")
+    every = spark.range(shards).select(
+        F.explode(F.array(*map(F.lit, LEVELS))).alias("level"), F.col("id").cast("int").alias("shard"),
+        F.lit(0).alias("n"), F.lit(b"").alias("packed"))
+    counted = texts.select("text").mapInPandas(count, "level string, shard int, n int, packed binary")
+    built = counted.unionByName(every).groupBy("level", "shard").applyInPandas(build, "level string, tokens long, distinct long")
     total = built.groupBy("level").agg(F.sum("tokens").alias("tokens"), F.sum("distinct").alias("distinct"))
-    words = {r["level"]: r for r in total.collect()}.get("words")
-    return Model(folder, shards, words["tokens"] if words else 0, words["distinct"] if words else 0)
+    words = {r["level"]: r for r in total.collect()}["words"]
+    return Model(folder, shards, words["tokens"], words["distinct"])
 
 
 def _scores(ids: list[np.ndarray], model: Model) -> list[tuple[int, int, float, float]]:
@@ -287,12 +323,17 @@ def _scores(ids: list[np.ndarray], model: Model) -> list[tuple[int, int, float,
     seen = trie.counts("words", words)[of_word]
     pairs, of_pair = np.unique(np.concatenate([pair_keys(x) for x in ids]), return_inverse=True)
     together = trie.counts("pairs", pairs)[of_pair]
+    triples, of_triple = np.unique(np.concatenate([triple_keys(x) for x in ids]), return_inverse=True)
     own = (seen + ADDED) / (model.tokens + ADDED * (model.distinct + 1))
     starts = np.cumsum([0, *map(len, ids)])[:-1]
     ends = np.append(starts[1:], len(tokens)) - 1
     before = np.concatenate([[0.0], seen[:-1]])
     before[starts] = seen[ends]  # a text begins after an end
     after = (np.minimum(together, before) + PRIOR * own) / (before + PRIOR)
+    # A text's first token has no pair before it.
+    later = np.setdiff1d(np.arange(len(tokens)), starts, assume_unique=True)
+    pair, all_three = together[later - 1], trie.counts("triples", triples)[of_triple]
+    after[later] = (np.minimum(all_three, pair) + PRIOR * after[later]) / (pair + PRIOR)
     columns = [np.add.reduceat(x, starts) for x in (seen > 0, np.log10(own), np.log10(after))]
     return list(zip([len(x) for x in ids], columns[0].astype(int), columns[1], columns[2]))
 
