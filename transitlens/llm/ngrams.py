@@ -39,7 +39,9 @@ ADDED = 0.1
 PRIOR = 3.0
 # Steps of the quantised logarithm: counts are kept within 2%.
 STEP = 0.04 * np.log10(np.e)
-CHUNK_TOKENS = 2_000_000
+# Tokens counted, and tokens scored, at once.
+CHUNK_TOKENS = 3_000_000
+SCORED_TOKENS = 500_000
 # Bytes of text whose counts make one shard, which one task sorts.
 SHARD_BYTES = 32 << 20
 
@@ -162,7 +164,7 @@ def search(ids: np.ndarray, start: np.ndarray, end: np.ndarray, wanted: np.ndarr
 
 def _word_level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     words = Monotone.parts(keys, 1 << WORD_BITS)
-    return {"counts": counts.astype(np.uint64)} | {f"words-{n}": x for n, x in words.items()}
+    return {"counts": counts.astype(np.min_scalar_type(counts.max(initial=0)))} | {f"words-{n}": x for n, x in words.items()}
 
 
 def _successor_level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
@@ -350,7 +352,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             for text in frame["text"]:
                 held.append(token_ids(text))
                 size += len(held[-1])
-                if size >= CHUNK_TOKENS:
+                if size >= SCORED_TOKENS:
                     rows += _scores(held, model)
                     held, size = [], 0
             rows += _scores(held, model) if held else []
