@@ -15,7 +15,7 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,18 +176,24 @@ def remove_repeated_lines(docs: DataFrame, *, least: int = MIN_BLOCK_WORDS) -> D
     rows get equal results. ``n_chars``, where there is one, follows the new text. A column
     named ``lines_removed`` is replaced; others stay whatever their names.
     """
+    def edge(step: int) -> Column:
+        """The lines that begin (-1) or end (1) a passage of neighbouring lines."""
+        return F.filter("repeated", lambda x, i: ~F.get("repeated", i + step).eqNullSafe(x + step))
+
     found = broadcast_short_lists(repeated_lines(docs, least=least).select(
-        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "repeated"), "repeated")
+        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), F.size("repeated").alias("n_lines"),
+        F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last")).alias("passages")), "passages")
     rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text")
     out = rows.join(found, F.col("doc_id").eqNullSafe(F.col("found_id"))
                     & (F.xxhash64("text") == F.col("found_hash")), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("repeated", i)), "\n")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.exists(
+        "passages", lambda p: i.between(p["first"], p["last"]))), "\n")
     new = {"text": kept, "n_chars": F.length(kept).cast("long")}
-    removed = F.col("repeated").isNotNull()
+    removed = F.col("n_lines").isNotNull()
     return out.select(
         *[(F.when(removed, new[c]).otherwise(F.col("doc")[c]) if c in new else F.col("doc")[c]).alias(c)
           for c in docs.columns if c != "lines_removed"],
-        F.coalesce(F.size("repeated"), F.lit(0)).alias("lines_removed"))
+        F.coalesce("n_lines", F.lit(0)).alias("lines_removed"))
 
 
 def run_remove_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
