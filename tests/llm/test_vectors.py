@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from transitlens.llm import caps
 from transitlens.llm.caps import filters, link_near_vectors
 
 
@@ -45,7 +46,9 @@ def vectors():
     return rows + [(1000 + i, v, 0) for i, v in enumerate(bad)] + [(2000, rows[0][1], None)]
 
 
-def test_links(spark, vectors):
+@pytest.mark.parametrize("group_rows", [caps.GROUP_ROWS, 4])
+def test_links(spark, vectors, group_rows, monkeypatch):
+    monkeypatch.setattr(caps, "GROUP_ROWS", group_rows)
     schema = "vec_id long, embedding array<double>, label int"
     df = spark.createDataFrame(vectors, schema)
     got = {r[0]: tuple(r)[1:] for r in link_near_vectors(df).collect()}
@@ -56,6 +59,17 @@ def test_links(spark, vectors):
     assert link_near_vectors(df.where("false")).count() == 0
 
 
+def test_a_large_group_writes_no_list_of_pairs(spark):
+    rng = np.random.default_rng(4)
+    centre = rng.normal(size=64)
+    rows = [(i, 0, 64, (centre + rng.normal(size=64) * 0.03).tolist(), 1) for i in range(300)]
+    df = spark.createDataFrame(rows, "node long, label int, size int, vector array<double>, copies long")
+    df = df.withColumn("filters", caps._filters("vector")).checkpoint()
+    links = caps.near_links(df).collect()
+    assert sum(r["others"] for r in links) == 300 * 299
+    assert len(links) <= df.selectExpr("sum(size(filters))").first()[0] < 300 * 299 / 2
+
+
 @pytest.mark.parametrize("size", [2, 8, 16, 32, 64, 200])
 def test_near_vectors_of_every_length_share_a_filter(size):
     rng = np.random.default_rng(size)

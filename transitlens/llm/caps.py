@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitlens.llm.linking import components, runs, split_large_groups
+from transitlens.llm.linking import components, join_links, runs, split_large_groups
 
 MIN_COSINE = 0.98
 # Each of CODES independent codes cuts the coordinates into BLOCKS blocks with WORDS
@@ -30,6 +30,9 @@ WORDS = 256
 CAP = 0.46
 CAP_DIMENSIONS = 64
 SEED = 11
+# Vectors of one filter that a task compares at once, and words of bits that it reads at once.
+GROUP_ROWS = 2048
+READ_WORDS = 1 << 22
 
 
 @functools.lru_cache(maxsize=4)
@@ -79,7 +82,7 @@ def _unit(rows: pd.Series) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
 def _filters(rows: pd.Series) -> pd.Series:
     out: list = [None] * len(rows)
     sizes = rows.map(len).to_numpy()
@@ -92,29 +95,59 @@ def _filters(rows: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def near_pairs(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """Distinct pairs (a, b) of ``node`` with equal ``label`` and ``size`` whose
-    ``vector`` cosine is at least ``min_cosine``. Nodes must be unique."""
+def _met_before(members: list[np.ndarray], current: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether rows ``i`` and ``j`` also share a filter that comes before ``current``."""
+    earlier = [m[m < current] for m in members]
+    row = np.repeat(np.arange(len(earlier)), [len(m) for m in earlier])
+    names, at = np.unique(np.concatenate(earlier), return_inverse=True)
+    bits = np.zeros((len(earlier), 1 + len(names) // 64), np.uint64)
+    np.bitwise_or.at(bits, (row, at // 64), np.uint64(1) << (at % 64).astype(np.uint64))
+    step = 1 + READ_WORDS // bits.shape[1]
+    return np.concatenate([(bits[i[k:k + step]] & bits[j[k:k + step]]).any(axis=1) for k in range(0, len(i), step)])
+
+
+def near_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """Links (a, b) that connect every two of ``node`` with equal ``label`` and ``size``
+    whose ``vector`` cosine is at least ``min_cosine``, directly or through others.
+
+    Each node has a row for every filter in which it was linked, with ``others``, the
+    ``copies`` of the nodes linked to it there. A pair counts only in the first of
+    the ``filters`` that it shares, so the sum over a node's rows is exact, and no list
+    of pairs is written. Nodes must be unique.
+    """
     keys = ["label", "size", "filter"]
-    member = vectors.select("node", "label", "size", F.explode(_filters("vector")).alias("filter")).checkpoint()
+    member = vectors.select("node", "label", "size", F.explode("filters").alias("filter"))
     shared = member.groupBy(*keys).count().where("count > 1").drop("count")
-    grouped = split_large_groups(member.join(shared, keys).select("node", *keys), keys, "node", 2048)
+    grouped = split_large_groups(member.join(shared, keys).select("node", *keys), keys, "node", GROUP_ROWS)
     sorted_keys = [*keys, "part_a", "part_b"]
-    ordered = grouped.join(vectors.select("node", "vector"), "node").repartition(
+    ordered = grouped.join(vectors.select("node", "vector", "filters", "copies"), "node").repartition(
         *sorted_keys).sortWithinPartitions(*sorted_keys)
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, starts in runs(frames, sorted_keys):
-            nodes = frame["node"].to_numpy()
-            found = []
+            nodes, copies, part = (frame[c].to_numpy() for c in ("node", "copies", "own"))
+            two_parts = (frame["part_a"] != frame["part_b"]).to_numpy()
+            names, found = frame["filter"].to_numpy(), []
             for s, e in zip(starts, [*starts[1:], len(frame)]):
                 unit = _unit(frame["vector"].iloc[s:e])
-                i, j = np.nonzero(np.triu(unit @ unit.T >= min_cosine, 1))
-                found.append(np.stack([nodes[s + i], nodes[s + j]]))
-            pairs = np.concatenate(found, axis=1)
-            yield pd.DataFrame({"a": pairs.min(axis=0), "b": pairs.max(axis=0)})
-
-    return ordered.mapInPandas(compare, "a long, b long").distinct()
+                near = np.triu(unit @ unit.T >= min_cosine, 1)
+                if two_parts[s]:  # each part is also compared on its own
+                    near &= part[s:e, None] != part[None, s:e]
+                i, j = np.nonzero(near)
+                if len(i):
+                    first = ~_met_before(list(frame["filters"].iloc[s:e]), names[s], i, j)
+                    i, j = i[first], j[first]
+                if len(i):
+                    others = np.bincount(i, copies[s + j], e - s) + np.bincount(j, copies[s + i], e - s)
+                    root = np.arange(e - s)
+                    join_links(root, i, j)
+                    linked = np.flatnonzero(others)
+                    found.append(pd.DataFrame({
+                        "a": nodes[s + linked], "b": nodes[s + root[linked]], "others": others[linked].astype(np.int64)}))
+            if found:
+                yield pd.concat(found)
+
+    return ordered.mapInPandas(compare, "a long, b long, others long")
 
 
 def link_near_vectors(vectors: DataFrame, *, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -136,12 +169,10 @@ def link_near_vectors(vectors: DataFrame, *, min_cosine: float = MIN_COSINE) ->
     distinct = good.groupBy("label", F.col("embedding").alias("vector")).agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).select(
         F.xxhash64("label", "vector").alias("node"), "label", F.size("vector").alias("size"),
-        "vector", "first_id", "copies").checkpoint()
-    pairs = near_pairs(distinct, min_cosine).checkpoint()
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    others = both.join(distinct.select(F.col("node").alias("b"), "copies"), "b").groupBy(
-        F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    found = components(pairs)
+        "vector", "first_id", "copies", _filters("vector").alias("filters")).checkpoint()
+    links = near_links(distinct, min_cosine).checkpoint()
+    others = links.groupBy(F.col("a").alias("node")).agg(F.sum("others").alias("others"))
+    found = components(links)
     rooted = distinct.select("node", "first_id", "copies").join(others, "node", "left").join(
         found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # Dealt out anew, so that the join can split the root of a very large component.

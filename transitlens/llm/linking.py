@@ -21,7 +21,8 @@ def split_large_groups(
     to be compared, and every two rows of a group share them at least once.
 
     Most groups have one part. A larger one is dealt into parts by the hash of
-    column ``by``, and each row is repeated for every part it must meet.
+    column ``by``, and each row is repeated for every part it must meet; ``own`` is
+    the part it was dealt to.
     """
     large = (
         rows.groupBy(*keys).count().where(F.col("count") > part_rows)
@@ -35,7 +36,7 @@ def split_large_groups(
         .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .select(*rows.columns, own.alias("own"),
                 F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-        .select(*rows.columns, F.least("own", "other").alias("part_a"),
+        .select(*rows.columns, "own", F.least("own", "other").alias("part_a"),
                 F.greatest("own", "other").alias("part_b"))
     )
 

@@ -140,7 +140,7 @@ def near_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     keyed = codes.select("fingerprint", F.explode(F.array(*[
         F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("pattern"))
         for i, m in enumerate(masks(max_bits))])).alias("k")).select("fingerprint", "k.*")
-    grouped = split_large_groups(keyed, ["mask", "pattern"], "fingerprint")
+    grouped = split_large_groups(keyed, ["mask", "pattern"], "fingerprint").drop("own")
     keys = ["mask", "pattern", "part_a", "part_b"]
     ordered = grouped.repartition(*keys).sortWithinPartitions(
         *keys, gray_rank(F.col("fingerprint")))
