@@ -9,7 +9,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from transitlens.llm.ngrams import ADDED, PRIOR, Monotone, learn, pack, score_texts, unpack
+from transitlens.llm.ngrams import (
+    ADDED, PRIOR, Monotone, learn, mixed, pack, score_texts, shard_of, unmixed, unpack)
 
 
 @pytest.mark.parametrize("universe, n", [(40, 12), (1 << 20, 3000), (1 << 36, 5000), (1 << 48, 70), (5, 0), (1 << 64, 4000)])
@@ -80,6 +81,15 @@ def test_an_empty_corpus(documents):
     assert score_texts(none, model).count() == 0
 
 
+def test_shards_are_even_ranges_of_mixed_keys():
+    keys = np.arange(100_000, dtype=np.uint64) + np.uint64(7 << 32)  # what follows one word
+    assert (unmixed(mixed(keys)) == keys).all()
+    shard = shard_of(np.sort(mixed(keys)), 13)
+    assert (np.diff(shard) >= 0).all()
+    sizes = np.bincount(shard)
+    assert len(sizes) == 13 and sizes.max() < 1.1 * sizes.min()
+
+
 def test_packed_counts():
     keys = np.unique(np.random.default_rng(1).integers(0, (1 << 64) - 1, 5000, dtype=np.uint64))
     counts = np.arange(1, len(keys) + 1) * 70_000

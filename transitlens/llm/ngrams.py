@@ -40,7 +40,7 @@ PRIOR = 3.0
 # Steps of the quantised logarithm: counts are kept within 2%.
 STEP = 0.04 * np.log10(np.e)
 # Tokens counted, and tokens scored, at once.
-CHUNK_TOKENS = 3_000_000
+CHUNK_TOKENS = 6_000_000
 SCORED_TOKENS = 500_000
 # Bytes of text whose counts make one shard, which one task sorts.
 SHARD_BYTES = 32 << 20
@@ -54,9 +54,18 @@ def token_ids(text: str | None) -> np.ndarray:
     return ids
 
 
+MIXER = 0x9E3779B97F4A7C15
+
+
 def mixed(keys: np.ndarray) -> np.ndarray:
     """An even spread, also of keys that begin alike."""
-    return (keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    return (keys ^ (keys >> np.uint64(29))) * np.uint64(MIXER)
+
+
+def unmixed(keys: np.ndarray) -> np.ndarray:
+    """The keys that ``mixed`` made these of."""
+    keys = keys * np.uint64(pow(MIXER, -1, 1 << 64))
+    return keys ^ (keys >> np.uint64(29)) ^ (keys >> np.uint64(58))
 
 
 def _after(context: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -76,8 +85,9 @@ def triple_keys(ids: np.ndarray) -> np.ndarray:
 KEYS = {"words": lambda ids: ids, "pairs": pair_keys, "triples": triple_keys}
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((mixed(keys) >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+def shard_of(mixed_keys: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are ranges of mixed keys, so sorted keys stay close together in each."""
+    return (((mixed_keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
 
 
 def pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
@@ -99,14 +109,15 @@ class Monotone:
 
     ``parts`` are arrays that may lie in mapped files. A one stands for each
     number and a zero ends each value of the high bits, so the place of a zero
-    tells how many numbers are smaller.
+    tells how many numbers are smaller. ``get`` needs ``ones`` and ``find`` needs
+    ``zeros``; the other may be left out.
     """
 
     NAMES = ("shift", "low", "bits", "ones", "zeros")
 
     def __init__(self, parts: dict[str, np.ndarray]):
         self.shift = np.uint64(parts["shift"][0])
-        self.low, self.bits, self.ones, self.zeros = (parts[n] for n in self.NAMES[1:])
+        self.low, self.bits, self.ones, self.zeros = (parts.get(n) for n in self.NAMES[1:])
 
     @classmethod
     def parts(cls, values: np.ndarray, universe: int) -> dict[str, np.ndarray]:
@@ -162,20 +173,24 @@ def search(ids: np.ndarray, start: np.ndarray, end: np.ndarray, wanted: np.ndarr
     return np.where(found, low, -1)
 
 
+def _stored(name: str, values: np.ndarray, universe: int, unread: str) -> dict[str, np.ndarray]:
+    return {f"{name}-{n}": x for n, x in Monotone.parts(values, universe).items() if n != unread}
+
+
 def _word_level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    words = Monotone.parts(keys, 1 << WORD_BITS)
-    return {"counts": counts.astype(np.min_scalar_type(counts.max(initial=0)))} | {f"words-{n}": x for n, x in words.items()}
+    return {"counts": counts.astype(np.min_scalar_type(counts.max(initial=0)))} | _stored(
+        "words", keys, 1 << WORD_BITS, "ones")
 
 
 def _successor_level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     context = keys >> np.uint64(NEXT_BITS)
     contexts, first = np.unique(context, return_index=True)
-    pointers = Monotone.parts(np.append(first, len(keys)).astype(np.uint64), len(keys))
+    pointers = np.append(first, len(keys)).astype(np.uint64)
     quantised = np.minimum(np.rint(np.log10(counts) / STEP), np.iinfo(np.uint16).max)
     return ({"next": (keys & np.uint64((1 << NEXT_BITS) - 1)).astype(np.uint32),
              "quantised": quantised.astype(np.uint8 if not len(keys) or quantised.max() < 256 else np.uint16)}
-            | {f"contexts-{n}": x for n, x in Monotone.parts(contexts, 1 << CONTEXT_BITS).items()}
-            | {f"pointers-{n}": x for n, x in pointers.items()})
+            | _stored("contexts", contexts, 1 << CONTEXT_BITS, "ones")
+            | _stored("pointers", pointers, len(keys), "zeros"))
 
 
 LEVELS = {"words": _word_level, "pairs": _successor_level, "triples": _successor_level}
@@ -203,12 +218,12 @@ class Trie:
         parts = {f[:-4]: np.load(f"{folder}/{f}", mmap_mode="r") for f in os.listdir(folder) if f[0] != "."}
         lists = {n.split("-")[0] for n in parts if "-" in n}
         return {n: x for n, x in parts.items() if "-" not in n} | {
-            n: Monotone({k: parts[f"{n}-{k}"] for k in Monotone.NAMES}) for n in lists}
+            n: Monotone({k: parts[f"{n}-{k}"] for k in Monotone.NAMES if f"{n}-{k}" in parts}) for n in lists}
 
     def counts(self, level: str, keys: np.ndarray) -> np.ndarray:
         """How often each of the sorted, distinct ``keys`` was seen in training."""
         out = np.zeros(len(keys))
-        shard = shard_of(keys, self.shards)
+        shard = shard_of(mixed(keys), self.shards)
         order = np.argsort(shard, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(keys) else []:
             part = self.open(level, int(shard[own[0]]))
@@ -276,10 +291,8 @@ def learn(texts: DataFrame, folder: str | None = None) -> Model:
         def packed() -> pd.DataFrame:
             rows = []
             for level, of in KEYS.items():
-                keys, counts = np.unique(np.concatenate([of(x) for x in held]), return_counts=True)
+                keys, counts = np.unique(mixed(np.concatenate([of(x) for x in held])), return_counts=True)
                 shard = shard_of(keys, shards)
-                order = np.argsort(shard, kind="stable")
-                keys, counts, shard = keys[order], counts[order], shard[order]
                 cuts = np.flatnonzero(np.diff(shard)) + 1
                 rows += [(level, int(s[0]), len(k), pack(k, c)) for s, k, c in zip(
                     np.split(shard, cuts), np.split(keys, cuts), np.split(counts, cuts)) if len(k)]
@@ -300,6 +313,7 @@ def learn(texts: DataFrame, folder: str | None = None) -> Model:
         parts = [unpack(x, n) for x, n in zip(group["packed"], group["n"]) if n]
         keys, counts = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.uint32))
         if parts:
+            keys = unmixed(keys)
             order = np.argsort(keys)
             keys, counts = keys[order], counts[order].astype(np.int64)
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
