@@ -186,11 +186,15 @@ def _successor_level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarr
     context = keys >> np.uint64(NEXT_BITS)
     contexts, first = np.unique(context, return_index=True)
     pointers = np.append(first, len(keys)).astype(np.uint64)
-    quantised = np.minimum(np.rint(np.log10(counts) / STEP), np.iinfo(np.uint16).max)
+    # Most pairs and triples occur once, so counts are kept for the others alone. The
+    # last one, a single occurrence, is that of all which are not listed (place -1).
+    repeated = np.flatnonzero(counts > 1)
+    quantised = np.minimum(np.rint(np.log10(np.append(counts[repeated], 1)) / STEP), np.iinfo(np.uint16).max)
     return ({"next": (keys & np.uint64((1 << NEXT_BITS) - 1)).astype(np.uint32),
-             "quantised": quantised.astype(np.uint8 if not len(keys) or quantised.max() < 256 else np.uint16)}
+             "quantised": quantised.astype(np.uint8 if quantised.max() < 256 else np.uint16)}
             | _stored("contexts", contexts, 1 << CONTEXT_BITS, "ones")
-            | _stored("pointers", pointers, len(keys), "zeros"))
+            | _stored("pointers", pointers, len(keys), "zeros")
+            | _stored("repeated", repeated.astype(np.uint64), len(keys), "ones"))
 
 
 LEVELS = {"words": _word_level, "pairs": _successor_level, "triples": _successor_level}
@@ -245,7 +249,8 @@ class Trie:
         end = np.where(at >= 0, part["pointers"].get(known + 1).astype(np.int64), start)
         wanted = (keys & np.uint64((1 << NEXT_BITS) - 1)).astype(np.uint32)
         found = search(part["next"], start[of], end[of], wanted)
-        return np.where(found >= 0, 10 ** (part["quantised"][np.maximum(found, 0)] * STEP), 0)
+        count = part["quantised"][part["repeated"].find(np.maximum(found, 0).astype(np.uint64))]
+        return np.where(found >= 0, 10 ** (count * STEP), 0)
 
 
 @functools.lru_cache(maxsize=1)
