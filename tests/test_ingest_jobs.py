@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from transitlens.plans import audits
 from transitlens.plans.audits import run_validate_bus_movement, with_failed_checks
 from transitlens.plans.ingest import (
     run_clean_bus_movement,
@@ -17,6 +18,7 @@ from transitlens.plans.ingest import (
 from transitlens.plans.transfers import run_transfers_missing_destination
 from transitlens.sources.readers import Sources
 from transitlens.sources.schemas import BUS_MOVEMENT
+from transitlens.sources.writers import write_parquet
 
 from helpers import rows_of
 
@@ -75,6 +77,19 @@ def test_validation_splits_rows_and_counts_checks(spark, small_dir, scratch):
         F.array_contains("failed_checks", "null_route")).count()
 
 
+def test_validation_writes_without_sorting_by_status(spark, small_dir, scratch, monkeypatch):
+    # A partitioned write sorts all rows of a task first; the split needs no order.
+    written = []
+
+    def write(df, path, partition_by=None):
+        written.append((os.path.basename(path), partition_by))
+        write_parquet(df, path, partition_by)
+
+    monkeypatch.setattr(audits, "write_parquet", write)
+    run_validate_bus_movement(spark, small_dir, os.path.join(scratch, "validated"))
+    assert written == [("status=clean", None), ("status=quarantine", None)]
+
+
 def test_missing_destination_quarantine(spark, small_dir):
     src = Sources(spark, small_dir)
     got = run_transfers_missing_destination(spark, small_dir)

@@ -239,15 +239,17 @@ def run_validate_bus_movement(spark: SparkSession, source_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """Check the raw feed, write clean and quarantined rows, return the summary.
 
-    One pass writes both tables, as partitions of one output split on whether
-    a row passed; quarantined rows keep the names of every check they fail.
+    Both tables are partitions of one output, split on whether a row passed;
+    quarantined rows keep the names of every check they fail. Each is written in a
+    pass of its own, so that rows stream through: one write of both would first sort
+    them by status, and hold all rows of a task in memory.
     """
     bus = Sources(spark, source_dir).bus
-    out = output_dir or new_output_folder(spark, "validated_bus_movement")
-    flagged = with_failed_checks(bus).withColumn(
-        "status", F.when(F.size("failed_checks") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    write_parquet(flagged, out, partition_by=["status"])
+    out = (output_dir or new_output_folder(spark, "validated_bus_movement")).rstrip("/")
+    flagged = with_failed_checks(bus)
+    passed = F.size("failed_checks") == 0
+    write_parquet(flagged.where(passed), f"{out}/status=clean")
+    write_parquet(flagged.where(~passed), f"{out}/status=quarantine")
     written = read_table(spark, out, flagged.schema)
     return validate_bus_movement(written.drop("failed_checks", "status"))
 
