@@ -35,6 +35,17 @@ def test_bus_load_is_partitioned_typed_and_rerunnable(spark, small_dir, scratch)
     assert months == {f"date_year_month={r[0]}" for r in bus.select("date_year_month").distinct().collect()}
 
 
+def files_by_month(table: str) -> list[int]:
+    return [len(list(p.glob("*.parquet"))) for p in Path(table).glob("date_year_month=*")]
+
+
+def test_a_month_of_the_bus_load_is_not_spread_over_the_tasks_that_read(spark, small_dir, scratch):
+    Sources(spark, small_dir).bus.repartition(6).write.parquet(os.path.join(scratch, "bus_movement.parquet"))
+    target = os.path.join(scratch, "bus")
+    run_load_bus_movement(spark, scratch, target)
+    assert set(files_by_month(target)) == {1}
+
+
 def test_rail_load_keeps_every_row(spark, small_dir, scratch):
     rail = Sources(spark, small_dir).rail
     got = run_load_rail_ridership(spark, small_dir, os.path.join(scratch, "rail"))

@@ -38,12 +38,12 @@ def _load(spark: SparkSession, source_path: str, name: str, target: str,
           partition_by: str, day: str) -> DataFrame:
     """Copy a source unchanged into a month-partitioned table.
 
-    Rows are sorted by day within each task (a local sort, no shuffle), so each
-    Parquet row group covers a narrow range of days and later day filters skip
-    most row groups from their min/max statistics.
+    Rows are sorted by day within each file, so each Parquet row group covers a
+    narrow range of days and later day filters skip most row groups from their
+    min/max statistics.
     """
-    rows = read_table(spark, source_path, SCHEMAS[name]).sortWithinPartitions(partition_by, day)
-    write_parquet(rows, target, partition_by=[partition_by])
+    write_parquet(read_table(spark, source_path, SCHEMAS[name]), target,
+                  partition_by=[partition_by], sort_by=[day])
     return read_table(spark, target, SCHEMAS[name]).select(*SCHEMAS[name].fieldNames())
 
 
@@ -62,12 +62,8 @@ def clean_bus_movement(bus: DataFrame, target: str) -> DataFrame:
 
     Distinct over every column: copies merge in the map-side partial
     aggregate, so a row repeated many times costs one row of shuffle per task.
-    Rows are then rebalanced by month, so each task writes one month's files and
-    a large month is split over several tasks.
     """
-    rows = bus.distinct().hint("rebalance", "date_year_month").sortWithinPartitions(
-        "date_year_month", "svc_date")
-    write_parquet(rows, target, partition_by=["date_year_month"])
+    write_parquet(bus.distinct(), target, partition_by=["date_year_month"], sort_by=["svc_date"])
     spark = bus.sparkSession
     return read_table(spark, target, BUS_MOVEMENT).select(*BUS_MOVEMENT.fieldNames())
 
