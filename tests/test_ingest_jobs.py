@@ -15,6 +15,7 @@ from transitlens.plans.ingest import (
     run_load_rail_ridership,
     run_load_transfers,
 )
+from transitlens.plans.stops import run_fill_event_routes
 from transitlens.plans.transfers import run_transfers_missing_destination
 from transitlens.sources.readers import Sources
 from transitlens.sources.schemas import BUS_MOVEMENT
@@ -46,6 +47,15 @@ def test_a_month_of_the_bus_load_is_not_spread_over_the_tasks_that_read(spark, s
     assert set(files_by_month(target)) == {1}
 
 
+def test_filled_events_are_not_spread_over_the_tasks_that_read(spark, small_dir, scratch):
+    Sources(spark, small_dir).bus.repartition(6).write.parquet(os.path.join(scratch, "bus_movement.parquet"))
+    os.symlink(os.path.join(small_dir, "sched_stops.parquet"), os.path.join(scratch, "sched_stops.parquet"))
+    target = os.path.join(scratch, "filled")
+    filled = run_fill_event_routes(spark, scratch, target)
+    assert filled.count() == Sources(spark, small_dir).bus.count()
+    assert set(files_by_month(target)) == {1}
+
+
 def test_rail_load_keeps_every_row(spark, small_dir, scratch):
     rail = Sources(spark, small_dir).rail
     got = run_load_rail_ridership(spark, small_dir, os.path.join(scratch, "rail"))

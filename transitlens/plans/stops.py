@@ -172,4 +172,5 @@ def run_fill_event_routes(spark: SparkSession, source_dir: str, output_dir: str
     """The filled events, written as a table by month and returned as written."""
     src = Sources(spark, source_dir)
     filled = fill_event_routes(src.bus, src.table("sched_stops"))
-    return publish(filled, output_dir or new_output_folder(spark, "fill_event_routes"), ["date_year_month"])
+    return publish(filled, output_dir or new_output_folder(spark, "fill_event_routes"),
+                   ["date_year_month"], ["svc_date"])
