@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from transitlens.plans import audits
 from transitlens.plans.audits import run_validate_bus_movement, with_failed_checks
+from transitlens.plans.bus import run_bus_events_with_period
 from transitlens.plans.ingest import (
     run_clean_bus_movement,
     run_load_bus_movement,
@@ -56,6 +57,13 @@ def test_filled_events_are_not_spread_over_the_tasks_that_read(spark, small_dir,
     assert set(files_by_month(target)) == {1}
 
 
+def test_events_with_period_are_not_spread_over_the_tasks_that_read(spark, small_dir, scratch):
+    Sources(spark, small_dir).bus.repartition(6).write.parquet(os.path.join(scratch, "bus_movement.parquet"))
+    os.symlink(os.path.join(small_dir, "hour_period.parquet"), os.path.join(scratch, "hour_period.parquet"))
+    rows = run_bus_events_with_period(spark, scratch)
+    assert len(rows.inputFiles()) == rows.select("date_year_month").distinct().count()
+
+
 def test_rail_load_keeps_every_row(spark, small_dir, scratch):
     rail = Sources(spark, small_dir).rail
     got = run_load_rail_ridership(spark, small_dir, os.path.join(scratch, "rail"))

@@ -376,5 +376,5 @@ def run_bus_events_with_period(spark: SparkSession, source_dir: str) -> DataFram
     src = Sources(spark, source_dir)
     rows = bus_events_with_period(src.bus, src.hour_period)
     path = new_output_folder(spark, "bus_events_with_period")
-    write_parquet(rows, path, partition_by=["date_year_month"])
+    write_parquet(rows, path, partition_by=["date_year_month"], sort_by=["svc_date"])
     return read_table(spark, path, rows.schema).select(*rows.columns)
