@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from transitlens.llm.lines import common_blocks, remove_repeated_lines
+from transitlens.llm.lines import common_blocks, remove_repeated_lines, repeated_lines
 
 
 def line(rng, n=8):
@@ -105,3 +105,8 @@ def test_a_very_long_text(documents):
     got = {r["doc_id"]: r for r in remove_repeated_lines(documents(
         [(1, "\n".join(passage)), (2, "\n".join([*passage[5_000:], "its own last line", *passage[:5_000]]))])).collect()}
     assert got[1]["lines_removed"] == 0 and got[2]["text"] == "its own last line"
+
+
+def test_each_pair_is_aligned_once(documents):
+    plan = repeated_lines(documents([(1, "a b"), (2, "a b")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython [common(") == 1

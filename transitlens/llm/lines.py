@@ -163,7 +163,10 @@ def repeated_lines(docs: DataFrame, *, least: int = MIN_BLOCK_WORDS) -> DataFram
         return pd.Series([np.array(common_blocks(a, b, w, least), np.int32)
                           for a, b, w in zip(old, new, words)], dtype=object)
 
-    found = both.select("doc", common("old", "hashes", "words").alias("some")).where(F.size("some") > 0)
+    # A filter on a deterministic result would be moved below it and align each pair twice,
+    # in two Python workers a task.
+    found = both.select("doc", common.asNondeterministic()("old", "hashes", "words").alias("some")).where(
+        F.size("some") > 0)
     return found.groupBy("doc").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("some")))).alias(
         "repeated")).select("doc.*", "repeated")
 
