@@ -118,6 +118,22 @@ def test_event_dedup_stream_drops_copies_across_batches(spark, small_dir, scratc
     assert rows_of(got) == rows_of(bus.distinct())
 
 
+def test_event_dedup_compares_ids_once_and_writes_rows_once(spark, small_dir, scratch):
+    bus = Sources(spark, small_dir).bus
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(event_id):
+        reads.add(1)
+        return event_id
+
+    sink = jobs._append_new_events(spark, os.path.join(scratch, "events"))
+    sink(bus.where("event_id % 2 = 0"), 0)
+    sink(bus.withColumn("event_id", F.udf(counted, "bigint").asNondeterministic()("event_id")), 1)
+    assert reads.value == 2 * bus.count()
+    stored = spark.read.parquet(os.path.join(scratch, "events")).select(*bus.columns)
+    assert rows_of(stored) == rows_of(bus.distinct())
+
+
 def test_event_dedup_hashes_and_never_sorts_for_it(spark, small_dir):
     plan = Sources(spark, small_dir).bus.distinct()._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "Sort" not in plan
