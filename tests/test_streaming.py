@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from transitlens.plans.bus import daily_route_boardings
@@ -76,6 +77,21 @@ def test_change_log_ignores_an_interrupted_snapshot(spark, scratch):
     assert rows_of(log.current(spark)) == rows_of(spark.createDataFrame([("a", 2)], schema))
 
 
+def test_additive_change_log_sums_batches_and_replays_idempotently(spark, scratch):
+    schema = ddl_schema("k string, v bigint, w bigint")
+    log = ChangeLog(os.path.join(scratch, "log"), ["k"], schema, compact_every=2, additive=True)
+    batches = [
+        [("a", 1, None), (None, 5, None)],
+        [("a", 3, 2), ("b", None, 4)],    # snapshot after this batch
+        [(None, 1, None), ("b", None, 1)],
+    ]
+    for i in (0, 0, 1, 1, 2, 2):  # each batch is replayed once
+        log.write_batch(spark.createDataFrame(batches[i], schema), i)
+    assert os.listdir(os.path.join(scratch, "log", "snapshots")).count("through_batch=1") == 1
+    want = spark.createDataFrame([("a", 4, 2), (None, 6, None), ("b", None, 5)], schema)
+    assert rows_of(log.current(spark)) == rows_of(want)
+
+
 def test_daily_route_stream_equals_batch_with_late_rows(spark, small_dir, scratch):
     src = Sources(spark, small_dir)
     bus = src.bus
@@ -150,6 +166,26 @@ def test_streams_leave_a_finished_table_also_after_a_restart(spark, small_dir, s
     assert rows_of(finished) == rows_of(rail_daily_station_totals(src.rail).select(*finished.columns))
 
 
+def test_rail_stream_keeps_no_state_and_counts_repeated_and_empty_rows(spark, small_dir, scratch):
+    rail = Sources(spark, small_dir).rail.limit(200)
+    # Made-up gaps: rows without a station, a period or any count, and each row twice.
+    gaps = rail.limit(20).withColumns({c: F.lit(None).cast(rail.schema[c].dataType) for c in (
+        "station", "period", "entry_cnt", "transfer_cnt")})
+    rows = rail.unionByName(rail).unionByName(gaps).localCheckpoint()
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    for half in ([0, 1], [2]):
+        land(rows, feed, 3, half)
+        got = jobs.stream_rail_station_counts(spark, feed, out, max_files_per_trigger=1, compact_every=2)
+    assert rows_of(got) == rows_of(rail_daily_station_totals(rows))
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
+
+
+def test_rail_stream_refuses_a_folder_with_running_totals(spark, small_dir, scratch):
+    os.makedirs(os.path.join(scratch, "out", "_checkpoint", "state"))
+    with pytest.raises(RuntimeError, match="new output folder"):
+        jobs.stream_rail_station_counts(spark, scratch, os.path.join(scratch, "out"))
+
+
 def test_rail_and_transfer_streams_equal_batch(spark, small_dir, scratch):
     src = Sources(spark, small_dir)
     rail_feed = os.path.join(scratch, "rail")

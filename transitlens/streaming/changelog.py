stream_rail_station_counts: batches are added up without running totals

Symptom: keeping daily station totals current cost far more CPU and task time than reading and summing the rail rows.
Evidence: over ten times sf0.1 the job took 7.1 CPU seconds and 16.1 s in tasks; every micro-batch loaded and saved running totals in each shuffle partition, and the finished table was merged with a sort.
Fix: each micro-batch is summed by itself and logged as an amount to add, and the table is the sum over the log, so the query keeps no state. A folder that holds running totals of an earlier version is refused with a message; give a new output folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 213 s, shuffle 0.13 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 35 MB; at 6 GB of input CPU 1371 -> 383 s, shuffle 0.34 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.52 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 35 MB; with hot keys, at 1 GB of input CPU 1258 -> 237 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.10 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 35 MB.

@@ -18,6 +18,11 @@ leaves it as it is (a replay writes the same values).
 The running totals themselves live in the query's state store (checkpointed
 with the query), so late rows for an old day update that day's group and the
 change log records the new value.
+
+Totals that only add up need no running totals. With ``additive`` each batch
+holds what its own rows add to their keys, and the current value of a key is the
+sum over the batches. The query then keeps no state, and late rows for an old day
+are one more amount to add.
 """
 
 from __future__ import annotations
@@ -35,13 +40,14 @@ DEFAULT_COMPACT_EVERY = 10
 
 class ChangeLog:
     def __init__(self, path: str, keys: list[str], schema: T.StructType,
-                 compact_every: int = DEFAULT_COMPACT_EVERY):
+                 compact_every: int = DEFAULT_COMPACT_EVERY, additive: bool = False):
         if compact_every < 1:
             raise ValueError("compact_every must be at least 1")
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = schema
         self.compact_every = compact_every
+        self.additive = additive
         self.changes = f"{self.path}/changes"
         self.snapshots = f"{self.path}/snapshots"
 
@@ -64,7 +70,7 @@ class ChangeLog:
         commit_table(self._current(spark, through=batch_id), target)
 
     def _current(self, spark: SparkSession, through: int | None = None) -> DataFrame:
-        """The latest value of every key, counting batches up to ``through``."""
+        """The current value of every key, counting batches up to ``through``."""
         snaps = [s for s in self._ids(spark, self.snapshots, SNAPSHOT_COLUMN)
                  if through is None or s <= through]
         base = snaps[-1] if snaps else -1
@@ -87,6 +93,9 @@ class ChangeLog:
             return spark.createDataFrame([], self.schema)
         log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        if self.additive:
+            return log.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values]).select(
+                *self.schema.fieldNames())
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
         )
@@ -100,5 +109,5 @@ class ChangeLog:
         return ids[-1] if ids else -1
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The latest value of every key."""
+        """The current value of every key."""
         return self._current(spark)

@@ -6,8 +6,9 @@ job's folder, so a stopped job restarts where it left off without losing or
 double counting rows. No watermark is set: rows may arrive weeks after their
 service day and must still update it; aggregation state is bounded by the
 number of report keys (days x routes x periods), not by the number of events.
-Event deduplication keeps no streaming state at all: the stored event table is
-the record of ids already seen.
+Totals that only add up need no such state: each micro-batch is summed by itself
+and logged as an amount to add. Event deduplication keeps none either: the stored
+event table is the record of ids already seen.
 
 ``run_available`` processes everything present in the feed and stops
 (``availableNow``), which suits scheduled runs; the same query runs
@@ -60,6 +61,19 @@ def run_available(df: DataFrame, checkpoint: str, *, sink=None, path: str | None
     query.awaitTermination()
 
 
+def _run_added(rows: DataFrame, checkpoint: str, log: ChangeLog, totals) -> None:
+    """Add up each micro-batch by itself with ``totals`` and log what it adds.
+
+    ``log`` is additive, so the query keeps no state. The batch reaches ``totals`` with
+    all columns of ``rows``; leave out those that it does not use.
+    """
+    if path_exists(rows.sparkSession, _folder(checkpoint, "state")):
+        raise RuntimeError(f"{checkpoint} belongs to a job that kept running totals, which cannot "
+                           "be added to; give a new output folder to read the feed from its start")
+    run_available(rows, checkpoint, output_mode="append",
+                  sink=lambda batch, batch_id: log.write_batch(totals(batch), batch_id))
+
+
 def _folder(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -181,11 +195,11 @@ def stream_rail_station_counts(spark: SparkSession, feed_dir: str, out_dir: str,
                                max_files_per_trigger: int | None = None,
                                compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Daily station totals kept current from rail count files arriving in any order."""
-    rows = read_feed(spark, feed_dir, SCHEMAS["rail_ridership"], max_files_per_trigger)
+    rows = read_feed(spark, feed_dir, SCHEMAS["rail_ridership"], max_files_per_trigger).select(
+        "dateday", "station", "period", "entry_cnt", "transfer_cnt", "exit_cnt")
     log = ChangeLog(_folder(out_dir, "totals"), ["dateday", "station", "period"],
-                    STATION_TOTALS_SCHEMA, compact_every)
-    run_available(rail_daily_station_totals(rows), _folder(out_dir, "_checkpoint"),
-                  sink=log.write_batch)
+                    STATION_TOTALS_SCHEMA, compact_every, additive=True)
+    _run_added(rows, _folder(out_dir, "_checkpoint"), log, rail_daily_station_totals)
     return _finished(spark, log, out_dir)
 
 
