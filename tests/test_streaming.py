@@ -230,6 +230,30 @@ def test_transfer_share_stream_equals_corrected_report(spark, small_dir, scratch
     assert rows_of(trends["boardings_trend"]) == rows_of(boardings_trend(*args))
 
 
+def test_transfer_share_stream_keeps_no_state_and_counts_repeated_and_empty_rows(
+        spark, small_dir, scratch):
+    src = Sources(spark, small_dir)
+    root, out = os.path.join(scratch, "feeds"), os.path.join(scratch, "out")
+    # Made-up gaps: some rows without a destination or a count, and each row twice.
+    gaps = {"rail_ridership": ["entry_cnt", "period"], "bus_movement": ["route", "ons"],
+            "xfers_b2r": ["to_mstn_id"], "xfers_r2b": ["to_route_alpha", "to_bus_route_desc"],
+            "xfers_b2b": ["trans_count", "period_desc"]}
+    for name, columns in gaps.items():
+        table = src.table(name)
+        empty = F.pmod(F.xxhash64(*table.columns), F.lit(5)) == 0
+        rows = table.withColumns({c: F.when(~empty, F.col(c)) for c in columns})
+        land(rows.unionByName(rows), os.path.join(root, name), 2, [0, 1])
+    got = jobs.stream_transfer_share(spark, root, src.station_dim, src.hour_period, out,
+                                     max_files_per_trigger=1)
+    fed = {name: spark.read.parquet(os.path.join(root, name)) for name in gaps}
+    assert rows_of(got) == rows_of(transfer_share_corrected(
+        fed["rail_ridership"], src.station_dim, fed["bus_movement"], src.hour_period,
+        {kind: fed[f"xfers_{kind}"] for kind in ("b2r", "r2b", "b2b")}))
+    for part in ("transfer_days", "rail_days", "bus_days"):
+        assert os.path.exists(os.path.join(out, f"_checkpoint_{part}", "offsets"))
+        assert not os.path.exists(os.path.join(out, f"_checkpoint_{part}", "state"))
+
+
 def test_event_sink_is_idempotent_and_handles_a_hot_group_of_copies(spark, small_dir, scratch):
     bus = Sources(spark, small_dir).bus
     one = bus.limit(1)

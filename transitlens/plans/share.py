stream_transfer_share: daily parts are added up without running totals

Symptom: the share stream spent most of its task time on running totals of its three daily parts, not on the feeds.
Evidence: over ten times sf0.1 the query took 32.7 CPU seconds and 53.8 s in tasks; each micro-batch of each part loaded and saved running totals in every shuffle partition, and the logged parts were merged with a sort.
Fix: each micro-batch is summed by itself and logged as an amount to add, so the three streams keep no state. A folder that holds running totals of an earlier version is refused with a message; give a new output folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2094 -> 796 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 7.17 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 137 -> 136 MB; at 6 GB of input CPU 5014 -> 2166 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 43.05 -> 42.97 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 137 -> 136 MB; with hot keys, at 1 GB of input CPU 2127 -> 726 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 7.13 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 137 -> 136 MB.

@@ -102,12 +102,20 @@ def transfer_share(rail: DataFrame, station_dim: DataFrame, bus: DataFrame,
 # Corrected form: daily parts, then one row per key ----------------------------
 
 
-def corrected_transfer_days(tables: dict[str, DataFrame],
-                            cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
+def day_totals(rows: DataFrame) -> DataFrame:
+    """``day_sum`` added up per value of the other columns."""
+    return rows.groupBy(*[c for c in rows.columns if c != "day_sum"]).agg(
+        F.sum("day_sum").alias("day_sum"))
+
+
+def corrected_transfer_days(tables: dict[str, DataFrame], cal: StudyCalendar = DEFAULT_CALENDAR,
+                            added_up: bool = True) -> DataFrame:
     """Daily transfer totals per type, destination mode, destination, month and peak.
 
     Bus-bound destinations use the given route code or, when missing, the one
-    recovered from the description, with outer spaces trimmed.
+    recovered from the description, with outer spaces trimmed. Here and for the
+    other daily parts, ``added_up=False`` leaves a row per source row, for a stream
+    that applies ``day_totals`` to each of its batches.
     """
     parts = []
     for kind, table in tables.items():
@@ -118,31 +126,33 @@ def corrected_transfer_days(tables: dict[str, DataFrame],
             dest, mode = F.trim(recover_route_code("to_route_alpha", "to_bus_route_desc")), "bus"
         parts.append(rows.select(
             "tfr_type", F.lit(mode).alias("mode"), dest.alias("tfr_to"), "yearmo",
-            peak_class("period_desc").alias("peak"), "dateday", "trans_count",
+            peak_class("period_desc").alias("peak"), "dateday",
+            F.col("trans_count").alias("day_sum"),
         ))
     rows = reduce(DataFrame.unionByName, parts)
-    return rows.groupBy("tfr_type", "mode", "tfr_to", "yearmo", "peak", "dateday").agg(
-        F.sum("trans_count").alias("day_sum")
-    )
+    return day_totals(rows) if added_up else rows
 
 
 def corrected_rail_days(rail: DataFrame, station_dim: DataFrame,
-                        cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
+                        cal: StudyCalendar = DEFAULT_CALENDAR, added_up: bool = True) -> DataFrame:
     """Daily rail boardings per station id, month and peak class; unmatched names dropped."""
-    rows = with_station_id(rail_study_rows(rail, cal), station_dim).where(F.col("id").isNotNull())
-    return rows.groupBy(
-        F.col("id").alias("dest"), "yearmo", peak_class("period").alias("peak"), "dateday"
-    ).agg(F.sum(rail_boardings()).alias("day_sum"))
+    matched = with_station_id(rail_study_rows(rail, cal), station_dim).where(F.col("id").isNotNull())
+    rows = matched.select(
+        F.col("id").alias("dest"), "yearmo", peak_class("period").alias("peak"), "dateday",
+        rail_boardings().alias("day_sum"),
+    )
+    return day_totals(rows) if added_up else rows
 
 
 def corrected_bus_days(bus: DataFrame, hour_period: DataFrame,
-                       cal: StudyCalendar = DEFAULT_CALENDAR) -> DataFrame:
+                       cal: StudyCalendar = DEFAULT_CALENDAR, added_up: bool = True) -> DataFrame:
     """Daily bus boardings per route, month and peak class over regular weekdays."""
-    rows = with_period(in_bus_window(bus, cal, corrected=True), hour_period)
-    return rows.groupBy(
+    rows = with_period(in_bus_window(bus, cal, corrected=True), hour_period).select(
         F.col("route").alias("dest"), F.col("date_year_month").alias("yearmo"),
         peak_class("period").alias("peak"), F.col("svc_date").alias("dateday"),
-    ).agg(F.sum("ons").alias("day_sum"))
+        F.col("ons").alias("day_sum"),
+    )
+    return day_totals(rows) if added_up else rows
 
 
 def share_from_days(transfer_days: DataFrame, rail_days: DataFrame | None,

@@ -29,6 +29,7 @@ from transitlens.plans.share import (
     corrected_bus_days,
     corrected_rail_days,
     corrected_transfer_days,
+    day_totals,
     share_from_days,
     share_trend_from_days,
 )
@@ -263,17 +264,17 @@ def _stream_share_parts(spark: SparkSession, feed_root: str, station_dim: DataFr
     bus = read_feed(spark, _folder(feed_root, "bus_movement"), BUS_MOVEMENT,
                     max_files_per_trigger)
     parts = {
-        "transfer_days": (corrected_transfer_days(feeds, cal), _TRANSFER_DAY_KEYS,
-                          TRANSFER_DAYS_SCHEMA),
-        "rail_days": (corrected_rail_days(rail, station_dim, cal), _BOARDING_DAY_KEYS,
-                      BOARDING_DAYS_SCHEMA),
-        "bus_days": (corrected_bus_days(bus, hour_period, cal), _BOARDING_DAY_KEYS,
-                     BOARDING_DAYS_SCHEMA),
+        "transfer_days": (corrected_transfer_days(feeds, cal, added_up=False),
+                          _TRANSFER_DAY_KEYS, TRANSFER_DAYS_SCHEMA),
+        "rail_days": (corrected_rail_days(rail, station_dim, cal, added_up=False),
+                      _BOARDING_DAY_KEYS, BOARDING_DAYS_SCHEMA),
+        "bus_days": (corrected_bus_days(bus, hour_period, cal, added_up=False),
+                     _BOARDING_DAY_KEYS, BOARDING_DAYS_SCHEMA),
     }
     current, versions = {}, []
-    for name, (df, keys, schema) in parts.items():
-        log = ChangeLog(_folder(out_dir, name), keys, schema, compact_every)
-        run_available(df, _folder(out_dir, f"_checkpoint_{name}"), sink=log.write_batch)
+    for name, (rows, keys, schema) in parts.items():
+        log = ChangeLog(_folder(out_dir, name), keys, schema, compact_every, additive=True)
+        _run_added(rows, _folder(out_dir, f"_checkpoint_{name}"), log, day_totals)
         current[name] = log.current(spark)
         versions.append(str(log.last_batch(spark)))
     return current, "_".join(versions)
