@@ -150,6 +150,39 @@ def test_event_dedup_compares_ids_once_and_writes_rows_once(spark, small_dir, sc
     assert rows_of(stored) == rows_of(bus.distinct())
 
 
+def test_event_dedup_reads_a_batch_once_for_ids_and_days_and_once_for_rows(spark, small_dir, scratch):
+    bus = Sources(spark, small_dir).bus
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(event_id):
+        reads.add(1)
+        return True
+
+    sink = jobs._append_new_events(spark, os.path.join(scratch, "events"))
+    sink(bus.where("event_id % 2 = 0"), 0)
+    sink(bus.where(F.udf(counted, "boolean").asNondeterministic()("event_id")), 1)
+    assert reads.value == 2 * bus.count()
+
+
+def test_event_dedup_keeps_events_without_an_id_and_compares_those_without_a_day(
+        spark, small_dir, scratch):
+    # Made-up gaps: one event without an id, one without a day, one without either.
+    one = Sources(spark, small_dir).bus.limit(1).localCheckpoint()
+    no_id = one.withColumn("event_id", F.lit(None).cast("long"))
+    no_day = one.withColumns({"event_id": F.lit(-1).cast("long"), "svc_date": F.lit(None).cast("date")})
+    neither = no_id.withColumn("svc_date", F.lit(None).cast("date"))
+    batch = one.unionByName(no_id).unionByName(no_day).unionByName(neither)
+    table = os.path.join(scratch, "events")
+    sink = jobs._append_new_events(spark, table)
+    sink(batch.unionByName(batch), 0)
+    sink(batch, 1)
+    sink(no_day, 2)
+    stored = spark.read.schema(jobs.EVENT_TABLE_SCHEMA).parquet(table)
+    # An event without an id is new in every batch; copies within a batch merge.
+    assert rows_of(stored.select(*one.columns)) == rows_of(
+        batch.unionByName(no_id).unionByName(neither))
+
+
 def test_event_dedup_hashes_and_never_sorts_for_it(spark, small_dir):
     plan = Sources(spark, small_dir).bus.distinct()._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "Sort" not in plan

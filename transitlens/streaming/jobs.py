@@ -109,23 +109,25 @@ def _append_new_events(spark: SparkSession, table: str):
     the batch (copies are exact, so they share their day). Ids alone are compared
     with them, which yields the batch's ids that are stored already. These are
     found once and kept until the batch is written; as they are usually few, they
-    are broadcast, and whole rows need no shuffle to be compared. The shuffle that
-    merges copies also bounds what a task sorts and writes. Each batch is written
-    to its own ``batch_id`` partitions with dynamic overwrite and compared only with
-    earlier batches, so a batch replayed after a failure replaces itself instead of
-    adding copies.
+    are broadcast, and whole rows need no shuffle to be compared. The source decodes
+    whole rows whatever is selected here, so the batch's ids and days are read
+    together and kept too: a batch is read once for them and once to be written.
+    The shuffle that merges copies also bounds what a task sorts and writes. Each
+    batch is written to its own ``batch_id`` partitions with dynamic overwrite and
+    compared only with earlier batches, so a batch replayed after a failure replaces
+    itself instead of adding copies.
     """
 
-    def stored_ids(batch: DataFrame, batch_id: int) -> DataFrame:
-        days = batch.agg(F.min("svc_date").alias("first"), F.max("svc_date").alias("last"),
-                         F.min("date_year_month").alias("low"),
-                         F.max("date_year_month").alias("high")).first()
+    def stored_ids(keys: DataFrame, batch_id: int) -> DataFrame:
+        days = keys.agg(F.min("svc_date").alias("first"), F.max("svc_date").alias("last"),
+                        F.min("date_year_month").alias("low"),
+                        F.max("date_year_month").alias("high")).first()
         in_range = F.col("svc_date").between(F.lit(days["first"]), F.lit(days["last"])) & F.col(
             "date_year_month").between(F.lit(days["low"]), F.lit(days["high"]))
         undated = F.col("svc_date").isNull() | F.col("date_year_month").isNull()
         return (spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table)
                 .where((F.col("batch_id") < F.lit(batch_id)) & (in_range | undated))
-                .select("event_id").join(batch.select("event_id"), "event_id", "left_semi"))
+                .select("event_id").join(keys.select("event_id"), "event_id", "left_semi"))
 
     def write(fresh: DataFrame, batch_id: int) -> None:
         (fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -138,11 +140,15 @@ def _append_new_events(spark: SparkSession, table: str):
         if not path_exists(spark, table):
             write(fresh, batch_id)
             return
-        seen = stored_ids(batch, batch_id).persist()
+        keys = batch.select("event_id", "svc_date", "date_year_month").persist()
         try:
-            write(fresh.join(broadcast_if_small(seen), "event_id", "left_anti"), batch_id)
+            seen = stored_ids(keys, batch_id).persist()
+            try:
+                write(fresh.join(broadcast_if_small(seen), "event_id", "left_anti"), batch_id)
+            finally:
+                seen.unpersist()
         finally:
-            seen.unpersist()
+            keys.unpersist()
 
     return sink
 
